@@ -104,6 +104,11 @@ def time_key(ts: Column) -> Column:
     return (F.hour(ts) * 100 + F.minute(ts)).cast("int")
 
 
+def date_of_key(key: Column) -> Column:
+    """The calendar date of a yyyyMMdd key."""
+    return F.make_date((key / 10000).cast("int"), ((key / 100) % 100).cast("int"), (key % 100).cast("int"))
+
+
 def round_half_even(col: Column, digits: int) -> Column:
     """Round on the binary value with halves to even, as NumPy does (1.015 -> 1.01)."""
     scale = float(10**digits)

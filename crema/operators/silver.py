@@ -64,8 +64,8 @@ def clean_feed(spec: FeedSpec, raw: DataFrame, bronze_files: DataFrame,
                run_time: dt.datetime | None = None) -> DataFrame:
     """Clean one feed: accepted files only, typed fields, one row per distinct line.
 
-    Returns the cleaned columns plus ``line_no`` (the first line of each kept row),
-    which :func:`published` drops.
+    Returns the cleaned columns plus ``line_no`` (the first line of each kept row)
+    and, for drinks, ``is_double_in_header``; :func:`published` drops both.
     """
     files = accepted_files(bronze_files, spec.category)
     joined = spread(raw).join(files, "source_file", "inner")
@@ -83,8 +83,10 @@ def clean_feed(spec: FeedSpec, raw: DataFrame, bronze_files: DataFrame,
             "coffee_inputs": _present("header_names", "water_qnty") & _present("header_names", "press_before")
             & _present("header_names", "press_after"),
             "milk_inputs": _present("header_names", "milk_temp") & _present("header_names", "steam_pressure"),
+            # The warehouse reads is_double only from files whose header has it.
+            "is_double_in_header": _present("header_names", "is_double"),
         })
-        file_flags = ["coffee_inputs", "milk_inputs"]
+        file_flags = ["coffee_inputs", "milk_inputs", "is_double_in_header"]
     keys = ["source_file", "file_timestamp", *file_flags, *spec.columns]
     deduped = typed.drop("header_names").groupBy(*keys).agg(F.min("line_no").alias("line_no"))
     finish = cleaner_for(spec.category)

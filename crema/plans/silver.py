@@ -83,3 +83,113 @@ def clean_all(spark: SparkSession, folder: str, silver_root: str,
                      f"{silver_root}/{spec.table}", mode="overwrite")
     rejected = quarantine_bad_files(spark, folder).groupBy("reason").count().collect()
     return {r["reason"]: r["count"] for r in rejected}
+
+
+# --------------------------------------------------------------------------- profiles
+
+
+def _accepted_rows(t: Tables, spec: FeedSpec) -> DataFrame:
+    return t.read(spec.table).join(
+        files.accepted_files(t.bronze_files, spec.category).select("source_file"), "source_file", "left_semi")
+
+
+def timestamp_parse_failures(spark: SparkSession, folder: str, samples: int = 5) -> DataFrame:
+    """Per feed and time column: present values that match no accepted time layout.
+
+    Counting is one aggregate per column; the samples are a bounded top-k (the
+    first failing (file, line) pairs), so no group is ever collected whole.
+    """
+    from crema.functions.text import silver_text
+    from crema.functions.times import with_event_times
+
+    configure(spark)
+    t = Tables(spark, folder)
+    out = None
+    for spec in FEEDS.values():
+        rows = _accepted_rows(t, spec)
+        for col in spec.times:
+            text = rows.select("source_file", "line_no",
+                               silver_text(F.col(col), quoted=spec.quoted).alias("text"))
+            parsed = with_event_times(text.withColumn("ts", F.col("text")), ["ts"])
+            failing = parsed.where(F.col("text").isNotNull() & F.col("ts").isNull())
+            count = failing.agg(F.count(F.lit(1)).alias("failures"))
+            first = (failing.groupBy("source_file", "line_no").agg(F.min("text").alias("text"))
+                     .orderBy("source_file", "line_no").limit(samples))
+            sample = first.agg(F.collect_list(F.struct("source_file", "line_no", "text")).alias("s"))
+            row = count.join(sample, how="left").select(
+                F.lit(spec.table).alias("table_name"), F.lit(col).alias("column_name"),
+                F.col("failures").cast("long"),
+                F.coalesce(F.transform(F.array_sort("s"), lambda x: x["text"]),
+                           F.array().cast("array<string>")).alias("samples"),
+            )
+            out = row if out is None else out.unionByName(row)
+    return out
+
+
+def null_token_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw feed column: absent fields, Silver null tokens and tokens only the warehouse nulls.
+
+    One pass per table computes every column's counts in a single aggregate row,
+    which is then unpivoted; raw rows are never exploded.
+    """
+    from crema.functions.text import GOLD_NULL_TOKENS, SILVER_NULL_TOKENS, strip_outer, strip_outer_quoted
+
+    configure(spark)
+    t = Tables(spark, folder)
+    out = None
+    for spec in FEEDS.values():
+        raw = t.read(spec.table)
+        cols = [c for c in raw.columns if c not in ("source_file", "line_no")]
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        for c in cols:
+            v = strip_outer_quoted(F.col(c)) if spec.quoted else strip_outer(F.col(c))
+            silver = v.isin(SILVER_NULL_TOKENS)
+            aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__absent"),
+                     F.count_if(silver).alias(f"{c}__silver"),
+                     F.count_if(~silver & F.lower(v).isin(GOLD_NULL_TOKENS)).alias(f"{c}__gold")]
+        one = raw.agg(*aggs)
+        stacked = one.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col("rows"), F.col(f"{c}__absent").alias("absent"),
+                     F.col(f"{c}__silver").alias("silver_null"), F.col(f"{c}__gold").alias("gold_only"))
+            for c in cols])).alias("p")).select(F.lit(spec.table).alias("table_name"), "p.*")
+        out = stacked if out is None else out.unionByName(stacked)
+    return out
+
+
+# --------------------------------------------------------------------------- incremental work lists
+
+
+def incremental_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pending manifest: entries, cleaned, skipped, errors and whether it is done."""
+    from crema.operators.landing import manifest_entries
+
+    configure(spark)
+    t = Tables(spark, folder)
+    pending = t.batch_manifests.where(F.col("completed_utc").isNull())
+    status = files.file_status(t.bronze_files).select("bronze_path", "reason")
+    landed = t.bronze_files.select("bronze_path", F.lit(True).alias("landed"))
+    e = manifest_entries(pending).join(status, "bronze_path", "left").join(landed, "bronze_path", "left")
+    feed = F.col("category").isin(list(FEEDS))
+    error = feed & (F.col("landed").isNull() | F.col("reason").isin("missing_columns", "bad_name"))
+    per = e.groupBy("manifest_path").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if(feed & ~error).alias("cleaned"),
+        F.count_if(~feed).alias("skipped"),
+        F.count_if(error).alias("errors"),
+    )
+    allm = pending.select("manifest_path").join(per, "manifest_path", "left").na.fill(
+        0, ["entries", "cleaned", "skipped", "errors"])
+    return allm.select("manifest_path", "entries", "cleaned", "skipped", "errors",
+                       (F.col("errors") == 0).alias("done"))
+
+
+def backfill_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry run of the backfill: landed feed files with no cleaned output yet."""
+    from crema.operators.landing import manifest_entries
+
+    configure(spark)
+    t = Tables(spark, folder)
+    done = manifest_entries(t.batch_manifests.where(F.col("completed_utc").isNotNull())).select("bronze_path")
+    status = files.file_status(t.bronze_files).where(F.col("category").isin(list(FEEDS)))
+    return status.join(done, "bronze_path", "left_anti").select(
+        "bronze_path", "category", "file_timestamp", F.col("reason").isNull().alias("will_clean"))

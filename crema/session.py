@@ -73,3 +73,14 @@ def spread(df):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint.
+
+    The rows are written once to the shared checkpoint folder, so later plans
+    read them instead of recomputing (and re-planning) the whole pipeline, and
+    the result survives the loss of any executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
