@@ -101,6 +101,7 @@ def timestamp_parse_failures(spark: SparkSession, folder: str, samples: int = 5)
     """
     from crema.functions.text import silver_text
     from crema.functions.times import with_event_times
+    from crema.operators.features import one_row_join
 
     configure(spark)
     t = Tables(spark, folder)
@@ -116,7 +117,7 @@ def timestamp_parse_failures(spark: SparkSession, folder: str, samples: int = 5)
             first = (failing.groupBy("source_file", "line_no").agg(F.min("text").alias("text"))
                      .orderBy("source_file", "line_no").limit(samples))
             sample = first.agg(F.collect_list(F.struct("source_file", "line_no", "text")).alias("s"))
-            row = count.join(sample, how="left").select(
+            row = one_row_join(count, sample).select(
                 F.lit(spec.table).alias("table_name"), F.lit(col).alias("column_name"),
                 F.col("failures").cast("long"),
                 F.coalesce(F.transform(F.array_sort("s"), lambda x: x["text"]),
