@@ -337,3 +337,114 @@ def cleaning_urgency_summary(spark: SparkSession, folder: str) -> DataFrame:
     order = F.array(*[F.lit(u) for u in FT.URGENCY_ORDER])
     return (fc.groupBy("urgency").agg(F.count(F.lit(1)).alias("machines"))
             .orderBy(F.array_position(order, F.col("urgency"))))
+
+
+# --------------------------------------------------------------------------- publishing
+
+
+def _warehouse(spark: SparkSession, folder: str):
+    from crema.plans.warehouse import Warehouse
+
+    return Warehouse.of(spark, folder)
+
+
+def forecast_orphan_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast machines without a current machine row and products without a product row."""
+    from crema.operators.publish import orphans
+
+    wh = _warehouse(spark, folder)
+    fcs = {"demand": forecast_demand(spark, folder), "cleaning": forecast_cleaning(spark, folder)}
+    return orphans(fcs, wh.dim_machine, wh.dim_product)
+
+
+def publish_demand_forecast(spark: SparkSession, folder: str, run_time: dt.datetime = DEFAULT_RUN) -> DataFrame:
+    """The demand prediction fact after publishing one run into an empty fact."""
+    from crema.operators.publish import ensure_no_orphans, key_demand, orphans, replace_runs
+
+    wh = _warehouse(spark, folder)
+    staged = forecast_demand(spark, folder, run_time)
+    ensure_no_orphans(orphans({"demand": staged}, wh.dim_machine, wh.dim_product))
+    return replace_runs(None, key_demand(staged, wh.dim_machine, wh.dim_product))
+
+
+def publish_cleaning_forecast(spark: SparkSession, folder: str, run_time: dt.datetime = DEFAULT_RUN) -> DataFrame:
+    """The cleaning prediction fact after publishing one run into an empty fact."""
+    from crema.operators.publish import ensure_no_orphans, key_cleaning, orphans, replace_runs
+
+    wh = _warehouse(spark, folder)
+    staged = forecast_cleaning(spark, folder, run_time)
+    ensure_no_orphans(orphans({"cleaning": staged}, wh.dim_machine, wh.dim_product))
+    return replace_runs(None, key_cleaning(staged, wh.dim_machine))
+
+
+def replace_prediction_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Republishing replaces a run's rows and keeps other runs (stand-in runs from scoring rows)."""
+    from crema.operators.publish import RUN_COLUMN, replace_runs
+
+    rows = demand_scoring_rows(spark, folder)
+
+    def run(at: str, value: str) -> DataFrame:
+        return rows.select("machine_id", "prod_type", F.lit(at).cast("timestamp_ntz").alias(RUN_COLUMN),
+                           F.col(value).cast("long").alias("predicted_count"))
+
+    stored = run("2023-01-01 04:00:00", "last_7d_total").unionByName(run("2023-01-08 04:00:00", "lag_7"))
+    batch = run("2023-01-08 04:00:00", "lag_1").unionByName(run("2023-01-15 04:00:00", "last_7d_actual"))
+    return replace_runs(replace_runs(stored, batch), batch)
+
+
+# --------------------------------------------------------------------------- scheduled refresh
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """Replace the export with one CSV file with a header (a forecast has one row per series)."""
+    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+
+
+def _append_history(spark: SparkSession, candidates: DataFrame, path: str, keys: list[str]) -> int:
+    try:
+        stored = spark.read.parquet(path)
+        new = FT.append_new_keys(stored, candidates, keys)
+    except Exception:
+        new = candidates
+    new = materialize(new)
+    n = new.count()
+    new.write.mode("append").parquet(path)
+    return n
+
+
+def _refresh(spark: SparkSession, folder: str, root: str | None, kind: str) -> DataFrame:
+    import uuid
+
+    from crema.operators.publish import ensure_no_orphans, key_cleaning, key_demand, orphans, write_run
+
+    root = root or os.path.join(checkpoint_dir(spark), f"forecast-{uuid.uuid4().hex[:12]}")
+    f = Forecasts.of(spark, folder)
+    wh = _warehouse(spark, folder)
+    if kind == "demand":
+        appended = _append_history(spark, f.demand_history, os.path.join(root, "demand_history"),
+                                   ["machine_id", "timestamp", "prod_type"])
+        fc = materialize(f.forecast_demand(DEFAULT_RUN))
+        export_csv(fc, os.path.join(root, "export", "demand_forecast"))
+        ensure_no_orphans(orphans({"demand": fc}, wh.dim_machine, wh.dim_product))
+        write_run(key_demand(fc, wh.dim_machine, wh.dim_product), os.path.join(root, "fact_demand_prediction"))
+        fact = spark.read.parquet(os.path.join(root, "fact_demand_prediction"))
+    else:
+        appended = _append_history(spark, f.cleaning_history, os.path.join(root, "cleaning_history"),
+                                   ["machine_id", "timestamp_start"])
+        fc = materialize(f.forecast_cleaning(DEFAULT_RUN))
+        export_csv(fc, os.path.join(root, "export", "cleaning_forecast"))
+        ensure_no_orphans(orphans({"cleaning": fc}, wh.dim_machine, wh.dim_product))
+        write_run(key_cleaning(fc, wh.dim_machine), os.path.join(root, "fact_cleaning_prediction"))
+        fact = spark.read.parquet(os.path.join(root, "fact_cleaning_prediction"))
+    report = [("history_appended", appended), ("forecast_rows", fc.count()), ("published_rows", fact.count())]
+    return spark.createDataFrame(report, "step string, rows long")
+
+
+def refresh_demand_forecast(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Weekly job: merge new drink history, forecast, export, check orphans and publish the run."""
+    return _refresh(spark, folder, root, "demand")
+
+
+def refresh_cleaning_forecast(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Daily job: merge new cleaning history, forecast, export, check orphans and publish the run."""
+    return _refresh(spark, folder, root, "cleaning")

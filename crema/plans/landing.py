@@ -60,3 +60,10 @@ def pending_manifest_entries(spark: SparkSession, folder: str) -> DataFrame:
 def landing_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     """Landing position per site and feed after all recorded runs."""
     return L.landing_watermarks(_t(spark, folder).batch_manifests)
+
+
+def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed bronze file with feed, site, name timestamp, size and time."""
+    from crema.operators.files import file_inventory as inventory
+
+    return inventory(_t(spark, folder).bronze_files)

@@ -25,6 +25,9 @@ def materialize_events(staged: DataFrame, business: list[str]) -> DataFrame:
     return materialize(W.load_events(staged, business))
 
 
+_BUILDS: dict[tuple, "Warehouse"] = {}
+
+
 class Warehouse:
     """The star schema built from one folder of raw tables, from an empty warehouse.
 
@@ -39,6 +42,14 @@ class Warehouse:
         self.tables = Tables(spark, folder)
         self.run_time = (run_time or dt.datetime.now()).replace(microsecond=0)
 
+    @staticmethod
+    def of(spark: SparkSession, folder: str, run_time: dt.datetime | None = None) -> "Warehouse":
+        """One build per session, folder and run time, shared by the queries of a run."""
+        key = (id(spark), folder, run_time)
+        if key not in _BUILDS:
+            _BUILDS[key] = Warehouse(spark, folder, run_time)
+        return _BUILDS[key]
+
     def cleaned(self, spec) -> DataFrame:
         return clean_feed(spec, self.tables.read(spec.table), self.tables.bronze_files, self.run_time)
 
@@ -163,32 +174,32 @@ class Warehouse:
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """One row per calendar date on which any loaded event happened."""
-    return Warehouse(spark, folder).dim_date
+    return Warehouse.of(spark, folder).dim_date
 
 
 def build_dim_machine(spark: SparkSession, folder: str, run_time: dt.datetime | None = None) -> DataFrame:
     """One current, active version for every machine seen in any loaded event."""
-    return Warehouse(spark, folder, run_time).dim_machine
+    return Warehouse.of(spark, folder, run_time).dim_machine
 
 
 def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Product catalogue plus every product code seen in loaded drinks."""
-    return Warehouse(spark, folder).dim_product
+    return Warehouse.of(spark, folder).dim_product
 
 
 def build_dim_hopper(spark: SparkSession, folder: str) -> DataFrame:
     """Bean hoppers from the hopper codes of loaded drinks."""
-    return Warehouse(spark, folder).dim_hopper
+    return Warehouse.of(spark, folder).dim_hopper
 
 
 def build_dim_status(spark: SparkSession, folder: str) -> DataFrame:
     """Stop, rinse type, flow, tabs, detergent and powder status codes."""
-    return Warehouse(spark, folder).dim_status
+    return Warehouse.of(spark, folder).dim_status
 
 
 def build_dim_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Alert types from the catalogue plus every message code seen."""
-    return Warehouse(spark, folder).dim_alert
+    return Warehouse.of(spark, folder).dim_alert
 
 
 # --------------------------------------------------------------------------- facts
@@ -196,22 +207,22 @@ def build_dim_alert(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_fact_production(spark: SparkSession, folder: str, run_time: dt.datetime | None = None) -> DataFrame:
     """Each distinct drink event once, keyed to the dimensions."""
-    return Warehouse(spark, folder, run_time).fact_production
+    return Warehouse.of(spark, folder, run_time).fact_production
 
 
 def load_fact_cleaning(spark: SparkSession, folder: str, run_time: dt.datetime | None = None) -> DataFrame:
     """Each distinct cleaning cycle once, with repaired times and machine classes."""
-    return Warehouse(spark, folder, run_time).fact_cleaning
+    return Warehouse.of(spark, folder, run_time).fact_cleaning
 
 
 def load_fact_rinse(spark: SparkSession, folder: str, run_time: dt.datetime | None = None) -> DataFrame:
     """Each distinct rinse once, sentinels mapped and active side kept or derived."""
-    return Warehouse(spark, folder, run_time).fact_rinse
+    return Warehouse.of(spark, folder, run_time).fact_rinse
 
 
 def load_fact_alerts(spark: SparkSession, folder: str, run_time: dt.datetime | None = None) -> DataFrame:
     """Each distinct machine message once, with its alert type."""
-    return Warehouse(spark, folder, run_time).fact_alerts
+    return Warehouse.of(spark, folder, run_time).fact_alerts
 
 
 # --------------------------------------------------------------------------- reports
@@ -219,12 +230,12 @@ def load_fact_alerts(spark: SparkSession, folder: str, run_time: dt.datetime | N
 
 def strict_cast_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaning files whose status or pump-error text cannot be cast."""
-    return W.strict_cast_rejects(Warehouse(spark, folder).cleaned_cleaning)
+    return W.strict_cast_rejects(Warehouse.of(spark, folder).cleaned_cleaning)
 
 
 def cleaning_time_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """How start/end pairs of accepted cleaning rows were resolved."""
-    staged = Warehouse(spark, folder).staged_cleaning
+    staged = Warehouse.of(spark, folder).staged_cleaning
     secs = W.seconds_between(F.col("source_timestamp_start"), F.col("source_timestamp_end"))
     resolved = F.col("repair_outcome").isin("ordered", "end_swapped", "start_swapped")
     return staged.groupBy(F.col("repair_outcome").alias("outcome")).agg(
@@ -236,7 +247,7 @@ def cleaning_time_repairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per fact and cleaned file: rows cleaned, dropped, staged, inserted and already known."""
-    wh = Warehouse(spark, folder)
+    wh = Warehouse.of(spark, folder)
     frames = []
     for fact in W.FACTS:
         per_file = wh.staged(fact).groupBy("source_file").agg(
@@ -301,7 +312,7 @@ _DIM_KEYS = {
 
 def warehouse_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Key, uniqueness, not-null and reference rules of the built warehouse, one row each."""
-    wh = Warehouse(spark, folder)
+    wh = Warehouse.of(spark, folder)
     dims = wh.dims
     parts: list[DataFrame] = []
     for fact in W.FACTS:
@@ -350,7 +361,7 @@ def _status_names(df: DataFrame, wh: Warehouse, dimension: str, key_col: str, na
 
 def view_production_enriched(spark: SparkSession, folder: str, run_time: dt.datetime | None = None) -> DataFrame:
     """Drinks with machine, date, time, product, hopper and stop attributes and labels."""
-    wh = Warehouse(spark, folder, run_time)
+    wh = Warehouse.of(spark, folder, run_time)
     f = _calendar(wh.fact_production, wh, ["machine_id", "machine_name", "location"])
     product = wh.dim_product.select("product_key", "prod_type", "product_name",
                                     F.col("category").alias("product_category"), "coffee_amount",
@@ -376,7 +387,7 @@ def view_production_enriched(spark: SparkSession, folder: str, run_time: dt.date
 
 def view_cleaning_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaning cycles with machine, date, time and status names."""
-    wh = Warehouse(spark, folder)
+    wh = Warehouse.of(spark, folder)
     f = _calendar(wh.fact_cleaning, wh, ["machine_id", "machine_name"])
     f = _status_names(f, wh, "powder_status", "powder_status_key", "powder_status")
     for side in ("left", "right"):
@@ -394,7 +405,7 @@ def view_cleaning_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def view_rinse_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Rinses with machine, date, time, rinse type and flow status names."""
-    wh = Warehouse(spark, folder)
+    wh = Warehouse.of(spark, folder)
     f = _calendar(wh.fact_rinse, wh, ["machine_id"])
     f = _status_names(f, wh, "rinse_type", "rinse_type_key", "rinse_type_name")
     for key, name in (("flow_status_left_key", "flow_status_left"), ("flow_status_right_key", "flow_status_right"),
@@ -411,7 +422,7 @@ def view_rinse_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def view_alerts_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Machine messages with machine, date, time and alert type attributes."""
-    wh = Warehouse(spark, folder)
+    wh = Warehouse.of(spark, folder)
     f = _calendar(wh.fact_alerts, wh, ["machine_id"])
     f = f.join(wh.dim_alert, "alert_type_key", "left")
     return f.select(
@@ -425,7 +436,7 @@ def view_alerts_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_machine_product_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct drink events per machine, product and calendar day."""
-    wh = Warehouse(spark, folder)
+    wh = Warehouse.of(spark, folder)
     counts = wh.events_production.groupBy(
         "machine_id", "prod_type", F.to_date("source_timestamp").alias("event_date")
     ).agg(F.count(F.lit(1)).alias("drinks"))
@@ -445,7 +456,7 @@ def approx_daily_active_machines(spark: SparkSession, folder: str, rsd: float =
     estimate is below ``EXACT_BELOW`` are recounted exactly over the pre-reduced
     distinct (day, machine) pairs of those days only.
     """
-    wh = Warehouse(spark, folder)
+    wh = Warehouse.of(spark, folder)
     per_fact = None
     for fact in W.FACTS:
         f = wh.fact(fact).select(F.lit(fact).alias("feed"), "date_key", "machine_key")
@@ -460,3 +471,63 @@ def approx_daily_active_machines(spark: SparkSession, folder: str, rsd: float =
         "feed", date_of_key(F.col("date_key")).alias("event_date"),
         F.coalesce(F.col("exact"), F.col("approx")).cast("double").alias("active_machines"),
     )
+
+
+# --------------------------------------------------------------------------- scheduled refresh
+
+
+def write_warehouse(wh: Warehouse, root: str) -> list[tuple[str, int]]:
+    """Write dimensions first, then facts (partitioned by date), then the file ledger.
+
+    The order makes a crash harmless: a rerun rebuilds the same dimension keys,
+    and facts are appended only for event digests not yet stored.
+    """
+    import os
+
+    spark = wh.spark
+    report = []
+    for name, dim in wh.dims.items():
+        dim.write.mode("overwrite").parquet(os.path.join(root, f"dim_{name}"))
+        report.append((f"dim_{name}", dim.count()))
+    for fact in W.FACTS:
+        path = os.path.join(root, f"fact_{fact}")
+        rows = wh.fact(fact)
+        try:
+            stored = spark.read.parquet(path).select("source_row_hash")
+            rows = rows.join(stored, "source_row_hash", "left_anti")
+        except Exception:
+            pass
+        rows = rows.cache()
+        n = rows.count()
+        rows.write.mode("append").partitionBy("date_key").parquet(path)
+        rows.unpersist()
+        report.append((f"fact_{fact}", n))
+    ledger = None
+    for fact in W.FACTS:
+        files = wh.staged(fact).select(F.lit(fact).alias("fact"), F.col("source_file")).distinct()
+        ledger = files if ledger is None else ledger.unionByName(files)
+    ledger.withColumn("loaded_utc", F.lit(wh.run_time).cast("timestamp_ntz")).write.mode("append").parquet(
+        os.path.join(root, "file_ledger"))
+    return report
+
+
+def refresh_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Scheduled refresh: work out the landing copies, clean every feed, load dimensions and facts.
+
+    Writes under ``root`` (default: a fresh folder in the checkpoint directory)
+    and returns the rows written per step and table.
+    """
+    import os
+    import uuid
+
+    from crema.operators.landing import files_to_land
+    from crema.plans import silver as S
+    from crema.session import checkpoint_dir
+
+    root = root or os.path.join(checkpoint_dir(spark), f"warehouse-{uuid.uuid4().hex[:12]}")
+    wh = Warehouse.of(spark, folder)
+    report = [("land", "copies", files_to_land(wh.tables.file_listing, wh.tables.bronze_files).count())]
+    rejected = S.clean_all(spark, folder, os.path.join(root, "silver"), wh.run_time)
+    report += [("clean", f"rejected_{reason}", n) for reason, n in sorted(rejected.items())]
+    report += [("load", table, n) for table, n in write_warehouse(wh, os.path.join(root, "gold"))]
+    return spark.createDataFrame(report, "step string, table_name string, rows long")
