@@ -1,4 +1,8 @@
-"""Landing reports over the share listing, the landed files and the run manifests."""
+"""Landing reports over the share listing, the landed files and the run manifests.
+
+Some reports also carry DuckDB reference SQL (``*_SQL``) over the raw tables,
+which the tests compare with the Spark result.
+"""
 
 from __future__ import annotations
 
@@ -67,3 +71,50 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     from crema.operators.files import file_inventory as inventory
 
     return inventory(_t(spark, folder).bronze_files)
+
+
+# --------------------------------------------------------------------------- reference SQL
+
+# Landed files: site, feed, name, name timestamp, version flag, size and time.
+FILE_INVENTORY_SQL = """
+SELECT bronze_path,
+       split_part(bronze_path, '/', 2) AS site,
+       split_part(bronze_path, '/', 3) AS category,
+       split_part(bronze_path, '/', 4) AS file_name,
+       split_part(bronze_path, '/', 3) IN ('Product_History', 'Cleaning_History', 'Rinse_History',
+                                           'Info_Message_History') AS known_feed,
+       CASE WHEN regexp_matches(split_part(bronze_path, '/', 4),
+                                '^[0-9]{4}-[0-9]{2}-[0-9]{2}[_ ][0-9]{2}_[0-9]{2}_[0-9]{2}-')
+            THEN try_strptime(substr(split_part(bronze_path, '/', 4), 1, 4) || '-' ||
+                              substr(split_part(bronze_path, '/', 4), 6, 2) || '-' ||
+                              substr(split_part(bronze_path, '/', 4), 9, 2) || ' ' ||
+                              substr(split_part(bronze_path, '/', 4), 12, 2) || ':' ||
+                              substr(split_part(bronze_path, '/', 4), 15, 2) || ':' ||
+                              substr(split_part(bronze_path, '/', 4), 18, 2), '%Y-%m-%d %H:%M:%S')
+       END AS file_timestamp,
+       contains(split_part(bronze_path, '/', 4), '__') AS is_version,
+       size_bytes,
+       source_modified_utc AS modified_utc
+FROM bronze_files
+"""
+
+# File entries of manifests not yet marked done.
+PENDING_MANIFEST_ENTRIES_SQL = """
+SELECT manifest_path, created_utc, f.category, f.source_path, f.source_name, f.source_lastwrite_utc,
+       f.size_bytes, f.bronze_path, f.bronze_name, f.copied_utc
+FROM (SELECT manifest_path, created_utc, unnest(files) AS f FROM batch_manifests WHERE completed_utc IS NULL)
+"""
+
+# Runs, files, renamed versions, bytes and copy period per manifest entry category.
+LANDING_RUN_SUMMARY_SQL = """
+WITH e AS (SELECT manifest_path, unnest(files) AS f FROM batch_manifests)
+SELECT f.category AS category,
+       count(DISTINCT manifest_path) AS runs,
+       count(*) AS files,
+       count(*) FILTER (WHERE contains(f.bronze_name, '__')) AS renamed,
+       sum(f.size_bytes) AS bytes,
+       min(f.copied_utc) AS first_copied,
+       max(f.copied_utc) AS last_copied,
+       (SELECT count(*) FROM batch_manifests WHERE coalesce(len(files), 0) = 0) AS empty_runs
+FROM e GROUP BY f.category
+"""
