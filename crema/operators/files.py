@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crema.functions.times import with_file_timestamp
 from crema.operators.feeds import FEEDS
+from crema.session import spread
 
 
 
@@ -84,7 +85,7 @@ def file_status(bronze_files: DataFrame) -> DataFrame:
     projection so that no value is recomputed by the steps that use it.
     """
     empty = F.array().cast("array<string>")
-    parsed = with_file_timestamp(bronze_files.select(
+    parsed = with_file_timestamp(spread(bronze_files).select(
         F.col("bronze_path"),
         category_of(F.col("bronze_path")).alias("category"),
         header_names(F.col("header")).alias("header_names"),
@@ -116,10 +117,14 @@ def quarantine_bad_files(bronze_files: DataFrame) -> DataFrame:
     )
 
 
-def accepted_files(bronze_files: DataFrame, category: str) -> DataFrame:
-    """Accepted files of one feed: ``source_file``, header names and name timestamp."""
+def accepted_files(bronze_files: DataFrame, category: str, status: DataFrame | None = None) -> DataFrame:
+    """Accepted files of one feed: ``source_file``, header names and name timestamp.
+
+    ``status`` may pass an already computed :func:`file_status` to share it
+    between feeds.
+    """
     return (
-        file_status(bronze_files)
+        (status if status is not None else file_status(bronze_files))
         .where((F.col("category") == category) & F.col("reason").isNull())
         .select(
             F.col("bronze_path").alias("source_file"),

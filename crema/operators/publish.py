@@ -39,7 +39,8 @@ def replace_runs(stored: DataFrame | None, batch: DataFrame, run_col: str = RUN_
     if stored is None:
         return batch
     runs = batch.select(run_col).distinct()
-    return stored.join(runs, run_col, "left_anti").unionByName(batch)
+    kept = stored.join(runs, run_col, "left_anti").select(*batch.columns)
+    return kept.unionByName(batch)
 
 
 def ensure_no_orphans(found: DataFrame) -> None:

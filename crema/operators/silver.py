@@ -61,13 +61,13 @@ def _present(names: str, column: str) -> Column:
 
 
 def clean_feed(spec: FeedSpec, raw: DataFrame, bronze_files: DataFrame,
-               run_time: dt.datetime | None = None) -> DataFrame:
+               run_time: dt.datetime | None = None, status: DataFrame | None = None) -> DataFrame:
     """Clean one feed: accepted files only, typed fields, one row per distinct line.
 
     Returns the cleaned columns plus ``line_no`` (the first line of each kept row)
     and, for drinks, ``is_double_in_header``; :func:`published` drops both.
     """
-    files = accepted_files(bronze_files, spec.category)
+    files = accepted_files(bronze_files, spec.category, status)
     joined = spread(raw).join(files, "source_file", "inner")
     typed = typed_rows(spec, joined.select("source_file", "line_no", "header_names", "file_timestamp",
                                            *spec.columns))

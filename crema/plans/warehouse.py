@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crema.operators import warehouse as W
 from crema.operators.feeds import CLEANING, MESSAGES, PRODUCT, RINSE
 from crema.functions.times import date_of_key
+from crema.operators.files import file_status
 from crema.operators.silver import clean_feed
 from crema.session import configure, materialize
 from crema.sources.tables import Tables
@@ -50,8 +51,13 @@ class Warehouse:
             _BUILDS[key] = Warehouse(spark, folder, run_time)
         return _BUILDS[key]
 
+    @cached_property
+    def file_status(self) -> DataFrame:
+        return materialize(file_status(self.tables.bronze_files))
+
     def cleaned(self, spec) -> DataFrame:
-        return clean_feed(spec, self.tables.read(spec.table), self.tables.bronze_files, self.run_time)
+        return clean_feed(spec, self.tables.read(spec.table), self.tables.bronze_files, self.run_time,
+                          self.file_status)
 
     # staged fact candidates (``keep`` marks rows with machine and event time)
     @cached_property
