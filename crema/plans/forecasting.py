@@ -19,7 +19,7 @@ from crema.functions.times import round_half_even
 from crema.operators import features as FT
 from crema.operators import forecast as M
 from crema.operators.feeds import CLEANING, PRODUCT
-from crema.operators.silver import clean_feed
+from crema.plans.common import shared_cleaned
 from crema.session import checkpoint_dir, configure, materialize
 from crema.sources.tables import Tables
 
@@ -50,7 +50,7 @@ class Forecasts:
     # ------------------------------------------------------------------ demand
     @cached_property
     def demand_history(self) -> DataFrame:
-        cleaned = clean_feed(PRODUCT, self.tables.product_history, self.tables.bronze_files)
+        cleaned = shared_cleaned(self.spark, self.folder, PRODUCT)
         return materialize(FT.distinct_keys(cleaned, ["machine_id", "timestamp", "prod_type"]))
 
     @cached_property
@@ -112,7 +112,7 @@ class Forecasts:
     # ------------------------------------------------------------------ cleaning
     @cached_property
     def cleaning_history(self) -> DataFrame:
-        cleaned = clean_feed(CLEANING, self.tables.cleaning_history, self.tables.bronze_files)
+        cleaned = shared_cleaned(self.spark, self.folder, CLEANING)
         return materialize(FT.distinct_keys(cleaned, ["machine_id", "timestamp_start"]))
 
     @cached_property

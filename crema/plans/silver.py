@@ -15,16 +15,23 @@ from pyspark.sql import functions as F
 
 from crema.operators import files, silver
 from crema.operators.feeds import CLEANING, FEEDS, MESSAGES, PRODUCT, RINSE, FeedSpec
+from crema.plans.common import shared_cleaned, shared_file_status
 from crema.session import configure
 from crema.sources.tables import Tables
 
 
 def cleaned(spark: SparkSession, folder: str, spec: FeedSpec,
             run_time: dt.datetime | None = None) -> DataFrame:
-    """Cleaned rows of one feed, with the internal ``line_no`` column."""
+    """Cleaned rows of one feed, with the internal ``line_no`` column.
+
+    Without an explicit run time the session's shared, checkpointed cleaning of
+    the folder is used.
+    """
     configure(spark)
+    if run_time is None:
+        return shared_cleaned(spark, folder, spec)
     t = Tables(spark, folder)
-    return silver.clean_feed(spec, t.read(spec.table), t.bronze_files, run_time)
+    return silver.clean_feed(spec, t.read(spec.table), t.bronze_files, run_time, shared_file_status(spark, folder))
 
 
 def clean_product_feed(spark: SparkSession, folder: str, run_time: dt.datetime | None = None) -> DataFrame:
@@ -49,8 +56,8 @@ def clean_message_feed(spark: SparkSession, folder: str, run_time: dt.datetime |
 
 def quarantine_bad_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed file cleaning must reject, with the reason."""
-    configure(spark)
-    return files.quarantine_bad_files(Tables(spark, folder).bronze_files)
+    status = shared_file_status(spark, folder)
+    return status.where(F.col("reason").isNotNull()).select("bronze_path", "category", "reason", "missing")
 
 
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,8 +96,10 @@ def clean_all(spark: SparkSession, folder: str, silver_root: str,
 
 
 def _accepted_rows(t: Tables, spec: FeedSpec) -> DataFrame:
+    status = shared_file_status(t.spark, t.folder)
     return t.read(spec.table).join(
-        files.accepted_files(t.bronze_files, spec.category).select("source_file"), "source_file", "left_semi")
+        files.accepted_files(t.bronze_files, spec.category, status).select("source_file"), "source_file",
+        "left_semi")
 
 
 def timestamp_parse_failures(spark: SparkSession, folder: str, samples: int = 5) -> DataFrame:
@@ -167,7 +176,7 @@ def incremental_clean(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     t = Tables(spark, folder)
     pending = t.batch_manifests.where(F.col("completed_utc").isNull())
-    status = files.file_status(t.bronze_files).select("bronze_path", "reason")
+    status = shared_file_status(spark, folder).select("bronze_path", "reason")
     landed = t.bronze_files.select("bronze_path", F.lit(True).alias("landed"))
     e = manifest_entries(pending).join(status, "bronze_path", "left").join(landed, "bronze_path", "left")
     feed = F.col("category").isin(list(FEEDS))
@@ -191,6 +200,6 @@ def backfill_clean(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     t = Tables(spark, folder)
     done = manifest_entries(t.batch_manifests.where(F.col("completed_utc").isNotNull())).select("bronze_path")
-    status = files.file_status(t.bronze_files).where(F.col("category").isin(list(FEEDS)))
+    status = shared_file_status(spark, folder).where(F.col("category").isin(list(FEEDS)))
     return status.join(done, "bronze_path", "left_anti").select(
         "bronze_path", "category", "file_timestamp", F.col("reason").isNull().alias("will_clean"))

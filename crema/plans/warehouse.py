@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crema.operators import warehouse as W
 from crema.operators.feeds import CLEANING, MESSAGES, PRODUCT, RINSE
 from crema.functions.times import date_of_key
-from crema.operators.files import file_status
+from crema.plans.common import shared_cleaned, shared_file_status
 from crema.operators.silver import clean_feed
 from crema.session import configure, materialize
 from crema.sources.tables import Tables
@@ -41,6 +41,7 @@ class Warehouse:
         configure(spark)
         self.spark = spark
         self.tables = Tables(spark, folder)
+        self.explicit_run_time = run_time is not None
         self.run_time = (run_time or dt.datetime.now()).replace(microsecond=0)
 
     @staticmethod
@@ -53,11 +54,13 @@ class Warehouse:
 
     @cached_property
     def file_status(self) -> DataFrame:
-        return materialize(file_status(self.tables.bronze_files))
+        return shared_file_status(self.spark, self.tables.folder)
 
     def cleaned(self, spec) -> DataFrame:
-        return clean_feed(spec, self.tables.read(spec.table), self.tables.bronze_files, self.run_time,
-                          self.file_status)
+        if self.explicit_run_time:
+            return clean_feed(spec, self.tables.read(spec.table), self.tables.bronze_files, self.run_time,
+                              self.file_status)
+        return shared_cleaned(self.spark, self.tables.folder, spec)
 
     # staged fact candidates (``keep`` marks rows with machine and event time)
     @cached_property
@@ -66,7 +69,7 @@ class Warehouse:
 
     @cached_property
     def cleaned_cleaning(self) -> DataFrame:
-        return materialize(self.cleaned(CLEANING))
+        return self.cleaned(CLEANING)
 
     @cached_property
     def staged_cleaning(self) -> DataFrame:
