@@ -18,7 +18,7 @@ from crema.operators.feeds import CLEANING, MESSAGES, PRODUCT, RINSE
 from crema.functions.times import date_of_key
 from crema.plans.common import shared_cleaned, shared_file_status
 from crema.operators.silver import clean_feed
-from crema.session import configure, materialize
+from crema.session import bounded_broadcast, configure, materialize
 from crema.sources.tables import Tables
 
 
@@ -118,7 +118,7 @@ class Warehouse:
         for fact in W.FACTS:
             part = self._loaded(fact, ["machine_id"])
             ids = part if ids is None else ids.unionByName(part)
-        return materialize(W.build_dim_machine(ids, self.run_time))
+        return bounded_broadcast(materialize(W.build_dim_machine(ids, self.run_time)))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -126,29 +126,29 @@ class Warehouse:
         for fact in W.FACTS:
             part = self._loaded(fact, ["date_key"])
             keys = part if keys is None else keys.unionByName(part)
-        return materialize(W.build_dim_date(keys))
+        return bounded_broadcast(materialize(W.build_dim_date(keys)))
 
     @cached_property
     def dim_time(self) -> DataFrame:
-        return W.build_dim_time(self.spark)
+        return F.broadcast(W.build_dim_time(self.spark))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return materialize(W.build_dim_product(self.tables.product_catalogue,
-                                               self._loaded("production", ["prod_type"])))
+        return bounded_broadcast(materialize(W.build_dim_product(self.tables.product_catalogue,
+                                                                 self._loaded("production", ["prod_type"]))))
 
     @cached_property
     def dim_hopper(self) -> DataFrame:
-        return materialize(W.build_dim_hopper(self._loaded("production", ["hopper_code"])))
+        return bounded_broadcast(materialize(W.build_dim_hopper(self._loaded("production", ["hopper_code"]))))
 
     @cached_property
     def dim_status(self) -> DataFrame:
         seen = W.seen_status_codes(self.staged_production, self.staged_cleaning, self.staged_rinse)
-        return materialize(W.build_dim_status(self.tables.status_catalogue, seen))
+        return bounded_broadcast(materialize(W.build_dim_status(self.tables.status_catalogue, seen)))
 
     @cached_property
     def dim_alert(self) -> DataFrame:
-        return materialize(W.build_dim_alert(self.tables.alert_catalogue, self.staged_alerts))
+        return bounded_broadcast(materialize(W.build_dim_alert(self.tables.alert_catalogue, self.staged_alerts)))
 
     @property
     def dims(self) -> dict[str, DataFrame]:
@@ -286,12 +286,6 @@ def _dup_rows(df: DataFrame, keys: list[str]) -> DataFrame:
             .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n")))
 
 
-def _orphans(df: DataFrame, col: str, dim: DataFrame, dim_col: str) -> DataFrame:
-    keys = df.where(F.col(col).isNotNull()).select(F.col(col).alias("k"))
-    return (keys.join(dim.select(F.col(dim_col).alias("k")), "k", "left_anti")
-            .agg(F.count(F.lit(1)).alias("n")))
-
-
 _CODE_KEYS = {
     "production": [("product_key", "product", "product_key"), ("hopper_key", "hopper", "hopper_key"),
                    ("stop_key", "stop_reason", "status_key")],
@@ -319,6 +313,40 @@ _DIM_KEYS = {
 }
 
 
+def _fact_checks(fact: str, f: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """All per-row rules of one fact in a single pass: left joins to the (small)
+    dimension key sets, then one aggregate of the violation flags."""
+    refs = [("date_key", dims["date"], "date_key"), ("time_key", dims["time"], "time_key"),
+            ("machine_key", dims["machine"], "machine_key")]
+    for key_col, dim_name, dim_key in _CODE_KEYS[fact]:
+        dim = dims["status"].where(F.col("dimension") == dim_name) if dim_name not in dims else dims[dim_name]
+        refs.append((key_col, dim, dim_key))
+    cols = sorted({r[0] for r in refs})
+    checked = f.select(*cols)
+    for i, (col, dim, dim_key) in enumerate(refs):
+        # key sets come from dimensions whose size was checked when they were built
+        keys = dim.select(F.col(dim_key).alias(col)).distinct().withColumn(f"__hit{i}", F.lit(True))
+        checked = checked.join(F.broadcast(keys), col, "left")
+
+    def missing(i: int, col: str) -> F.Column:
+        return F.col(col).isNotNull() & F.col(f"__hit{i}").isNull()
+
+    code_missing = [missing(i, col).cast("int") for i, (col, _, _) in enumerate(refs) if i >= 3]
+    agg = checked.agg(
+        F.count_if(F.col("machine_key").isNull()).alias("machine_key_not_null"),
+        F.count_if(missing(0, "date_key")).alias("date_key_in_dim_date"),
+        F.count_if(missing(1, "time_key")).alias("time_key_in_dim_time"),
+        F.count_if(missing(2, "machine_key")).alias("machine_key_in_dim_machine"),
+        F.sum(sum(code_missing[1:], code_missing[0])).alias("codes_in_dims"),
+    )
+    rules = ["machine_key_not_null", "date_key_in_dim_date", "time_key_in_dim_time",
+             "machine_key_in_dim_machine", "codes_in_dims"]
+    return agg.select(F.explode(F.array(*[
+        F.struct(F.lit(fact).alias("table_name"), F.lit(r).alias("rule"),
+                 F.coalesce(F.col(r), F.lit(0)).cast("long").alias("violations")) for r in rules
+    ])).alias("v")).select("v.*")
+
+
 def warehouse_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Key, uniqueness, not-null and reference rules of the built warehouse, one row each."""
     wh = Warehouse.of(spark, folder)
@@ -327,19 +355,7 @@ def warehouse_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     for fact in W.FACTS:
         f = wh.fact(fact)
         parts.append(_violations(fact, "unique_event", _dup_rows(f, ["source_row_hash"])))
-        parts.append(_violations(fact, "machine_key_not_null",
-                                 f.agg(F.count_if(F.col("machine_key").isNull()).alias("n"))))
-        parts.append(_violations(fact, "date_key_in_dim_date", _orphans(f, "date_key", dims["date"], "date_key")))
-        parts.append(_violations(fact, "time_key_in_dim_time", _orphans(f, "time_key", dims["time"], "time_key")))
-        parts.append(_violations(fact, "machine_key_in_dim_machine",
-                                 _orphans(f, "machine_key", dims["machine"], "machine_key")))
-        code_checks = None
-        for key_col, dim_name, dim_key in _CODE_KEYS[fact]:
-            dim = (dims["status"].where(F.col("dimension") == dim_name)
-                   if dim_name not in dims else dims[dim_name])
-            check = _orphans(f, key_col, dim, dim_key)
-            code_checks = check if code_checks is None else code_checks.unionByName(check)
-        parts.append(_violations(fact, "codes_in_dims", code_checks.agg(F.sum("n").alias("n"))))
+        parts.append(_fact_checks(fact, f, dims))
     for name, (natural, surrogate) in _DIM_KEYS.items():
         parts.append(_violations(name, "unique_natural_key", _dup_rows(dims[name], natural)))
         parts.append(_violations(name, "unique_surrogate_key", _dup_rows(dims[name], surrogate)))

@@ -84,3 +84,18 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df, max_rows: int = BROADCAST_MAX_ROWS):
+    """Mark a materialized table for broadcast only when its row count is within a bound.
+
+    Dimensions hold codes (machines, products, statuses), so they are normally
+    far below the bound and every join against them avoids shuffling the fact.
+    A table above the bound is returned unhinted and joins by shuffle instead.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df
