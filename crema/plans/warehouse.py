@@ -552,7 +552,7 @@ def refresh_warehouse(spark: SparkSession, folder: str, root: str | None = None)
     root = root or os.path.join(checkpoint_dir(spark), f"warehouse-{uuid.uuid4().hex[:12]}")
     wh = Warehouse.of(spark, folder)
     report = [("land", "copies", files_to_land(wh.tables.file_listing, wh.tables.bronze_files).count())]
-    rejected = S.clean_all(spark, folder, os.path.join(root, "silver"), wh.run_time)
+    rejected = S.clean_all(spark, folder, os.path.join(root, "silver"))
     report += [("clean", f"rejected_{reason}", n) for reason, n in sorted(rejected.items())]
     report += [("load", table, n) for table, n in write_warehouse(wh, os.path.join(root, "gold"))]
     return spark.createDataFrame(report, "step string, table_name string, rows long")

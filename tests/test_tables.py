@@ -86,3 +86,28 @@ def test_replay_adds_nothing(spark, small):
     again = warehouse.Warehouse(spark, small)
     first = wh.fact_production.select("source_row_hash")
     assert again.fact_production.join(first, "source_row_hash", "left_anti").count() == 0
+
+
+def test_stream_clean_equals_batch(spark, small):
+    from crema.plans import streaming
+
+    cols = ["source_file", "machine_id", "timestamp", "prod_type", "water_qnty", "press_before", "press_after",
+            "milk_temp", "steam_pressure", "is_coffee_extraction", "is_milk_event", "file_timestamp"]
+    streamed = streaming.stream_clean_product(spark, small).select(*cols)
+    batch = silver.clean_product_feed(spark, small).select(*cols)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_stream_fact_load_has_the_batch_events(spark, small):
+    from pyspark.sql import functions as F
+
+    from crema.plans import streaming
+
+    streamed = streaming.stream_fact_load(spark, small)
+    wh = warehouse.Warehouse.of(spark, small)
+    batch = wh.events_production.select(
+        "machine_id", "source_timestamp", "prod_type", F.col("hopper_code").alias("bean_hopper"), "stopped",
+        "water_qnty_ticks", "is_coffee_extraction", "is_milk_event")
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
