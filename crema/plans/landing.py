@@ -118,3 +118,50 @@ SELECT f.category AS category,
        (SELECT count(*) FROM batch_manifests WHERE coalesce(len(files), 0) = 0) AS empty_runs
 FROM e GROUP BY f.category
 """
+
+
+def _name_time_sql(name: str) -> str:
+    """DuckDB expression for the leading timestamp of a file name column."""
+    parts = " || ".join([
+        f"substr({name}, 1, 4)", "'-'", f"substr({name}, 6, 2)", "'-'", f"substr({name}, 9, 2)", "' '",
+        f"substr({name}, 12, 2)", "':'", f"substr({name}, 15, 2)", "':'", f"substr({name}, 18, 2)"])
+    return (f"CASE WHEN regexp_matches({name}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[_ ][0-9]{{2}}_[0-9]{{2}}_[0-9]{{2}}-') "
+            f"THEN try_strptime({parts}, '%Y-%m-%d %H:%M:%S') END")
+
+
+_FEED_LIST_SQL = "'Product_History', 'Cleaning_History', 'Rinse_History', 'Info_Message_History'"
+
+# Resume point per site and feed: newest valid name time (greatest path on ties), else the seed.
+RESUME_POINTS_SQL = f"""
+WITH inv AS (
+  SELECT bronze_path, split_part(bronze_path, '/', 2) AS site, split_part(bronze_path, '/', 3) AS category,
+         {_name_time_sql("split_part(bronze_path, '/', 4)")} AS ts
+  FROM bronze_files),
+sites AS (SELECT DISTINCT site FROM inv),
+feeds AS (SELECT unnest([{_FEED_LIST_SQL}]) AS category),
+newest AS (SELECT site, category, max(ts) AS resume_after FROM inv WHERE ts IS NOT NULL GROUP BY 1, 2),
+lastf AS (SELECT i.site, i.category, max(i.bronze_path) AS last_file
+          FROM inv i JOIN newest n ON i.site = n.site AND i.category = n.category AND i.ts = n.resume_after
+          GROUP BY 1, 2)
+SELECT s.site, f.category,
+       coalesce(n.resume_after, TIMESTAMP '2020-01-01 00:00:00') AS resume_after,
+       CASE WHEN n.resume_after IS NULL THEN 'seed' ELSE 'landed' END AS basis,
+       l.last_file
+FROM sites s CROSS JOIN feeds f
+LEFT JOIN newest n ON n.site = s.site AND n.category = f.category
+LEFT JOIN lastf l ON l.site = s.site AND l.category = f.category
+"""
+
+# Landing position per site and entry category after all recorded runs.
+LANDING_WATERMARKS_SQL = f"""
+WITH e AS (SELECT created_utc, unnest(files) AS f FROM batch_manifests),
+x AS (SELECT split_part(f.bronze_path, '/', 2) AS site, f.category AS category, f.bronze_path AS bp,
+             created_utc, {_name_time_sql("f.bronze_name")} AS ts FROM e),
+g AS (SELECT site, category, max(ts) AS watermark, count(*) AS copied_count, max(created_utc) AS last_run
+      FROM x GROUP BY 1, 2)
+SELECT g.site, g.category, g.watermark,
+       (SELECT max(bp) FROM x WHERE x.site = g.site AND x.category = g.category AND x.ts = g.watermark)
+         AS watermark_file,
+       g.copied_count, g.last_run
+FROM g
+"""

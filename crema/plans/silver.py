@@ -203,3 +203,34 @@ def backfill_clean(spark: SparkSession, folder: str) -> DataFrame:
     status = shared_file_status(spark, folder).where(F.col("category").isin(list(FEEDS)))
     return status.join(done, "bronze_path", "left_anti").select(
         "bronze_path", "category", "file_timestamp", F.col("reason").isNull().alias("will_clean"))
+
+
+def _null_profile_sql() -> str:
+    """DuckDB reference for :func:`null_token_profile`, one SELECT per raw feed column."""
+    from crema.operators.feeds import CLEANING_COMPOSITES
+
+    ws = "' ' || chr(9) || chr(13) || chr(10)"
+    raw_columns = {
+        "product_history": list(PRODUCT.columns),
+        "cleaning_history": list(CLEANING.columns) + list(CLEANING_COMPOSITES),
+        "rinse_history": list(RINSE.columns),
+        "message_history": list(MESSAGES.columns),
+    }
+    selects = []
+    for table, cols in raw_columns.items():
+        for c in cols:
+            v = f"trim(\"{c}\", {ws})"
+            if table == "cleaning_history":
+                v = f"trim(trim({v}, '\"'), {ws})"
+            silver_null = f"{v} IN ('', 'nan', 'None', 'NULL', 'null')"
+            gold = f"lower({v}) IN ('', 'nan', 'none', 'null', '<na>')"
+            selects.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS absent, "
+                f"count(*) FILTER (WHERE {silver_null}) AS silver_null, "
+                f"count(*) FILTER (WHERE NOT ({silver_null}) AND {gold}) AS gold_only FROM {table}")
+    return "\nUNION ALL\n".join(selects)
+
+
+# Per raw feed column: absent fields, Silver null tokens and tokens only the warehouse nulls.
+NULL_TOKEN_PROFILE_SQL = _null_profile_sql()

@@ -7,7 +7,8 @@ import pytest
 
 from crema.plans import landing, silver, warehouse
 
-TABLES = ("bronze_files", "batch_manifests", "file_listing")
+TABLES = ("bronze_files", "batch_manifests", "file_listing", "product_history", "cleaning_history",
+          "rinse_history", "message_history")
 
 
 @pytest.fixture(scope="module")
@@ -35,14 +36,17 @@ def normalise(pdf, key):
     return pdf.sort_values(key).reset_index(drop=True)
 
 
-@pytest.mark.parametrize("name,key", [
-    ("file_inventory", ["bronze_path"]),
-    ("landing_run_summary", ["category"]),
-    ("pending_manifest_entries", ["manifest_path", "bronze_path", "copied_utc"]),
+@pytest.mark.parametrize("module,name,key", [
+    (landing, "file_inventory", ["bronze_path"]),
+    (landing, "landing_run_summary", ["category"]),
+    (landing, "pending_manifest_entries", ["manifest_path", "bronze_path", "copied_utc"]),
+    (landing, "resume_points", ["site", "category"]),
+    (landing, "landing_watermarks", ["site", "category"]),
+    (silver, "null_token_profile", ["table_name", "column_name"]),
 ])
-def test_matches_reference_sql(spark, medium, name, key):
-    ours = getattr(landing, name)(spark, medium).toPandas()
-    ref = duck(medium, getattr(landing, f"{name.upper()}_SQL"))
+def test_matches_reference_sql(spark, medium, module, name, key):
+    ours = getattr(module, name)(spark, medium).toPandas()
+    ref = duck(medium, getattr(module, f"{name.upper()}_SQL"))
     assert list(ours.columns) == list(ref.columns)
     a, b = normalise(ours, key), normalise(ref, key)
     assert len(a) == len(b)
