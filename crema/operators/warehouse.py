@@ -308,7 +308,12 @@ def build_dim_time(spark) -> DataFrame:
 def build_dim_machine(machine_ids: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
     """One current, active version per machine id, keyed by ascending id."""
     ids = machine_ids.select("machine_id").where(F.col("machine_id").isNotNull()).distinct()
-    return _rank(ids, ["machine_id"], "machine_key").select(
+    return machine_rows(_rank(ids, ["machine_id"], "machine_key"), run_time)
+
+
+def machine_rows(keyed: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
+    """Machine dimension rows for (machine_id, machine_key) pairs: a first, current version."""
+    return keyed.select(
         "machine_key", "machine_id",
         F.concat(F.lit("Machine "), F.col("machine_id").cast("string")).alias("machine_name"),
         F.lit("Not specified").alias("location"),
