@@ -191,12 +191,74 @@ def naive_demand_rows(features: DataFrame, test_start: str = "2022-01-01") -> Da
 # --------------------------------------------------------------------------- cleaning intervals
 
 
+CHUNK_SECONDS = 86400
+
+
+def series_positions(df: DataFrame, key: str, ts: str, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """0-based position of each row in its key's series ordered by ``ts`` (unique per key).
+
+    Rows are numbered inside (key, time chunk) groups, which the time resolution
+    bounds (at most one row per second of a chunk), and offset by the running
+    count of the key's earlier chunks, computed on one row per chunk. No step
+    puts a whole series in one task.
+    """
+    chunk = F.floor(F.unix_seconds(F.col(ts).cast("timestamp")) / chunk_seconds)
+    d = df.withColumn("__chunk", chunk)
+    counts = d.groupBy(key, "__chunk").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(key, "__chunk", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off"))
+    local = d.withColumn("__local", F.row_number().over(Window.partitionBy(key, "__chunk").orderBy(ts)))
+    return (local.join(offsets, [key, "__chunk"])
+            .withColumn("pos", (F.col("__local") + F.col("__off") - 1).cast("long"))
+            .drop("__chunk", "__local", "__off"))
+
+
+def _previous_means(rows: DataFrame, key: str, value: str, spans: tuple[int, ...]) -> DataFrame:
+    """Mean of ``value`` over the up-to-n preceding positions, for each n in ``spans``.
+
+    Each row sends its value to the next max(spans) positions; a grouping on
+    (key, target position) then averages what arrived, so the work spreads by
+    position rather than by key.
+    """
+    far = max(spans)
+    sent = rows.select(key, F.explode(F.array(*[F.struct((F.col("pos") + k).alias("target"), F.lit(k).alias("k"))
+                                                 for k in range(1, far + 1)])).alias("s"), value)
+    means = sent.groupBy(key, F.col("s.target").alias("pos")).agg(
+        *[F.avg(F.when(F.col("s.k") <= n, F.col(value))).alias(f"__mean{n}") for n in spans])
+    return rows.join(means, [key, "pos"], "left")
+
+
 def cleaning_interval_features(history: DataFrame, training: bool = True) -> DataFrame:
     """Hours to the machine's next cleaning, rolling means of earlier gaps, ordinal and calendar.
 
     With ``training`` the out-of-range gaps are removed first and the rolling
-    features and ordinal use the remaining rows only.
+    features and ordinal use the remaining rows only. Positions and neighbours
+    are found with :func:`series_positions` and joins on (machine, position),
+    so a machine with a very long history is still spread over many tasks.
     """
+    placed = series_positions(history.select("machine_id", "timestamp_start"), "machine_id", "timestamp_start")
+    following = placed.select("machine_id", (F.col("pos") - 1).alias("pos"),
+                              F.col("timestamp_start").alias("next_start"))
+    labelled = placed.join(following, ["machine_id", "pos"], "left").select(
+        "machine_id", "timestamp_start",
+        (F.timestamp_diff("SECOND", F.col("timestamp_start"), F.col("next_start")) / 3600.0)
+        .alias("hours_until_next_cleaning"))
+    if training:
+        labelled = labelled.where(F.col("hours_until_next_cleaning").between(MIN_GAP_HOURS, MAX_GAP_HOURS))
+    kept = series_positions(labelled, "machine_id", "timestamp_start")
+    rolled = _previous_means(kept, "machine_id", "hours_until_next_cleaning", (3, 5))
+    ts = F.col("timestamp_start")
+    return rolled.select(
+        "machine_id", "timestamp_start", "hours_until_next_cleaning",
+        F.hour(ts).alias("hour_of_day"), F.weekday(ts).alias("day_of_week"), F.month(ts).alias("month"),
+        (F.weekday(ts) >= 5).cast("int").alias("is_weekend"),
+        F.col("__mean3").alias("rolling_avg_3"), F.col("__mean5").alias("rolling_avg_5"),
+        F.col("pos").cast("int").alias("cleaning_count"),
+    )
+
+
+def cleaning_interval_features_by_window(history: DataFrame, training: bool = True) -> DataFrame:
+    """The same features with plain per-machine windows (one task per machine); a reference."""
     w = Window.partitionBy("machine_id").orderBy("timestamp_start")
     label = (F.timestamp_diff("SECOND", F.col("timestamp_start"), F.lead("timestamp_start").over(w)) / 3600.0)
     labelled = history.select("machine_id", "timestamp_start", label.alias("hours_until_next_cleaning"))

@@ -55,3 +55,22 @@ def test_errors_floor_denominator(spark):
     r = FT.regression_errors(df, "a", "p", (2, 5), "").first()
     assert r.test_rows == 2 and r.mae == 3.5 and abs(r.mape - 100 * (2 / 1 + 5 / 10) / 2) < 1e-9
     assert r.within_2 == 50.0 and r.within_5 == 100.0
+
+
+def test_spread_cleaning_features_equal_window_version(spark):
+    rng = np.random.default_rng(11)
+    starts = []
+    for m, n in ((1, 60), (2, 5), (3, 1)):
+        t = dt.datetime(2021, 12, 30, 22)
+        for _ in range(n):
+            t = t + dt.timedelta(seconds=int(rng.choice([30, 3600, 20000, 90000, 6_000_000])))
+            starts.append((m, t))
+    hist = spark.createDataFrame(starts, "machine_id int, timestamp_start timestamp_ntz")
+    for training in (True, False):
+        a = FT.cleaning_interval_features(hist, training).toPandas().sort_values(["machine_id", "timestamp_start"])
+        b = FT.cleaning_interval_features_by_window(hist, training).toPandas().sort_values(
+            ["machine_id", "timestamp_start"])
+        assert len(a) == len(b)
+        assert list(a.cleaning_count) == list(b.cleaning_count)
+        for c in ("hours_until_next_cleaning", "rolling_avg_3", "rolling_avg_5"):
+            assert np.allclose(a[c].fillna(-7).values, b[c].fillna(-7).values, rtol=1e-12, atol=1e-12), c
