@@ -64,15 +64,21 @@ def fit_demand(train: DataFrame, params: DemandParams | None = None) -> Pipeline
     p = params or DemandParams()
     data = demand_matrix(train).withColumn(
         "is_validation", F.col("date") >= F.lit(p.validation_start).cast("date")
-    ).withColumn("label", F.col("target_7d").cast("double"))
+    ).withColumn("label", F.col("target_7d").cast("double")).cache()
+    split = {r["is_validation"]: r["n"] for r in data.groupBy("is_validation").agg(F.count(F.lit(1)).alias("n"))
+             .collect()}
+    if not split.get(False):
+        # every training row lies in the validation slice: train on all of them without early stopping
+        data = data.withColumn("is_validation", F.lit(False))
+    options = {"validationIndicatorCol": "is_validation", "validationTol": p.validation_tol} if split.get(True) \
+        and split.get(False) else {}
     gbt = GBTRegressor(
         featuresCol="features", labelCol="label", maxIter=p.max_iter, stepSize=p.step_size,
         maxDepth=p.max_depth, minInstancesPerNode=p.min_instances_per_node,
-        subsamplingRate=p.subsampling_rate, featureSubsetStrategy=p.feature_subset, seed=p.seed,
-        validationIndicatorCol="is_validation", validationTol=p.validation_tol,
+        subsamplingRate=p.subsampling_rate, featureSubsetStrategy=p.feature_subset, seed=p.seed, **options,
     )
     pipeline = Pipeline(stages=[_assembler([f"x_{c}" for c in DEMAND_FEATURES]), gbt])
-    return pipeline.fit(data.cache())
+    return pipeline.fit(data)
 
 
 def fit_cleaning(train: DataFrame, params: CleaningParams | None = None) -> PipelineModel:
@@ -114,14 +120,15 @@ class Bundle:
     meta: dict = field(default_factory=dict)
 
     def save(self, root: str, errors: DataFrame | None = None) -> str:
+        """Write the bundle under ``root/<name>``; an existing bundle there is an error, not replaced."""
         path = os.path.join(root, self.name)
-        self.model.write().overwrite().save(os.path.join(path, "model"))
+        self.model.write().save(os.path.join(path, "model"))
         spark = SparkSession.getActiveSession()
         info = {"name": self.name, "features": self.features, **self.meta}
-        spark.createDataFrame([(json.dumps(info),)], "info string").coalesce(1).write.mode("overwrite").json(
+        spark.createDataFrame([(json.dumps(info),)], "info string").coalesce(1).write.mode("errorifexists").json(
             os.path.join(path, "info"))
         if errors is not None:
-            errors.write.mode("overwrite").parquet(os.path.join(path, "errors"))
+            errors.write.mode("errorifexists").parquet(os.path.join(path, "errors"))
         return path
 
     @staticmethod

@@ -29,6 +29,13 @@ DEFAULT_RUN = dt.datetime(2023, 1, 1, 4, 0, 0)
 _BUILDS: dict[tuple, "Forecasts"] = {}
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 class Forecasts:
     def __init__(self, spark: SparkSession, folder: str, demand_params: M.DemandParams | None = None,
                  cleaning_params: M.CleaningParams | None = None):
@@ -67,9 +74,12 @@ class Forecasts:
 
     @cached_property
     def demand_models(self) -> dict[str, M.Bundle]:
+        """One model per tier that has training rows; a tier without any gets no forecast."""
         out = {}
         for tier, codes in FT.TIERS.items():
             train = self.demand_split.where((F.col("split") == "train") & F.col("prod_type").isin(*codes))
+            if not train.limit(1).count():
+                continue
             model = M.fit_demand(train, self.demand_params)
             out[tier] = M.Bundle(f"demand_{tier}", model, list(FT.DEMAND_FEATURES),
                                  {"tier": tier, "codes": list(codes), "test_start": TEST_START})
@@ -81,7 +91,10 @@ class Forecasts:
         for tier, bundle in self.demand_models.items():
             test = self.demand_split.where((F.col("split") == "test") & F.col("prod_type").isin(*FT.TIERS[tier]))
             frames.append(M.predict(bundle.model, test, M.demand_matrix).withColumn("tier", F.lit(tier)))
-        return materialize(frames[0].unionByName(frames[1]))
+        if not frames:
+            frames = [self.demand_split.limit(0).withColumns(
+                {"prediction": F.lit(None).cast("double"), "tier": F.lit(None).cast("string")})]
+        return materialize(_union(frames))
 
     @cached_property
     def demand_series_errors(self) -> DataFrame:
@@ -97,7 +110,9 @@ class Forecasts:
         for tier, bundle in self.demand_models.items():
             rows = self.demand_latest.where(F.col("tier") == tier)
             frames.append(M.predict(bundle.model, rows, M.demand_matrix))
-        scored = frames[0].unionByName(frames[1])
+        if not frames:
+            frames = [self.demand_latest.limit(0).withColumn("prediction", F.lit(None).cast("double"))]
+        scored = _union(frames)
         names = self.tables.product_catalogue.select("prod_type", F.col("name").alias("prod_type_name"))
         errors = self.demand_series_errors.drop("tier")
         out = scored.join(names, "prod_type", "left").join(errors, ["machine_id", "prod_type"], "left")
@@ -289,7 +304,9 @@ def top_feature_importance(spark: SparkSession, folder: str, top: int = 8) -> Da
 def save_model_bundle(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Save each model with features, tier codes, periods and errors; reload and list them."""
     f = Forecasts.of(spark, folder)
-    root = root or os.path.join(checkpoint_dir(spark), "bundles")
+    import uuid
+
+    root = root or os.path.join(checkpoint_dir(spark), f"bundles-{uuid.uuid4().hex[:12]}")
     saved = []
     for tier, bundle in f.demand_models.items():
         errors = f.demand_series_errors.where(F.col("tier") == tier)
@@ -395,9 +412,15 @@ def replace_prediction_run(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- scheduled refresh
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Replace the export with one CSV file with a header (a forecast has one row per series)."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+def export_csv(df: DataFrame, path: str, run_time: dt.datetime = DEFAULT_RUN) -> str:
+    """Write the export as one CSV file with a header (a forecast has one row per series).
+
+    Each run writes its own folder ``<path>/run=<run time>``; the newest folder is
+    the current export, and earlier exports are left in place.
+    """
+    out = os.path.join(path, f"run={run_time:%Y%m%dT%H%M%S}")
+    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(out)
+    return out
 
 
 def _append_history(spark: SparkSession, candidates: DataFrame, path: str, keys: list[str]) -> int:

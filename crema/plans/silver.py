@@ -87,7 +87,7 @@ def clean_all(spark: SparkSession, folder: str, silver_root: str,
     """Batch-clean every feed into ``<silver_root>/<table>``; returns rejected-file counts."""
     for spec in FEEDS.values():
         write_silver(silver.published(spec, cleaned(spark, folder, spec, run_time)),
-                     f"{silver_root}/{spec.table}", mode="overwrite")
+                     f"{silver_root}/{spec.table}", mode="errorifexists")
     rejected = quarantine_bad_files(spark, folder).groupBy("reason").count().collect()
     return {r["reason"]: r["count"] for r in rejected}
 

@@ -512,7 +512,8 @@ def write_warehouse(wh: Warehouse, root: str) -> list[tuple[str, int]]:
     spark = wh.spark
     report = []
     for name, dim in wh.dims.items():
-        dim.write.mode("overwrite").parquet(os.path.join(root, f"dim_{name}"))
+        # a refresh writes into its own root; an existing dimension is never replaced here
+        dim.write.mode("errorifexists").parquet(os.path.join(root, f"dim_{name}"))
         report.append((f"dim_{name}", dim.count()))
     for fact in W.FACTS:
         path = os.path.join(root, f"fact_{fact}")
