@@ -49,7 +49,7 @@ def header_names(header: Column) -> Column:
 def file_inventory(bronze_files: DataFrame) -> DataFrame:
     """One row per landed file with its site, feed, name timestamp, size and time."""
     path = F.col("bronze_path")
-    named = bronze_files.select(
+    named = spread(bronze_files).select(
         path.alias("bronze_path"),
         site_of(path).alias("site"),
         category_of(path).alias("category"),

@@ -159,19 +159,19 @@ class Warehouse:
     # facts
     @cached_property
     def fact_production(self) -> DataFrame:
-        return W.fact_production(self.events_production, self.dims, self.run_time)
+        return materialize(W.fact_production(self.events_production, self.dims, self.run_time))
 
     @cached_property
     def fact_cleaning(self) -> DataFrame:
-        return W.fact_cleaning(self.events_cleaning, self.dims, self.run_time)
+        return materialize(W.fact_cleaning(self.events_cleaning, self.dims, self.run_time))
 
     @cached_property
     def fact_rinse(self) -> DataFrame:
-        return W.fact_rinse(self.events_rinse, self.dims, self.run_time)
+        return materialize(W.fact_rinse(self.events_rinse, self.dims, self.run_time))
 
     @cached_property
     def fact_alerts(self) -> DataFrame:
-        return W.fact_alerts(self.events_alerts, self.dims, self.run_time)
+        return materialize(W.fact_alerts(self.events_alerts, self.dims, self.run_time))
 
     def fact(self, name: str) -> DataFrame:
         return {"production": self.fact_production, "cleaning": self.fact_cleaning,
