@@ -165,3 +165,67 @@ SELECT g.site, g.category, g.watermark,
        g.copied_count, g.last_run
 FROM g
 """
+
+
+# --------------------------------------------------------------------------- landing run
+
+
+def _copy_partition(batches, share_root: str, bronze_root: str):
+    """Copy each planned file unchanged, keep its modification time, stamp the copy time."""
+    import datetime as dt
+    import os
+
+    import pandas as pd
+    from pyarrow import fs
+
+    for pdf in batches:
+        copied = []
+        for src, dst, mtime in zip(pdf["source_path"], pdf["bronze_path"], pdf["source_lastwrite_utc"]):
+            # '//host/site/outbox/name' on the share is 'site/outbox/name' under share_root
+            relative = src.split("/", 3)[3] if src.startswith("//") else src.lstrip("/")
+            source, src_path = fs.FileSystem.from_uri(os.path.join(os.path.abspath(share_root)
+                                                                   if "://" not in share_root else share_root,
+                                                                   relative))
+            target, dst_path = fs.FileSystem.from_uri(os.path.join(os.path.abspath(bronze_root)
+                                                                   if "://" not in bronze_root else bronze_root,
+                                                                   dst))
+            target.create_dir(os.path.dirname(dst_path), recursive=True)
+            with source.open_input_stream(src_path) as inp, target.open_output_stream(dst_path) as out:
+                while True:
+                    chunk = inp.read(1 << 20)
+                    if not chunk:
+                        break
+                    out.write(chunk)
+            if isinstance(target, fs.LocalFileSystem) and mtime is not None and not pd.isna(mtime):
+                stamp = pd.Timestamp(mtime).tz_localize("UTC").timestamp()
+                os.utime(dst_path, (stamp, stamp))
+            copied.append(dt.datetime.utcnow().replace(microsecond=0))
+        yield pdf.assign(copied_utc=pd.to_datetime(copied) if copied else pd.Series([], dtype="datetime64[ns]"))
+
+
+def run_landing(spark: SparkSession, folder: str, share_root: str, bronze_root: str,
+                run_time=None) -> DataFrame:
+    """Copy the planned new and changed files from the share into the bronze zone.
+
+    Copies are spread over tasks (one file is one unit of work). The run's
+    manifest is a ledger of rows, one per copied entry with its copy time,
+    appended to ``<bronze_root>/manifests`` under the run's creation time after
+    all copies succeeded; a failed run is simply planned again, and files already
+    copied unchanged are skipped by the comparison.
+    """
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    run_time = (run_time or dt.datetime.now()).replace(microsecond=0)
+    plan = land_feed_files(spark, folder)
+    from pyspark.sql import types as T
+
+    schema = T.StructType(list(plan.schema.fields) + [T.StructField("copied_utc", T.TimestampNTZType())])
+    copied = plan.mapInPandas(lambda it: _copy_partition(it, share_root, bronze_root), schema)
+    from crema.session import materialize
+
+    copied = materialize(copied)
+    (copied.withColumn("created_utc", F.lit(run_time).cast("timestamp_ntz"))
+     .write.mode("append").partitionBy("created_utc").parquet(f"{bronze_root.rstrip('/')}/manifests"))
+    return copied
