@@ -258,7 +258,7 @@ def cleaning_interval_features(history: DataFrame, training: bool = True) -> Dat
 
 
 def cleaning_interval_features_by_window(history: DataFrame, training: bool = True) -> DataFrame:
-    """The same features with plain per-machine windows (one task per machine); a reference."""
+    """The same features with plain per-machine windows (one task per machine), the simple form to check against."""
     w = Window.partitionBy("machine_id").orderBy("timestamp_start")
     label = (F.timestamp_diff("SECOND", F.col("timestamp_start"), F.lead("timestamp_start").over(w)) / 3600.0)
     labelled = history.select("machine_id", "timestamp_start", label.alias("hours_until_next_cleaning"))

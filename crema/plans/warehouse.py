@@ -557,3 +557,16 @@ def refresh_warehouse(spark: SparkSession, folder: str, root: str | None = None)
     report += [("clean", f"rejected_{reason}", n) for reason, n in sorted(rejected.items())]
     report += [("load", table, n) for table, n in write_warehouse(wh, os.path.join(root, "gold"))]
     return spark.createDataFrame(report, "step string, table_name string, rows long")
+
+
+def daily_alert_severity_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct machine messages per machine, day and alert severity, for service planning.
+
+    Built on the alerts fact and the alert dimension; a message without an alert
+    type counts under severity NULL.
+    """
+    wh = Warehouse.of(spark, folder)
+    fact = wh.fact_alerts.join(wh.dim_machine.select("machine_key", "machine_id"), "machine_key")
+    typed = fact.join(wh.dim_alert.select("alert_type_key", "severity"), "alert_type_key", "left")
+    return typed.groupBy("machine_id", date_of_key(F.col("date_key")).alias("event_date"), "severity").agg(
+        F.count(F.lit(1)).alias("alerts"))

@@ -6,38 +6,38 @@ from crema.operators import files, silver
 from crema.operators.feeds import CLEANING, MESSAGES, PRODUCT, RINSE
 from helpers import PRODUCT_HEADER, bronze, product_values, raw_feed
 
-P1 = "bronze/site_001/Product_History/2022-05-15_08_35_00-Product_History.dat"
-P2 = "bronze/site_001/Product_History/2022-05-15_08_40_00-Product_History.dat"
-P3 = "bronze/site_001/Product_History/2022-05-15_08_45_00-Product_History.dat"
+FILE_A = "bronze/site_001/Product_History/2022-05-15_08_35_00-Product_History.dat"
+FILE_B = "bronze/site_001/Product_History/2022-05-15_08_40_00-Product_History.dat"
+FILE_C = "bronze/site_001/Product_History/2022-05-15_08_45_00-Product_History.dat"
 BAD_NAME = "bronze/site_001/Product_History/2022-04-31_08_45_00-Product_History.dat"
 
 
 def test_file_status_reasons(spark):
     bf = bronze(spark, [
-        (P1, "﻿ machine_id ;timestamp;\"prod_type\""),
-        (P2, "timestamp;prod_type"),
+        (FILE_A, "﻿ machine_id ;timestamp;\"prod_type\""),
+        (FILE_B, "timestamp;prod_type"),
         (BAD_NAME, PRODUCT_HEADER),
         ("bronze/site_001/Sensor_History/2022-05-15_08_35_00-Sensor_History.dat", "a;b"),
     ])
     got = {r["bronze_path"]: (r["reason"], r["missing"]) for r in files.quarantine_bad_files(bf).collect()}
-    assert P1 not in got
-    assert got[P2] == ("missing_columns", ["machine_id"])
+    assert FILE_A not in got
+    assert got[FILE_B] == ("missing_columns", ["machine_id"])
     assert got[BAD_NAME] == ("bad_name", [])
     assert list(got.values())[-1] == ("unknown_category", [])
 
 
 def test_clean_product_binds_by_name_and_dedups_within_file(spark):
-    bf = bronze(spark, [(P1, PRODUCT_HEADER), (P2, "machine_id;timestamp;prod_type"), (P3, "timestamp;prod_type")])
+    bf = bronze(spark, [(FILE_A, PRODUCT_HEADER), (FILE_B, "machine_id;timestamp;prod_type"), (FILE_C, "timestamp;prod_type")])
     raw = raw_feed(spark, "product_history", [
-        (P1, 2, product_values(water_qnty="30", press_before="9")),
-        (P1, 3, product_values(water_qnty="30.0", press_before=" 9 ")),    # same drink, other spelling
-        (P1, 4, product_values(water_qnty="30", press_before="9")),        # repeated line
-        (P1, 5, product_values(milk_temp="NULL", steam_pressure="1.5", prod_type="13")),
-        (P2, 2, {"machine_id": "20001", "timestamp": "2022-05-15 08:30:00", "prod_type": "2"}),  # lacks inputs
-        (P3, 2, {"timestamp": "2022-05-15 08:30:00", "prod_type": "2"}),   # rejected file
+        (FILE_A, 2, product_values(water_qnty="30", press_before="9")),
+        (FILE_A, 3, product_values(water_qnty="30.0", press_before=" 9 ")),    # same drink, other spelling
+        (FILE_A, 4, product_values(water_qnty="30", press_before="9")),        # repeated line
+        (FILE_A, 5, product_values(milk_temp="NULL", steam_pressure="1.5", prod_type="13")),
+        (FILE_B, 2, {"machine_id": "20001", "timestamp": "2022-05-15 08:30:00", "prod_type": "2"}),  # lacks inputs
+        (FILE_C, 2, {"timestamp": "2022-05-15 08:30:00", "prod_type": "2"}),   # rejected file
     ])
     out = silver.clean_product(raw, bf, dt.datetime(2023, 1, 1)).orderBy("source_file", "line_no").collect()
-    assert [(r.source_file, r.line_no) for r in out] == [(P1, 2), (P1, 5), (P2, 2)]
+    assert [(r.source_file, r.line_no) for r in out] == [(FILE_A, 2), (FILE_A, 5), (FILE_B, 2)]
     first, milk, bare = out
     assert (first.is_coffee_extraction, first.is_milk_event) == (1, 0)
     assert (milk.is_coffee_extraction, milk.is_milk_event, milk.milk_temp) == (0, 1, None)
@@ -49,8 +49,8 @@ def test_clean_product_binds_by_name_and_dedups_within_file(spark):
 
 
 def test_same_line_in_two_files_stays_twice(spark):
-    bf = bronze(spark, [(P1, PRODUCT_HEADER), (P2, PRODUCT_HEADER)])
-    raw = raw_feed(spark, "product_history", [(P1, 2, product_values()), (P2, 2, product_values())])
+    bf = bronze(spark, [(FILE_A, PRODUCT_HEADER), (FILE_B, PRODUCT_HEADER)])
+    raw = raw_feed(spark, "product_history", [(FILE_A, 2, product_values()), (FILE_B, 2, product_values())])
     assert silver.clean_product(raw, bf).count() == 2
 
 

@@ -115,3 +115,11 @@ def test_stream_fact_load_has_the_batch_events(spark, small):
         "water_qnty_ticks", "is_coffee_extraction", "is_milk_event")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_alert_severity_counts_sum_to_fact(spark, small):
+    from pyspark.sql import functions as F
+
+    counts = warehouse.daily_alert_severity_counts(spark, small)
+    wh = warehouse.Warehouse.of(spark, small)
+    assert counts.agg(F.sum("alerts")).first()[0] == wh.fact_alerts.count()

@@ -91,13 +91,13 @@ def test_alert_dimension_defaults(spark):
         ("f1", T(2022, 1, 1), 2, "E-500", None, None, True),
         ("f2", T(2022, 1, 2), 1, "E-500", "W", 9, True),     # later row only fills NULLs
         ("f1", T(2022, 1, 1), 3, "X-001", "X", None, True),
-        ("f1", T(2022, 1, 1), 4, "Q7", None, None, True),
+        ("f1", T(2022, 1, 1), 4, "Z7", None, None, True),
     ], "source_file string, file_timestamp timestamp_ntz, source_row_number int, alert_code string, "
        "typography string, type_number int, keep boolean")
     got = {r.alert_code: (r.alert_type_key, r.typography, r.type_number, r.severity, r.message)
            for r in W.build_dim_alert(cat, alerts).collect()}
     assert got == {"E-000": (1, "E", 0, "Low", "Known"), "E-500": (2, "E", 500, "High", "E-500"),
-                   "Q7": (3, None, None, "Unknown", "Q7"), "X-001": (4, "X", 1, "Unknown", "X-001")}
+                   "X-001": (3, "X", 1, "Unknown", "X-001"), "Z7": (4, None, None, "Unknown", "Z7")}
 
 
 def test_dim_time_has_every_minute(spark):
