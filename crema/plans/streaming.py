@@ -34,6 +34,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if _exists(spark, path) else None
 
@@ -44,7 +51,11 @@ def raw_product_stream(spark: SparkSession, folder: str, max_files: int | None =
     reader = spark.readStream.schema(t.product_history.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # A file stream watches a folder; the glob filter picks the product table in it.
+    path = f"{t.folder}/product_history.parquet"
+    if _is_dir(spark, path):
+        # a table folder: every new part file landing in it is new input
+        return reader.parquet(path)
+    # a single-file table: watch its folder, picking product files by name
     return reader.option("pathGlobFilter", "product_history*.parquet").parquet(t.folder)
 
 
