@@ -32,3 +32,28 @@ def test_restart_and_replay(spark, data_root, tmp_path):
     batch = SV.published(PRODUCT, SV.clean_feed(PRODUCT, raw, src.bronze_files)).select(*cols)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_fact_stream_restart_keeps_each_event_once(spark, data_root, tmp_path):
+    from crema.operators import warehouse as W
+
+    src = Tables(spark, os.path.join(data_root, "sf0.001"))
+    folder = str(tmp_path / "tables")
+    raw = src.product_history
+    src.bronze_files.write.parquet(f"{folder}/bronze_files.parquet")
+    first = raw.where(F.crc32("source_file") % 3 == 0)
+    first.write.parquet(f"{folder}/product_history.parquet")
+    root = str(tmp_path / "warehouse")
+    streaming.run_fact_load_stream(spark, folder, root)
+    streaming.run_fact_load_stream(spark, folder, root)                      # restart: nothing new
+    n_first = spark.read.parquet(os.path.join(root, "fact_production")).count()
+    raw.where(F.crc32("source_file") % 3 != 0).unionByName(first.limit(40)).write.mode("append").parquet(
+        f"{folder}/product_history.parquet")                                  # rest, plus replayed lines
+    streaming.run_fact_load_stream(spark, folder, root)
+    fact = spark.read.parquet(os.path.join(root, "fact_production"))
+    events = W.keep_first_event(W.stage_production(SV.clean_feed(PRODUCT, raw, src.bronze_files)).where("keep"),
+                                W.PRODUCTION_BUSINESS)
+    assert n_first <= fact.count() == events.count()
+    assert fact.select("source_row_hash").distinct().count() == fact.count()
+    machines = spark.read.parquet(os.path.join(root, "dim", "machine"))
+    assert machines.select("machine_id").distinct().count() == machines.count()
