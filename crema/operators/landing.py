@@ -41,9 +41,11 @@ def share_files(file_listing: DataFrame) -> DataFrame:
     base = F.concat_ws("/", F.lit("bronze"), F.col("site"), F.col("category"), F.col("source_name"))
     stem = F.regexp_replace(F.col("source_name"), r"\.dat$", "")
     version = F.concat(stem, F.lit("__"), F.substring(F.sha1(F.encode(path, "UTF-8")), 1, 8), F.lit(".dat"))
+    # share names must start with yyyy-MM-dd_HH_mm_ss (underscore only) to be landed
+    stamped = F.when(F.substring(F.col("source_name"), 11, 1) == "_", file_name_timestamp(F.col("source_name")))
     return feeds.select(
         "*",
-        file_name_timestamp(F.col("source_name")).alias("file_timestamp"),
+        stamped.alias("file_timestamp"),
         base.alias("base_path"),
         F.concat_ws("/", F.lit("bronze"), F.col("site"), F.col("category"), version).alias("version_path"),
     )
