@@ -530,3 +530,31 @@ def fact_alerts(events: DataFrame, dims: dict[str, DataFrame], run_time=None) ->
         F.col("source_file").alias("source_file_path"), "source_row_number", "source_row_hash",
         run_timestamp(run_time).alias("gold_loaded_utc"),
     )
+
+
+# --------------------------------------------------------------------------- dimension upkeep
+
+
+def upsert_dimension(stored: DataFrame | None, candidates: DataFrame, natural: str, key: str,
+                     attributes: list[str]) -> DataFrame:
+    """The dimension after merging candidate rows into the stored one.
+
+    Unseen natural keys are added with new surrogate keys numbered after the
+    stored maximum, in natural-key order. For known keys only NULL attributes
+    are filled from the candidates; values already stored always win, and keys
+    never change.
+    """
+    cand = (candidates.where(F.col(natural).isNotNull())
+            .groupBy(natural).agg(*[F.first(a, ignorenulls=True).alias(a) for a in attributes]))
+    if stored is None:
+        return _rank(cand, [natural], key).select(key, natural, *attributes)
+    start = stored.select(F.coalesce(F.max(key), F.lit(0)).alias("m"))
+    merged = stored.alias("s").join(cand.alias("c"), natural, "full_outer")
+    known = merged.where(F.col(f"s.{key}").isNotNull()).select(
+        F.col(f"s.{key}").alias(key), natural,
+        *[F.coalesce(F.col(f"s.{a}"), F.col(f"c.{a}")).alias(a) for a in attributes])
+    fresh = merged.where(F.col(f"s.{key}").isNull()).select(natural, *[F.col(f"c.{a}").alias(a) for a in attributes])
+    numbered = fresh.withColumn(
+        key, (start.scalar() + F.row_number().over(Window.orderBy(natural))).cast("int")
+    ).select(key, natural, *attributes)
+    return known.unionByName(numbered)

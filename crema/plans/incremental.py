@@ -88,6 +88,38 @@ def _extend(spark: SparkSession, path: str, candidates: DataFrame, natural: str,
     return spark.read.parquet(path)
 
 
+PRODUCT_ATTRIBUTES = ["product_name", "category", "has_coffee", "has_milk", "has_water", "has_powder",
+                      "coffee_amount", "milk_amount", "water_amount"]
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    stored = _read(spark, path)
+    if stored is None:
+        return None
+    latest = stored.select(F.max("snapshot")).scalar()
+    return stored.where(F.col("snapshot") == latest).drop("snapshot")
+
+
+def _upsert_products(spark: SparkSession, t: Tables, path: str, loadable: DataFrame,
+                     run_time: dt.datetime) -> DataFrame:
+    """Write the product dimension's next snapshot: catalogue and seen codes merged, NULLs filled only."""
+    catalogue = t.product_catalogue.select(
+        "prod_type", F.col("name").alias("product_name"), "category", "has_coffee", "has_milk", "has_water",
+        "has_powder", F.col("coffee_g").alias("coffee_amount"), F.col("milk_ml").alias("milk_amount"),
+        F.col("water_ml").alias("water_amount"))
+    seen = loadable.select("prod_type").distinct().withColumns(
+        {a: F.lit(None).cast(catalogue.schema[a].dataType) for a in PRODUCT_ATTRIBUTES})
+    merged = W.upsert_dimension(_latest_snapshot(spark, path), catalogue.unionByName(seen), "prod_type",
+                                "product_key", PRODUCT_ATTRIBUTES)
+    import uuid
+
+    # snapshot names sort by load time; the suffix keeps two loads in one second apart
+    snapshot = f"{run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    merged.withColumn("snapshot", F.lit(snapshot)).write.mode("append").partitionBy(
+        "snapshot").parquet(path)
+    return _latest_snapshot(spark, path)
+
+
 def run_incremental_load(spark: SparkSession, folder: str, root: str,
                          run_time: dt.datetime | None = None) -> DataFrame:
     """Load cleaned drink files that the ledger lacks into ``root/gold``; returns rows inserted per file."""
@@ -107,8 +139,7 @@ def run_incremental_load(spark: SparkSession, folder: str, root: str,
 
     machines = _extend(spark, os.path.join(gold, "dim_machine"), loadable, "machine_id", "machine_key",
                        lambda df: W.machine_rows(df, run_time))
-    products = _extend(spark, os.path.join(gold, "dim_product_codes"), loadable, "prod_type", "product_key",
-                       lambda df: df)
+    products = _upsert_products(spark, t, os.path.join(gold, "dim_product"), loadable, run_time)
     hoppers = _extend(spark, os.path.join(gold, "dim_hopper_codes"),
                       loadable.where(F.col("hopper_code") != 255), "hopper_code", "hopper_key", lambda df: df)
     stops = _extend(spark, os.path.join(gold, "dim_stop_codes"), loadable.select(F.col("stopped")), "stopped",

@@ -129,3 +129,17 @@ def test_orphan_forecast_aborts(spark):
     except OrphanError:
         raised = True
     assert raised
+
+
+def test_upsert_fills_only_nulls_and_keeps_keys(spark):
+    schema = "prod_type int, name string, category string"
+    stored = W.upsert_dimension(None, spark.createDataFrame([(5, None, "Coffee"), (2, "Espresso", None)], schema),
+                                "prod_type", "product_key", ["name", "category"])
+    assert sorted(map(tuple, stored.collect())) == [(1, 2, "Espresso", None), (2, 5, None, "Coffee")]
+    batch = spark.createDataFrame([(5, "Americano", "Other"), (9, "Hot Water", None), (None, "x", "y")], schema)
+    once = W.upsert_dimension(stored, batch, "prod_type", "product_key", ["name", "category"])
+    assert sorted(map(tuple, once.collect())) == [(1, 2, "Espresso", None), (2, 5, "Americano", "Coffee"),
+                                                  (3, 9, "Hot Water", None)]
+    later = spark.createDataFrame([(5, "Ristretto", None)], schema)
+    twice = W.upsert_dimension(once, later, "prod_type", "product_key", ["name", "category"])
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
