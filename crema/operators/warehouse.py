@@ -262,11 +262,34 @@ def stage_alerts(cleaned: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- dimensions
 
 
+def global_rank(df: DataFrame, order: list[str], key: str, start: Column | int = 0) -> DataFrame:
+    """1-based position (plus ``start``) of each row in ``order``, without one-task windows.
+
+    Rows are range-partitioned by the order, numbered inside each range, and
+    offset by the row counts of the earlier ranges (one row per range).
+    Ranges stay contiguous even when adaptive execution merges partitions.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    ranged = df.repartitionByRange(parts, *order).withColumn("__range", F.spark_partition_id())
+    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__range").orderBy(*order)))
+    counts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__range", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    base = start if isinstance(start, Column) else F.lit(start)
+    return (local.join(F.broadcast(offsets), "__range")
+            .withColumn(key, (base + F.col("__local") + F.col("__offset")).cast("int"))
+            .drop("__range", "__local", "__offset"))
+
+
 def _rank(df: DataFrame, order: list[str], key: str, partition: list[str] | None = None) -> DataFrame:
-    """Surrogate key = rank of the natural key. Dimensions hold codes, so the
-    ordering window sees a bounded number of rows."""
-    w = Window.partitionBy(*(partition or [])).orderBy(*order)
-    return df.withColumn(key, F.row_number().over(w).cast("int"))
+    """Surrogate key = rank of the natural key (within ``partition`` when given).
+
+    Partitioned ranks (the six status dimensions) have a handful of codes per
+    dimension; unpartitioned ones use :func:`global_rank`.
+    """
+    if partition:
+        return df.withColumn(key, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)).cast("int"))
+    return global_rank(df, order, key)
 
 
 def build_dim_date(event_dates: DataFrame) -> DataFrame:
@@ -554,7 +577,5 @@ def upsert_dimension(stored: DataFrame | None, candidates: DataFrame, natural: s
         F.col(f"s.{key}").alias(key), natural,
         *[F.coalesce(F.col(f"s.{a}"), F.col(f"c.{a}")).alias(a) for a in attributes])
     fresh = merged.where(F.col(f"s.{key}").isNull()).select(natural, *[F.col(f"c.{a}").alias(a) for a in attributes])
-    numbered = fresh.withColumn(
-        key, (start.scalar() + F.row_number().over(Window.orderBy(natural))).cast("int")
-    ).select(key, natural, *attributes)
+    numbered = global_rank(fresh, [natural], key, start.scalar()).select(key, natural, *attributes)
     return known.unionByName(numbered)

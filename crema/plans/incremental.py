@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crema.operators import silver as SV
@@ -83,7 +83,7 @@ def _extend(spark: SparkSession, path: str, candidates: DataFrame, natural: str,
     if stored is not None:
         new = new.join(stored.select(natural), natural, "left_anti")
         start = stored.select(F.max(key)).first()[0] or 0
-    numbered = new.withColumn(key, (F.lit(start) + F.row_number().over(Window.orderBy(natural))).cast("int"))
+    numbered = W.global_rank(new, [natural], key, start)
     build(numbered).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 

@@ -112,14 +112,12 @@ def stream_clean_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def extend_dimension(stored: DataFrame | None, candidates: DataFrame, natural: list[str], key: str) -> DataFrame:
     """New dimension rows for unseen natural keys, numbered after the stored maximum key."""
-    from pyspark.sql import Window
-
     new = candidates.select(*natural).dropna().distinct()
     start = F.lit(0)
     if stored is not None:
         new = new.join(stored.select(*natural), natural, "left_anti")
         start = F.coalesce(stored.select(F.max(key)).scalar(), F.lit(0))
-    return new.withColumn(key, (start + F.row_number().over(Window.orderBy(*natural))).cast("int"))
+    return W.global_rank(new, list(natural), key, start)
 
 
 def load_production_batch(staged: DataFrame, root: str, run_time: dt.datetime | None = None) -> None:

@@ -143,3 +143,12 @@ def test_upsert_fills_only_nulls_and_keeps_keys(spark):
     later = spark.createDataFrame([(5, "Ristretto", None)], schema)
     twice = W.upsert_dimension(once, later, "prod_type", "product_key", ["name", "category"])
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_global_rank_matches_row_number(spark):
+    import random
+
+    values = random.Random(3).sample(range(10_000), 500)
+    df = spark.createDataFrame([(v,) for v in values], "code int").repartition(7)
+    ours = sorted(map(tuple, W.global_rank(df, ["code"], "k", 10).collect()))
+    assert ours == [(v, 11 + i) for i, v in enumerate(sorted(values))]
