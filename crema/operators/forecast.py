@@ -32,7 +32,7 @@ class DemandParams:
     feature_subset: str = "0.8"
     seed: int = 42
     validation_start: str = "2021-10-01"   # training rows from here on form the validation slice
-    validation_tol: float = 0.01
+    patience: int = 50                     # rounds without validation gain before stopping
 
 
 @dataclass
@@ -59,26 +59,55 @@ def cleaning_matrix(df: DataFrame) -> DataFrame:
                             for c in CLEANING_FEATURES])
 
 
+def best_rounds(errors: list[float], patience: int) -> int:
+    """Number of boosting rounds to keep: the best round, stopping once ``patience``
+    rounds in a row bring no gain."""
+    best, best_at = float("inf"), 0
+    for i, err in enumerate(errors):
+        if err < best:
+            best, best_at = err, i
+        elif i - best_at >= patience:
+            break
+    return best_at + 1
+
+
 def fit_demand(train: DataFrame, params: DemandParams | None = None) -> PipelineModel:
-    """Fit one tier's boosted trees on its training rows (``date`` marks the validation slice)."""
+    """Fit one tier's boosted trees with patience-based early stopping.
+
+    Trees are fitted on the training rows before ``validation_start``; the error
+    of every round on the later training rows (the validation slice, never the
+    test period) picks the number of rounds, stopping after ``patience`` rounds
+    without gain, and the model is refitted with exactly that many rounds (the
+    seed makes the refit grow the same leading trees).
+    """
     p = params or DemandParams()
-    data = demand_matrix(train).withColumn(
-        "is_validation", F.col("date") >= F.lit(p.validation_start).cast("date")
-    ).withColumn("label", F.col("target_7d").cast("double")).cache()
-    split = {r["is_validation"]: r["n"] for r in data.groupBy("is_validation").agg(F.count(F.lit(1)).alias("n"))
-             .collect()}
-    if not split.get(False):
-        # every training row lies in the validation slice: train on all of them without early stopping
-        data = data.withColumn("is_validation", F.lit(False))
-    options = {"validationIndicatorCol": "is_validation", "validationTol": p.validation_tol} if split.get(True) \
-        and split.get(False) else {}
-    gbt = GBTRegressor(
-        featuresCol="features", labelCol="label", maxIter=p.max_iter, stepSize=p.step_size,
-        maxDepth=p.max_depth, minInstancesPerNode=p.min_instances_per_node,
-        subsamplingRate=p.subsampling_rate, featureSubsetStrategy=p.feature_subset, seed=p.seed, **options,
-    )
-    pipeline = Pipeline(stages=[_assembler([f"x_{c}" for c in DEMAND_FEATURES]), gbt])
-    return pipeline.fit(data)
+    data = demand_matrix(train).withColumn("label", F.col("target_7d").cast("double"))
+    in_validation = F.col("date") >= F.lit(p.validation_start).cast("date")
+    fit_rows, validation = data.where(~in_validation).cache(), data.where(in_validation)
+    if not fit_rows.limit(1).count():
+        fit_rows, validation = data.cache(), None
+
+    def pipeline(rounds: int) -> Pipeline:
+        gbt = GBTRegressor(
+            featuresCol="features", labelCol="label", maxIter=rounds, stepSize=p.step_size,
+            maxDepth=p.max_depth, minInstancesPerNode=p.min_instances_per_node,
+            subsamplingRate=p.subsampling_rate, featureSubsetStrategy=p.feature_subset, seed=p.seed,
+        )
+        return Pipeline(stages=[_assembler([f"x_{c}" for c in DEMAND_FEATURES]), gbt])
+
+    if validation is None or not validation.limit(1).count():
+        return pipeline(p.max_iter).fit(fit_rows)
+    # Grow the ensemble in doubling windows until the patience window is used up
+    # (or the round limit is reached); leading trees are the same in every fit.
+    window = min(p.max_iter, p.patience + 10)
+    while True:
+        model = pipeline(window).fit(fit_rows)
+        errors = list(model.stages[-1].evaluateEachIteration(model.stages[0].transform(validation), "squared"))
+        rounds = best_rounds(errors, p.patience)
+        if window >= p.max_iter or len(errors) - rounds >= p.patience:
+            break
+        window = min(p.max_iter, window * 2)
+    return model if rounds == window else pipeline(rounds).fit(fit_rows)
 
 
 def fit_cleaning(train: DataFrame, params: CleaningParams | None = None) -> PipelineModel:

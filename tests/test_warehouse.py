@@ -152,3 +152,12 @@ def test_global_rank_matches_row_number(spark):
     df = spark.createDataFrame([(v,) for v in values], "code int").repartition(7)
     ours = sorted(map(tuple, W.global_rank(df, ["code"], "k", 10).collect()))
     assert ours == [(v, 11 + i) for i, v in enumerate(sorted(values))]
+
+
+def test_best_rounds_uses_patience():
+    from crema.operators.forecast import best_rounds
+
+    errors = [5, 4, 3, 3.5, 3.2, 2.9] + [3.0] * 60
+    assert best_rounds(errors, 50) == 6
+    assert best_rounds(errors, 2) == 3
+    assert best_rounds([1.0], 50) == 1
