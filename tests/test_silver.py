@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from crema.operators import files, silver
 from crema.operators.feeds import CLEANING, MESSAGES, PRODUCT, RINSE

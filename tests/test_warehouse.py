@@ -1,6 +1,5 @@
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
