@@ -1,6 +1,5 @@
 import datetime as dt
 
-
 from crema.operators import files, silver
 from crema.operators.feeds import CLEANING, MESSAGES, PRODUCT, RINSE
 from helpers import PRODUCT_HEADER, bronze, product_values, raw_feed
