@@ -123,3 +123,25 @@ def test_alert_severity_counts_sum_to_fact(spark, small):
     counts = warehouse.daily_alert_severity_counts(spark, small)
     wh = warehouse.Warehouse.of(spark, small)
     assert counts.agg(F.sum("alerts")).first()[0] == wh.fact_alerts.count()
+
+
+def test_active_machines_estimate_is_close(spark, small):
+    from pyspark.sql import functions as F
+
+    from crema.functions.times import date_of_key
+    from crema.operators.warehouse import FACTS
+
+    wh = warehouse.Warehouse.of(spark, small)
+    exact = None
+    for fact in FACTS:
+        part = wh.fact(fact).groupBy(F.lit(fact).alias("feed"), date_of_key(F.col("date_key")).alias("event_date")).agg(
+            F.count_distinct("machine_key").alias("exact"))
+        exact = part if exact is None else exact.unionByName(part)
+    est = warehouse.approx_daily_active_machines(spark, small)
+    joined = est.join(exact, ["feed", "event_date"], "full_outer").collect()
+    assert joined and all(r.exact is not None and r.active_machines is not None for r in joined)
+    for r in joined:
+        if r.exact < 100:
+            assert r.active_machines == r.exact
+        else:
+            assert abs(r.active_machines - r.exact) <= 0.05 * r.exact
