@@ -145,3 +145,24 @@ def test_active_machines_estimate_is_close(spark, small):
             assert r.active_machines == r.exact
         else:
             assert abs(r.active_machines - r.exact) <= 0.05 * r.exact
+
+
+def test_demand_features_match_pandas(spark, small):
+    import numpy as np
+
+    from crema.plans import forecasting
+
+    ours = forecasting.demand_features(spark, small).toPandas().sort_values(["machine_id", "prod_type", "date"])
+    daily = forecasting.daily_product_counts(spark, small).toPandas().sort_values(["machine_id", "prod_type", "date"])
+    g = daily.groupby(["machine_id", "prod_type"])["count"]
+    expected = daily.assign(
+        lag_1=g.shift(1), lag_14=g.shift(14),
+        rolling_7d=g.transform(lambda s: s.shift(1).rolling(7, min_periods=1).mean()),
+        last_7d_total=g.transform(lambda s: s.shift(1).rolling(7, min_periods=1).sum()),
+        target_7d=g.transform(lambda s: s[::-1].shift(1).rolling(7, min_periods=7).sum()[::-1]),
+    )
+    assert len(ours) == len(expected)
+    for c in ("lag_1", "lag_14", "rolling_7d", "last_7d_total", "target_7d"):
+        a = ours[c].astype("float64").fillna(-1).to_numpy()
+        b = expected[c].astype("float64").fillna(-1).to_numpy()
+        assert np.allclose(a, b), c
