@@ -20,6 +20,7 @@ from crema.llm.textarrays import SpanHasher, mix
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
+TOKENS_AT_ONCE = 100_000
 
 
 def character_classes(matched: Callable[[str, str], str]) -> np.ndarray:
@@ -69,8 +70,14 @@ class Pretokens:
         return np.flatnonzero(start)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each token."""
-        return SpanHasher(mix(self.points + np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1))(self.start, self.end)
+        """A 64-bit hash of each token, worked out for some tokens at a time to bound memory."""
+        parts = [np.zeros(0, dtype=np.uint64)]
+        for i in range(0, len(self.start), TOKENS_AT_ONCE):
+            start, end = self.start[i: i + TOKENS_AT_ONCE], self.end[i: i + TOKENS_AT_ONCE]
+            points = self.points[start[0]: end[-1]]
+            values = mix(points + np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+            parts.append(SpanHasher(values)(start - start[0], end - start[0]))
+        return np.concatenate(parts)
 
     def strings(self, tokens: np.ndarray) -> list[str]:
         """The text of some tokens."""
