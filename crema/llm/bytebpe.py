@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import xxhash
 import zstandard
@@ -94,49 +95,49 @@ def _binary_rows(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
                                  [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
 
 
-def _split(classes):
-    """Task: texts to blocks of distinct words and word numbers."""
+def _blocks(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[tuple[str, pa.Array, np.ndarray, bytes, list[str]]]:
+    """Name, keys, tokens of each text, packed word numbers and distinct words of every block."""
+    for batch in batches:
+        _, bounds = string_buffers(batch.column(1))
+        for i, j in chunk_rows(bounds, BLOCK_BYTES):
+            tokens = Pretokens([t or "" for t in batch.column(1).slice(i, j - i).to_pylist()], classes)
+            _, where, number, times = np.unique(tokens.hashes(), return_index=True, return_inverse=True, return_counts=True)
+            order = np.argsort(-times, kind="stable")  # frequent words get small numbers
+            rank = np.empty_like(order)
+            rank[order] = np.arange(len(order))
+            numbers, words = pack(rank[number]), tokens.strings(where[order])
+            name = xxhash.xxh3_128_hexdigest(numbers + "\0".join(words).encode())
+            yield name, batch.column(0).slice(i, j - i), np.bincount(tokens.text_of(), minlength=j - i), numbers, words
+
+
+def _number(classes):
+    """Task: texts to blocks of word numbers."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, keys, sizes, numbers, _ in _blocks(batches, classes.value):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name]), pa.ListArray.from_arrays([0, len(keys)], keys), pa.array([sizes.astype(np.int32)]),
+                 pa.array([numbers])], ["block", "keys", "sizes", "numbers"])
+
+    return number
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, bounds = string_buffers(batch.column(1))
-            for i, j in chunk_rows(bounds, BLOCK_BYTES):
-                tokens = Pretokens([t or "" for t in batch.column(1).slice(i, j - i).to_pylist()], classes.value)
-                _, where, number, times = np.unique(tokens.hashes(), return_index=True, return_inverse=True,
-                                                    return_counts=True)
-                order = np.argsort(-times, kind="stable")  # frequent words get small numbers
-                rank = np.empty_like(order)
-                rank[order] = np.arange(len(order))
-                numbers, words = pack(rank[number]), tokens.strings(where[order])
-                name = xxhash.xxh3_128_hexdigest(numbers + "\0".join(words).encode())
-                sizes = np.bincount(tokens.text_of(), minlength=j - i)
-                keys = batch.column(0).slice(i, j - i)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name]), pa.ListArray.from_arrays([0, len(keys)], keys),
-                     pa.array([sizes.astype(np.int32)]), pa.array([numbers]), pa.array([words], pa.list_(pa.string()))],
-                    ["block", "keys", "sizes", "numbers", "words"])
-
-    return split
-
-
-def _deal(parts: int):
-    """Task: cut each block's word list by word hash."""
+
+def _deal(classes, parts: int):
+    """Task: texts to the distinct words of each block, cut by word hash."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, words in zip(batch.column(0).to_pylist(), batch.column(1)):
-                raw = words.values
-                texts = [w.encode() for w in raw.to_pylist()]
-                part = np.fromiter((xxhash.xxh3_64_intdigest(t) % parts for t in texts), np.int64, len(texts))
-                order = np.argsort(part, kind="stable")
-                cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
-                for own in np.split(order, cuts[1:]):
-                    if len(own):
-                        chosen = [texts[k] for k in own.tolist()]
-                        yield pa.RecordBatch.from_pydict({
-                            "part": pa.array([part[own[0]]], pa.int32()), "block": [block], "numbers": [pack(own)],
-                            "sizes": [pack(np.fromiter(map(len, chosen), np.int64, len(chosen)))],
-                            "words": [zstandard.compress(b"".join(chosen), 3)]})
+        for name, _, _, _, words in _blocks(batches, classes.value):
+            texts = [w.encode() for w in words]
+            part = np.fromiter((xxhash.xxh3_64_intdigest(t) % parts for t in texts), np.int64, len(texts))
+            order = np.argsort(part, kind="stable")
+            cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
+            for own in np.split(order, cuts[1:]):
+                if len(own):
+                    chosen = [texts[k] for k in own.tolist()]
+                    yield pa.RecordBatch.from_pydict({
+                        "part": pa.array([part[own[0]]], pa.int32()), "block": [name], "numbers": [pack(own)],
+                        "sizes": [pack(np.fromiter(map(len, chosen), np.int64, len(chosen)))],
+                        "words": [zstandard.compress(b"".join(chosen), 3)]})
 
     return deal
 
@@ -168,8 +169,8 @@ def _encode(ranks):
     return encode
 
 
-def _assemble(key: str):
-    """Group task: put the ids of a block's words in the words' places."""
+def _assemble(key: str, ranks):
+    """Group task: put the ids of a block's words in the words' places; with ``ranks``, decode them too."""
 
     def assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
         lists = [[unpack(x) for x in words[c].to_pylist()] for c in ("numbers", "sizes", "ids")]
@@ -188,32 +189,41 @@ def _assemble(key: str):
             at = np.repeat(start[places] - ends + sizes, sizes)
             at += np.arange(len(at))
             last = np.cumsum([0, *block["sizes"]])
-            bounds = np.concatenate([[0], ends])[last] * 4
-            parts.append(pa.table({key: pa.array(block["keys"], pa.int64()),
-                                   "ids": _binary_rows(ids[at].astype("<u4").view(np.uint8), bounds)}))
+            bounds, own = np.concatenate([[0], ends])[last], ids[at]
+            columns = {key: pa.array(block["keys"], pa.int64()),
+                       "ids": _binary_rows(own.astype("<u4").view(np.uint8), bounds * 4)}
+            if ranks is not None:
+                columns["decoded"] = _decode(own, bounds, ranks.value)
+            parts.append(pa.table(columns))
         return pa.concat_tables(parts)
 
     return assemble
 
 
-def encode_documents(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _decode(ids: np.ndarray, bounds: np.ndarray, ranks: bytes) -> pa.Array:
+    """Join ids with the token-byte table, by position; row i has the ids ``bounds[i]`` to ``bounds[i + 1]``."""
+    text, ends = gather(*token_bytes(ranks), ids.astype(np.int64))
+    return _binary_rows(text, np.concatenate([[0], ends])[bounds])
+
+
+def encode_documents(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text",
+                     decode: bool = False) -> DataFrame:
     """One row per document: its key (a bigint) and the token ids of its whole text.
 
     ``ranks`` is the content of a rank file. ``docs`` must give the same rows in the same
-    order when a task is repeated, as tables and stored results do.
+    order when a task is repeated, as tables and stored results do. With ``decode``, the
+    bytes that the ids stand for are added as :func:`decode_documents` would.
     """
     spark = docs.sparkSession
     share = spark.sparkContext.broadcast
-    blocks = docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(
-        _split(share(letter_classes())),
-        "block string, keys array<bigint>, sizes array<int>, numbers binary, words array<string>")
+    texts, classes, ranks = docs.select(F.col(key).cast("long"), F.col(text)), share(letter_classes()), share(ranks)
+    blocks = texts.mapInArrow(_number(classes), "block string, keys array<bigint>, sizes array<int>, numbers binary")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = (blocks.select("block", "words")
-           .mapInArrow(_deal(parts), "part int, block string, numbers binary, sizes binary, words binary")
+    ids = (texts.mapInArrow(_deal(classes, parts), "part int, block string, numbers binary, sizes binary, words binary")
            .repartition(parts, "part")
-           .mapInArrow(_encode(share(ranks)), "block string, numbers binary, sizes binary, ids binary"))
-    return (blocks.select("block", "keys", "sizes", "numbers").groupBy("block").cogroup(ids.groupBy("block"))
-            .applyInArrow(_assemble(key), f"{key} long, ids binary"))
+           .mapInArrow(_encode(ranks), "block string, numbers binary, sizes binary, ids binary"))
+    return (blocks.groupBy("block").cogroup(ids.groupBy("block"))
+            .applyInArrow(_assemble(key, ranks if decode else None), f"{key} long, ids binary" + ", decoded binary" * decode))
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -226,17 +236,13 @@ def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
     place = encoded.columns.index("ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, bounds = token_bytes(table.value)
         for batch in batches:
             for i, j in chunk_rows(np.arange(batch.num_rows + 1), 256):
                 rows = batch.slice(i, j - i)
                 lists = [x or b"" for x in rows.column(place).to_pylist()]
-                text, ends = gather(data, bounds, np.frombuffer(b"".join(lists), "<u4").astype(np.int64))
-                last = np.cumsum([0, *(len(x) // 4 for x in lists)])
-                column = _binary_rows(text, np.concatenate([[0], ends])[last])
-                if rows.column(place).null_count:
-                    column = pa.array([b if ok else None for b, ok in zip(
-                        column.to_pylist(), rows.column(place).is_valid().to_pylist())], pa.binary())
+                bounds = np.cumsum([0, *(len(x) // 4 for x in lists)])
+                column = _decode(np.frombuffer(b"".join(lists), "<u4"), bounds, table.value)
+                column = pc.if_else(rows.column(place).is_valid(), column, pa.scalar(None, pa.binary()))
                 yield pa.RecordBatch.from_arrays([*rows.columns, column], [*rows.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("decoded", BinaryType())]))

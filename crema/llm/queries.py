@@ -42,8 +42,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document and decode it again: number of tokens, and digests of ids and bytes."""
     ranks = bytebpe.read_ranks(_tokenizer_file(tokenizers, "byte_bpe_50k.tiktoken"))
-    encoded = bytebpe.encode_documents(_table(spark, folder, "documents"), ranks)
-    return bytebpe.decode_documents(encoded, ranks).select(
+    return bytebpe.encode_documents(_table(spark, folder, "documents"), ranks, decode=True).select(
         "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
