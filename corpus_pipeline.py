@@ -41,7 +41,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     ranks = bytebpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    decoded = bytebpe.decode_documents(bytebpe.encode_documents(docs, ranks), ranks)
+    decoded = bytebpe.encode_documents(docs, ranks, decode=True)
     return decoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids",
                           F.col("decoded").cast("string").alias("text"))
 
