@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crema.operators.features import CLEANING_FEATURES, DEMAND_FEATURES, TIERS
+from crema.sources.tables import read_stored
 
 
 @dataclass
@@ -166,10 +167,7 @@ class Bundle:
         path = os.path.join(root, name)
         model = PipelineModel.load(os.path.join(path, "model"))
         info = json.loads(spark.read.json(os.path.join(path, "info")).first()["info"])
-        try:
-            errors = spark.read.parquet(os.path.join(path, "errors"))
-        except Exception:
-            errors = None
+        errors = read_stored(spark, os.path.join(path, "errors"))
         meta = {k: v for k, v in info.items() if k not in ("name", "features")}
         return Bundle(info["name"], model, info["features"], meta), errors
 

@@ -21,6 +21,7 @@ from crema.functions.text import gold_text, is_gold_null_token, strip_outer, wit
 from crema.functions.times import date_key, date_of_key, seconds_between, swap_day_month, time_key
 from crema.operators.feeds import CLEANING_PUMP_COLUMNS, CLEANING_STATUS_COLUMNS, MILK_READINGS
 from crema.operators.silver import SENTINEL_NO_READING, run_timestamp, side_active
+from crema.session import materialize
 
 FACTS = ("production", "cleaning", "rinse", "alerts")
 MAX_DURATION_SEC = 4 * 3600
@@ -266,11 +267,12 @@ def global_rank(df: DataFrame, order: list[str], key: str, start: Column | int =
     """1-based position (plus ``start``) of each row in ``order``, without one-task windows.
 
     Rows are range-partitioned by the order, numbered inside each range, and
-    offset by the row counts of the earlier ranges (one row per range).
-    Ranges stay contiguous even when adaptive execution merges partitions.
+    offset by the row counts of the earlier ranges (one row per range). The
+    ranges are stored once: range borders come from a sample, so counting and
+    numbering must not each split the rows anew.
     """
     parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(parts, *order).withColumn("__range", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(parts, *order).withColumn("__range", F.spark_partition_id()))
     local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__range").orderBy(*order)))
     counts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)

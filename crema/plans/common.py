@@ -14,7 +14,25 @@ from crema.operators.files import file_status
 from crema.session import configure, materialize
 from crema.sources.tables import Tables
 
-_STATUS: dict[tuple, DataFrame] = {}
+#: What queries of one run share; every key starts with the session's id and the folder.
+_SHARED: list[dict[tuple, object]] = []
+
+
+def shared_by_run() -> dict:
+    """A store for results that live until the next :func:`start_run` over their folder."""
+    _SHARED.append({})
+    return _SHARED[-1]
+
+
+def start_run(spark: SparkSession, folder: str) -> None:
+    """Begin a scheduled run: read the folder's tables anew instead of using results of earlier runs."""
+    configure(spark)
+    for store in _SHARED:
+        for key in [k for k in store if k[:2] == (id(spark), folder)]:
+            del store[key]
+
+
+_STATUS: dict[tuple, DataFrame] = shared_by_run()
 
 
 def shared_file_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +43,7 @@ def shared_file_status(spark: SparkSession, folder: str) -> DataFrame:
     return _STATUS[key]
 
 
-_CLEANED: dict[tuple, DataFrame] = {}
+_CLEANED: dict[tuple, DataFrame] = shared_by_run()
 
 
 def shared_cleaned(spark: SparkSession, folder: str, spec) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,14 @@ from crema.functions.times import round_half_even
 from crema.operators import features as FT
 from crema.operators import forecast as M
 from crema.operators.feeds import CLEANING, PRODUCT
-from crema.plans.common import shared_cleaned
+from crema.plans.common import shared_by_run, shared_cleaned, start_run
 from crema.session import checkpoint_dir, configure, materialize
-from crema.sources.tables import Tables
+from crema.sources.tables import Tables, read_stored
 
 TEST_START = "2022-01-01"
 DEFAULT_RUN = dt.datetime(2023, 1, 1, 4, 0, 0)
 
-_BUILDS: dict[tuple, "Forecasts"] = {}
+_BUILDS: dict[tuple, "Forecasts"] = shared_by_run()
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -415,47 +416,42 @@ def replace_prediction_run(spark: SparkSession, folder: str) -> DataFrame:
 def export_csv(df: DataFrame, path: str, run_time: dt.datetime = DEFAULT_RUN) -> str:
     """Write the export as one CSV file with a header (a forecast has one row per series).
 
-    Each run writes its own folder ``<path>/run=<run time>``; the newest folder is
+    Each run writes its own folder ``<path>/run=<run time>-<id>``; the newest folder is
     the current export, and earlier exports are left in place.
     """
-    out = os.path.join(path, f"run={run_time:%Y%m%dT%H%M%S}")
+    out = os.path.join(path, f"run={run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
     df.coalesce(1).write.mode("errorifexists").option("header", True).csv(out)
     return out
 
 
 def _append_history(spark: SparkSession, candidates: DataFrame, path: str, keys: list[str]) -> int:
-    try:
-        stored = spark.read.parquet(path)
-        new = FT.append_new_keys(stored, candidates, keys)
-    except Exception:
-        new = candidates
-    new = materialize(new)
+    stored = read_stored(spark, path)
+    new = materialize(candidates if stored is None else FT.append_new_keys(stored, candidates, keys))
     n = new.count()
     new.write.mode("append").parquet(path)
     return n
 
 
-def _refresh(spark: SparkSession, folder: str, root: str | None, kind: str) -> DataFrame:
-    import uuid
-
+def _refresh(spark: SparkSession, folder: str, root: str | None, kind: str, run_time: dt.datetime) -> DataFrame:
     from crema.operators.publish import ensure_no_orphans, key_cleaning, key_demand, orphans, write_run
 
     root = root or os.path.join(checkpoint_dir(spark), f"forecast-{uuid.uuid4().hex[:12]}")
+    start_run(spark, folder)
     f = Forecasts.of(spark, folder)
     wh = _warehouse(spark, folder)
     if kind == "demand":
         appended = _append_history(spark, f.demand_history, os.path.join(root, "demand_history"),
                                    ["machine_id", "timestamp", "prod_type"])
-        fc = materialize(f.forecast_demand(DEFAULT_RUN))
-        export_csv(fc, os.path.join(root, "export", "demand_forecast"))
+        fc = materialize(f.forecast_demand(run_time))
+        export_csv(fc, os.path.join(root, "export", "demand_forecast"), run_time)
         ensure_no_orphans(orphans({"demand": fc}, wh.dim_machine, wh.dim_product))
         write_run(key_demand(fc, wh.dim_machine, wh.dim_product), os.path.join(root, "fact_demand_prediction"))
         fact = spark.read.parquet(os.path.join(root, "fact_demand_prediction"))
     else:
         appended = _append_history(spark, f.cleaning_history, os.path.join(root, "cleaning_history"),
                                    ["machine_id", "timestamp_start"])
-        fc = materialize(f.forecast_cleaning(DEFAULT_RUN))
-        export_csv(fc, os.path.join(root, "export", "cleaning_forecast"))
+        fc = materialize(f.forecast_cleaning(run_time))
+        export_csv(fc, os.path.join(root, "export", "cleaning_forecast"), run_time)
         ensure_no_orphans(orphans({"cleaning": fc}, wh.dim_machine, wh.dim_product))
         write_run(key_cleaning(fc, wh.dim_machine), os.path.join(root, "fact_cleaning_prediction"))
         fact = spark.read.parquet(os.path.join(root, "fact_cleaning_prediction"))
@@ -463,11 +459,13 @@ def _refresh(spark: SparkSession, folder: str, root: str | None, kind: str) -> D
     return spark.createDataFrame(report, "step string, rows long")
 
 
-def refresh_demand_forecast(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def refresh_demand_forecast(spark: SparkSession, folder: str, root: str | None = None,
+                            run_time: dt.datetime = DEFAULT_RUN) -> DataFrame:
     """Weekly job: merge new drink history, forecast, export, check orphans and publish the run."""
-    return _refresh(spark, folder, root, "demand")
+    return _refresh(spark, folder, root, "demand", run_time)
 
 
-def refresh_cleaning_forecast(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def refresh_cleaning_forecast(spark: SparkSession, folder: str, root: str | None = None,
+                            run_time: dt.datetime = DEFAULT_RUN) -> DataFrame:
     """Daily job: merge new cleaning history, forecast, export, check orphans and publish the run."""
-    return _refresh(spark, folder, root, "cleaning")
+    return _refresh(spark, folder, root, "cleaning", run_time)

@@ -26,34 +26,27 @@ from crema.operators import silver as SV
 from crema.operators import warehouse as W
 from crema.operators.feeds import FEEDS, PRODUCT
 from crema.operators.landing import manifest_entries
-from crema.plans.common import shared_file_status
+from crema.plans.common import shared_file_status, start_run
 from crema.plans.silver import with_partition_columns
-from crema.session import configure, materialize
-from crema.sources.tables import Tables
+from crema.session import materialize
+from crema.sources.tables import Tables, read_stored
 
 
 class IncompleteRun(RuntimeError):
     """Some inputs failed; the others were processed and the failures stay pending."""
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return spark.read.parquet(path) if fs.exists(p) else None
-
-
 def run_incremental_clean(spark: SparkSession, folder: str, root: str,
                           run_time: dt.datetime | None = None) -> DataFrame:
     """Clean every pending manifest's feed files into ``root/silver``; returns the per-manifest outcome."""
     from crema.plans.silver import incremental_clean
 
-    configure(spark)
+    start_run(spark, folder)
     run_time = (run_time or dt.datetime.now()).replace(microsecond=0)
     t = Tables(spark, folder)
     ledger_path = os.path.join(root, "completed_manifests")
     outcome = incremental_clean(spark, folder)
-    done_before = _read(spark, ledger_path)
+    done_before = read_stored(spark, ledger_path)
     if done_before is not None:
         outcome = outcome.join(done_before.select("manifest_path"), "manifest_path", "left_anti")
     outcome = materialize(outcome)
@@ -62,10 +55,13 @@ def run_incremental_clean(spark: SparkSession, folder: str, root: str,
                .select(F.col("bronze_path").alias("source_file")).distinct())
     status = shared_file_status(spark, folder)
     for spec in FEEDS.values():
-        raw = t.read(spec.table).join(entries, "source_file", "left_semi")
+        path = os.path.join(root, "silver", spec.table)
+        # Files of a manifest that stayed pending, or whose run broke off, may be in Silver already.
+        stored = read_stored(spark, path)
+        new = entries if stored is None else entries.join(stored.select("source_file").distinct(), "source_file", "left_anti")
+        raw = t.read(spec.table).join(new, "source_file", "left_semi")
         cleaned = SV.published(spec, SV.clean_feed(spec, raw, t.bronze_files, run_time, status))
-        with_partition_columns(cleaned).write.mode("append").partitionBy("year", "month", "day").parquet(
-            os.path.join(root, "silver", spec.table))
+        with_partition_columns(cleaned).write.mode("append").partitionBy("year", "month", "day").parquet(path)
     (outcome.where("done").select("manifest_path", F.lit(run_time).cast("timestamp_ntz").alias("completed_utc"))
      .write.mode("append").parquet(ledger_path))
     failed = outcome.where(~F.col("done")).limit(1).count()
@@ -77,7 +73,7 @@ def run_incremental_clean(spark: SparkSession, folder: str, root: str,
 def _extend(spark: SparkSession, path: str, candidates: DataFrame, natural: str, key: str,
             build) -> DataFrame:
     """Append unseen members after the stored maximum key; return the whole dimension."""
-    stored = _read(spark, path)
+    stored = read_stored(spark, path)
     new = candidates.select(natural).where(F.col(natural).isNotNull()).distinct()
     start = 0
     if stored is not None:
@@ -93,7 +89,7 @@ PRODUCT_ATTRIBUTES = ["product_name", "category", "has_coffee", "has_milk", "has
 
 
 def _latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    stored = _read(spark, path)
+    stored = read_stored(spark, path)
     if stored is None:
         return None
     latest = stored.select(F.max("snapshot")).scalar()
@@ -123,12 +119,12 @@ def _upsert_products(spark: SparkSession, t: Tables, path: str, loadable: DataFr
 def run_incremental_load(spark: SparkSession, folder: str, root: str,
                          run_time: dt.datetime | None = None) -> DataFrame:
     """Load cleaned drink files that the ledger lacks into ``root/gold``; returns rows inserted per file."""
-    configure(spark)
+    start_run(spark, folder)
     run_time = (run_time or dt.datetime.now()).replace(microsecond=0)
     t = Tables(spark, folder)
     gold = os.path.join(root, "gold")
     ledger_path = os.path.join(gold, "file_ledger")
-    ledger = _read(spark, ledger_path)
+    ledger = read_stored(spark, ledger_path)
     raw = t.product_history
     if ledger is not None:
         raw = raw.join(ledger.where(F.col("fact") == "production").select(F.col("source_file")),
@@ -147,7 +143,7 @@ def run_incremental_load(spark: SparkSession, folder: str, root: str,
 
     events = W.keep_first_event(loadable, W.PRODUCTION_BUSINESS)
     fact_path = os.path.join(gold, "fact_production")
-    stored = _read(spark, fact_path)
+    stored = read_stored(spark, fact_path)
     if stored is not None:
         events = events.join(stored.select("source_row_hash"), "source_row_hash", "left_anti")
     dims = {"machine": machines, "product": products, "hopper": hoppers,

@@ -180,7 +180,8 @@ def incremental_clean(spark: SparkSession, folder: str) -> DataFrame:
     landed = t.bronze_files.select("bronze_path", F.lit(True).alias("landed"))
     e = manifest_entries(pending).join(status, "bronze_path", "left").join(landed, "bronze_path", "left")
     feed = F.col("category").isin(list(FEEDS))
-    error = feed & (F.col("landed").isNull() | F.col("reason").isin("missing_columns", "bad_name"))
+    error = feed & (F.col("landed").isNull() | F.coalesce(
+        F.col("reason").isin("missing_columns", "bad_name"), F.lit(False)))
     per = e.groupBy("manifest_path").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count_if(feed & ~error).alias("cleaned"),

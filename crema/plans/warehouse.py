@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 from crema.operators import warehouse as W
 from crema.operators.feeds import CLEANING, MESSAGES, PRODUCT, RINSE
 from crema.functions.times import date_of_key
-from crema.plans.common import shared_cleaned, shared_file_status
+from crema.plans.common import shared_by_run, shared_cleaned, shared_file_status, start_run
 from crema.operators.silver import clean_feed
 from crema.session import bounded_broadcast, configure, materialize
-from crema.sources.tables import Tables
+from crema.sources.tables import Tables, read_stored
 
 
 def materialize_events(staged: DataFrame, business: list[str]) -> DataFrame:
     return materialize(W.load_events(staged, business))
 
 
-_BUILDS: dict[tuple, "Warehouse"] = {}
+_BUILDS: dict[tuple, "Warehouse"] = shared_by_run()
 
 
 class Warehouse:
@@ -324,9 +324,8 @@ def _fact_checks(fact: str, f: DataFrame, dims: dict[str, DataFrame]) -> DataFra
     cols = sorted({r[0] for r in refs})
     checked = f.select(*cols)
     for i, (col, dim, dim_key) in enumerate(refs):
-        # key sets come from dimensions whose size was checked when they were built
         keys = dim.select(F.col(dim_key).alias(col)).distinct().withColumn(f"__hit{i}", F.lit(True))
-        checked = checked.join(F.broadcast(keys), col, "left")
+        checked = checked.join(keys, col, "left")
 
     def missing(i: int, col: str) -> F.Column:
         return F.col(col).isNotNull() & F.col(f"__hit{i}").isNull()
@@ -518,11 +517,9 @@ def write_warehouse(wh: Warehouse, root: str) -> list[tuple[str, int]]:
     for fact in W.FACTS:
         path = os.path.join(root, f"fact_{fact}")
         rows = wh.fact(fact)
-        try:
-            stored = spark.read.parquet(path).select("source_row_hash")
-            rows = rows.join(stored, "source_row_hash", "left_anti")
-        except Exception:
-            pass
+        stored = read_stored(spark, path)
+        if stored is not None:
+            rows = rows.join(stored.select("source_row_hash"), "source_row_hash", "left_anti")
         rows = rows.cache()
         n = rows.count()
         rows.write.mode("append").partitionBy("date_key").parquet(path)
@@ -540,8 +537,10 @@ def write_warehouse(wh: Warehouse, root: str) -> list[tuple[str, int]]:
 def refresh_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Scheduled refresh: work out the landing copies, clean every feed, load dimensions and facts.
 
-    Writes under ``root`` (default: a fresh folder in the checkpoint directory)
-    and returns the rows written per step and table.
+    Every run reads the tables as they are now and writes a complete warehouse into
+    a folder of its own, ``<root>/run=<time>-<id>``; the newest finished one is current, so a
+    run that broke off is repaired by the next. Returns the rows written per step and
+    table. ``root`` is by default a fresh folder in the checkpoint directory.
     """
     import os
     import uuid
@@ -551,6 +550,8 @@ def refresh_warehouse(spark: SparkSession, folder: str, root: str | None = None)
     from crema.session import checkpoint_dir
 
     root = root or os.path.join(checkpoint_dir(spark), f"warehouse-{uuid.uuid4().hex[:12]}")
+    start_run(spark, folder)
+    root = os.path.join(root, f"run={dt.datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
     wh = Warehouse.of(spark, folder)
     report = [("land", "copies", files_to_land(wh.tables.file_listing, wh.tables.bronze_files).count())]
     rejected = S.clean_all(spark, folder, os.path.join(root, "silver"))

@@ -33,18 +33,23 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """Return the folder for intermediate results, which all executors must share.
 
-    A cluster names a shared folder there; when the setting is unset (a local
-    run), a fresh folder is made and registered so that ``checkpoint()`` works.
+    It is the one named by ``spark.checkpoint.dir``, or else the one the session's
+    context was given. Only a local session without either gets a fresh temporary
+    folder; a cluster's machines would each write to their own disk.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
+    context = spark.sparkContext
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named or current:
+        if not current:
+            context.setCheckpointDir(named)
+        return named or current
+    if not context.master.startswith("local[") and context.master != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     path = tempfile.mkdtemp(prefix="crema-checkpoint-")
     spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    context.setCheckpointDir(path)
     return path
 
 
@@ -88,11 +93,11 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
-def bounded_broadcast(df, max_rows: int = BROADCAST_MAX_ROWS):
-    """Mark a materialized table for broadcast only when its row count is within a bound.
+def bounded_broadcast(df, max_bytes: int = BROADCAST_MAX_BYTES):
+    """Mark a materialized table for broadcast only when its measured size is within a bound.
 
     Dimensions hold codes (machines, products, statuses), so they are normally
     far below the bound and every join against them avoids shuffling the fact.
@@ -100,4 +105,5 @@ def bounded_broadcast(df, max_rows: int = BROADCAST_MAX_ROWS):
     """
     from pyspark.sql import functions as F
 
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.select(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -74,14 +74,10 @@ def read_feed_files(spark: SparkSession, spec: FeedSpec, paths: str | list[str],
                                F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
     lines = lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
     body = lines.where((F.col("pos") > 0) & (F.col("line") != ""))
-    bound = body.select(
-        "source_file", (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.map_from_arrays(
-            F.slice(F.col("names"), 1, F.least(F.size("names"), F.size(F.split("line", ";")))),
-            F.slice(F.split("line", ";"), 1, F.least(F.size("names"), F.size(F.split("line", ";")))),
-        ).alias("fields"))
-    return bound.select("source_file", "line_no",
-                        *[F.col("fields").getItem(c).alias(c) for c in raw_columns(spec)])
+    # Values are found by their place in the header: a header may repeat a name, and the first one counts.
+    values = F.split("line", ";")
+    return body.select("source_file", (F.col("pos") + 1).cast("int").alias("line_no"), *[
+        F.get(values, F.array_position("names", c) - 1).alias(c) for c in raw_columns(spec)])
 
 
 def list_files(spark: SparkSession, root: str, glob: str = "*.dat") -> DataFrame:

@@ -12,6 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 FEED_TABLES = ("product_history", "cleaning_history", "rinse_history", "message_history")
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None if no rows were written there yet; other errors are raised."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(where) or all(f.getPath().getName()[0] in "_." for f in files.listStatus(where)):
+        return None
+    return spark.read.parquet(path)
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, path).product_history``."""
 

@@ -49,3 +49,16 @@ def test_incremental_clean_marks_manifests(spark, small):
     expected = [r.manifest_path for r in warehouse.Warehouse.of(spark, small).tables.batch_manifests
                 .where("completed_utc IS NULL").collect()]
     assert set(done_once) <= set(expected)
+
+
+def test_rerun_adds_no_rows_while_a_manifest_stays_pending(spark, small):
+    root = tempfile.mkdtemp(prefix="crema-clean-")
+    counts = []
+    for _ in range(2):
+        try:
+            outcome = incremental.run_incremental_clean(spark, small, root)
+            assert sum(r.cleaned for r in outcome.collect()) > 0
+        except incremental.IncompleteRun:
+            pass
+        counts.append(spark.read.parquet(os.path.join(root, "silver", "product_history")).count())
+    assert counts[0] == counts[1] > 0

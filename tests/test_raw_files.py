@@ -48,3 +48,13 @@ def test_manifests(spark):
     assert [r.manifest_path for r in rows] == ["bronze/site_001/_batches/batch_1.json",
                                                "bronze/site_001/_batches/batch_2.json"]
     assert len(rows[0].files) == 1 and rows[1].files is None and rows[0].completed_utc is None
+
+
+def test_header_with_repeated_names_is_read(spark, tmp_path):
+    from crema.operators.feeds import MESSAGES
+    from crema.sources.raw_files import read_feed_files
+
+    # Made-up file: two columns without a name, and one name twice.
+    (tmp_path / "a.dat").write_text("machine_id;;number;;number\n7;x;W-021;y;W-022\n")
+    row = read_feed_files(spark, MESSAGES, str(tmp_path)).first()
+    assert (row.machine_id, row.number, row.timestamp) == ("7", "W-021", None)

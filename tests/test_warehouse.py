@@ -160,3 +160,11 @@ def test_best_rounds_uses_patience():
     assert best_rounds(errors, 50) == 6
     assert best_rounds(errors, 2) == 3
     assert best_rounds([1.0], 50) == 1
+
+
+def test_alert_keys_stay_unique_with_many_codes(spark):
+    from crema.operators.warehouse import global_rank
+
+    codes = spark.range(20_000).selectExpr("format_string('E-%05d', id) AS alert_code", "repeat('x', 50) AS message")
+    ranked = global_rank(codes.repartition(7), ["alert_code"], "alert_type_key").orderBy("alert_code").collect()
+    assert [r.alert_type_key for r in ranked] == list(range(1, 20_001))
