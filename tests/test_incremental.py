@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from crema.plans import incremental, warehouse
+from crema.sources.tables import read_stored
 
 
 @pytest.fixture(scope="module")
@@ -51,14 +52,16 @@ def test_incremental_clean_marks_manifests(spark, small):
     assert set(done_once) <= set(expected)
 
 
-def test_rerun_adds_no_rows_while_a_manifest_stays_pending(spark, small):
+def test_rerun_after_a_crash_before_the_ledger_adds_no_rows(spark, small):
     root = tempfile.mkdtemp(prefix="crema-clean-")
-    counts = []
-    for _ in range(2):
-        try:
-            outcome = incremental.run_incremental_clean(spark, small, root)
-            assert sum(r.cleaned for r in outcome.collect()) > 0
-        except incremental.IncompleteRun:
-            pass
-        counts.append(spark.read.parquet(os.path.join(root, "silver", "product_history")).count())
-    assert counts[0] == counts[1] > 0
+
+    def stored_rows():
+        silver = os.path.join(root, "silver")
+        tables = [read_stored(spark, os.path.join(silver, name)) for name in sorted(os.listdir(silver))]
+        return [t.count() if t is not None else 0 for t in tables]
+
+    assert sum(r.cleaned for r in incremental.run_incremental_clean(spark, small, root).collect()) > 0
+    before = stored_rows()
+    os.rename(os.path.join(root, "completed_manifests"), os.path.join(root, "lost_ledger"))
+    incremental.run_incremental_clean(spark, small, root)
+    assert stored_rows() == before and sum(before) > 0
