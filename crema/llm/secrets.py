@@ -32,6 +32,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-.
 SAMPLE_DOCUMENTS = 5_000
 #: Random strings made for each alphabet.
 RANDOM_STRINGS = 5_000
+#: Weight, in pairs, of a character's own frequency in its chance to follow another.
+BACKING = 8.0
 #: A string is reported if random is e to this power times as likely as ordinary.
 MARGIN = 7.0
 
@@ -70,12 +72,17 @@ def known_secrets(text: Column) -> Column:
 def samples(docs: DataFrame, most: int = SAMPLE_DOCUMENTS, strings: int = RANDOM_STRINGS) -> DataFrame:
     """Labelled strings, ``text`` and ``random``: made random ones, and words of up to ``most`` documents.
 
-    Words that could be secrets themselves (long and with digits) are left out.
+    Words come as written and joined as in identifiers. Those that could be secrets
+    themselves (long and with digits) are left out.
     """
     chosen = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     text = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
     word = F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=.-]{4,}"), F.lit(0))).alias("text")
     words = text.select(word).where(~(F.col("text").rlike("[0-9]") & (F.length("text") >= 12))).distinct()
+    # Identifiers join words: camelCase, snake_case, CONSTANT_CASE.
+    styles = F.array("text", F.concat("text", F.initcap("text"), F.initcap("text")), F.concat_ws("_", "text", "text"),
+                     F.upper(F.concat_ws("_", "text", "text")))
+    words = words.select(F.explode(styles).alias("text"))
     digest = F.sha2(F.col("id").cast("string"), 512)
     alphabets = F.array(digest, F.upper(digest), F.base64(F.unhex(digest)),
                         F.translate(F.base64(F.unhex(digest)), "+/=\r\n", "-_"))
@@ -94,11 +101,17 @@ def train(labelled: DataFrame) -> list[float]:
         F.col("text"), i, F.lit(2)))).alias("pair"))
         .select("random", F.instr(F.lit(ALPHABET), F.substring("pair", 1, 1)).alias("a"),
                 F.instr(F.lit(ALPHABET), F.substring("pair", 2, 1)).alias("b")).where("a > 0 AND b > 0"))
-    counts = {(r.a, r.b): (r.r, r.o) for r in pairs.groupBy("a", "b").agg(
-        F.count_if("random").alias("r"), F.count_if(~F.col("random")).alias("o")).collect()}
-    total = [[sum(counts.get((a, b), (0, 0))[k] for b in range(1, size + 1)) for a in range(1, size + 1)] for k in (0, 1)]
-    return [log((r + 0.5) / (total[0][a - 1] + size / 2)) - log((o + 0.5) / (total[1][a - 1] + size / 2))
-            for a in range(1, size + 1) for b in range(1, size + 1) for r, o in [counts.get((a, b), (0, 0))]]
+    places = range(1, size + 1)
+    found = pairs.groupBy("a", "b").agg(F.count_if("random").alias("yes"), F.count_if(~F.col("random")).alias("no")).collect()
+
+    def chances(counts: dict[tuple[int, int], int]) -> list[float]:
+        after = {a: sum(counts.get((a, b), 0) for b in places) for a in places}
+        total = sum(after.values())
+        single = {b: (sum(counts.get((a, b), 0) for a in places) + 0.5) / (total + size / 2) for b in places}
+        return [(counts.get((a, b), 0) + BACKING * single[b]) / (after[a] + BACKING) for a in places for b in places]
+
+    random, ordinary = (chances({(r.a, r.b): r[kind] for r in found}) for kind in ("yes", "no"))
+    return [log(x) - log(y) for x, y in zip(random, ordinary)]
 
 
 def log_ratio(text: Column, model: list[float]) -> Column:
