@@ -581,3 +581,13 @@ def upsert_dimension(stored: DataFrame | None, candidates: DataFrame, natural: s
     fresh = merged.where(F.col(f"s.{key}").isNull()).select(natural, *[F.col(f"c.{a}").alias(a) for a in attributes])
     numbered = global_rank(fresh, [natural], key, start.scalar()).select(key, natural, *attributes)
     return known.unionByName(numbered)
+
+
+def extend_status(stored: DataFrame, built: DataFrame) -> DataFrame:
+    """The status dimensions with unseen codes added, numbered after each dimension's largest key."""
+    largest = stored.groupBy("dimension").agg(F.max("status_key").alias("largest"))
+    fresh = (built.drop("status_key").join(stored.select("dimension", "code"), ["dimension", "code"], "left_anti")
+             .join(largest, "dimension", "left"))
+    place = F.row_number().over(Window.partitionBy("dimension").orderBy("code"))
+    numbered = fresh.withColumn("status_key", (place + F.coalesce("largest", F.lit(0))).cast("int")).drop("largest")
+    return stored.unionByName(numbered)

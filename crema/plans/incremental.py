@@ -1,39 +1,52 @@
-"""Incremental jobs: clean pending manifests and load new cleaned files with a ledger.
+"""Incremental jobs: clean pending manifests, backfill, and load new files with a ledger.
 
-Both jobs keep their progress in small tables next to their output, so a rerun
+The jobs keep their progress in small tables next to their output, so a rerun
 after a failure (or a lost executor) repeats no finished work:
 
 * :func:`run_incremental_clean` cleans the files of pending manifests, appends
   the cleaned rows to Silver, records every manifest without errors as done,
   and raises :class:`IncompleteRun` when some manifest erred (those stay
   pending for the next run).
-* :func:`run_incremental_load` loads cleaned rows of files not yet in the
-  ledger: it extends the dimensions (existing keys never change, new members
+* :func:`run_incremental_load` loads files not yet in the ledger into all four
+  facts: it extends the dimensions (existing keys never change, new members
   are numbered after the current maximum), appends only events whose digest the
   fact lacks, and records the files in the ledger last, so a crash before the
   ledger write is repaired by the next run's anti-join.
+* :func:`run_backfill` cleans every landed file that has no cleaned output yet.
 """
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import os
+import uuid
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crema.operators import silver as SV
 from crema.operators import warehouse as W
-from crema.operators.feeds import FEEDS, PRODUCT
+from crema.operators.feeds import CLEANING, FEEDS, MESSAGES, PRODUCT, RINSE
 from crema.operators.landing import manifest_entries
 from crema.plans.common import shared_file_status, start_run
-from crema.plans.silver import with_partition_columns
-from crema.session import materialize
+from crema.plans.silver import write_silver
+from crema.plans.warehouse import CODE_KEYS
+from crema.session import checkpoint_dir, materialize
 from crema.sources.tables import Tables, read_stored
 
 
 class IncompleteRun(RuntimeError):
-    """Some inputs failed; the others were processed and the failures stay pending."""
+    """Some inputs failed; the others were processed and the failures stay pending.
+
+    ``report`` is what the job returns when all inputs are good.
+    """
+
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report
 
 
 def run_incremental_clean(spark: SparkSession, folder: str, root: str,
@@ -61,97 +74,296 @@ def run_incremental_clean(spark: SparkSession, folder: str, root: str,
         new = entries if stored is None else entries.join(stored.select("source_file").distinct(), "source_file", "left_anti")
         raw = t.read(spec.table).join(new, "source_file", "left_semi")
         cleaned = SV.published(spec, SV.clean_feed(spec, raw, t.bronze_files, run_time, status))
-        with_partition_columns(cleaned).write.mode("append").partitionBy("year", "month", "day").parquet(path)
+        write_silver(cleaned, path)
     (outcome.where("done").select("manifest_path", F.lit(run_time).cast("timestamp_ntz").alias("completed_utc"))
      .write.mode("append").parquet(ledger_path))
     failed = outcome.where(~F.col("done")).limit(1).count()
     if failed:
-        raise IncompleteRun("some pending manifests have files that cleaning rejects; they stay pending")
+        raise IncompleteRun("some pending manifests have files that cleaning rejects; they stay pending", outcome)
     return outcome
 
 
-def _extend(spark: SparkSession, path: str, candidates: DataFrame, natural: str, key: str,
-            build) -> DataFrame:
-    """Append unseen members after the stored maximum key; return the whole dimension."""
-    stored = read_stored(spark, path)
-    new = candidates.select(natural).where(F.col(natural).isNotNull()).distinct()
-    start = 0
-    if stored is not None:
-        new = new.join(stored.select(natural), natural, "left_anti")
-        start = stored.select(F.max(key)).first()[0] or 0
-    numbered = W.global_rank(new, [natural], key, start)
-    build(numbered).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+DIMENSIONS = {
+    # natural key and surrogate key of each stored dimension
+    "date": ("date_key", "date_key"),
+    "machine": ("machine_id", "machine_key"),
+    "product": ("prod_type", "product_key"),
+    "hopper": ("hopper_code", "hopper_key"),
+    "status": ("code", "status_key"),
+    "alert": ("alert_code", "alert_type_key"),
+}
+FEED_OF = {"production": PRODUCT, "cleaning": CLEANING, "rinse": RINSE, "alerts": MESSAGES}
+STAGE = {"production": W.stage_production, "cleaning": W.stage_cleaning, "rinse": W.stage_rinse, "alerts": W.stage_alerts}
+BUSINESS = {"production": W.PRODUCTION_BUSINESS, "cleaning": W.CLEANING_BUSINESS, "rinse": W.RINSE_BUSINESS,
+            "alerts": W.ALERT_BUSINESS}
+FACT = {"production": W.fact_production, "cleaning": W.fact_cleaning, "rinse": W.fact_rinse, "alerts": W.fact_alerts}
 
 
-PRODUCT_ATTRIBUTES = ["product_name", "category", "has_coffee", "has_milk", "has_water", "has_powder",
-                      "coffee_amount", "milk_amount", "water_amount"]
+def _all_of(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    stored = read_stored(spark, path)
+def current_dimension(spark: SparkSession, gold: str, name: str) -> DataFrame | None:
+    """The newest snapshot of a stored dimension, or None before the first load."""
+    stored = read_stored(spark, os.path.join(gold, f"dim_{name}"))
     if stored is None:
         return None
-    latest = stored.select(F.max("snapshot")).scalar()
-    return stored.where(F.col("snapshot") == latest).drop("snapshot")
-
-
-def _upsert_products(spark: SparkSession, t: Tables, path: str, loadable: DataFrame,
-                     run_time: dt.datetime) -> DataFrame:
-    """Write the product dimension's next snapshot: catalogue and seen codes merged, NULLs filled only."""
-    catalogue = t.product_catalogue.select(
-        "prod_type", F.col("name").alias("product_name"), "category", "has_coffee", "has_milk", "has_water",
-        "has_powder", F.col("coffee_g").alias("coffee_amount"), F.col("milk_ml").alias("milk_amount"),
-        F.col("water_ml").alias("water_amount"))
-    seen = loadable.select("prod_type").distinct().withColumns(
-        {a: F.lit(None).cast(catalogue.schema[a].dataType) for a in PRODUCT_ATTRIBUTES})
-    merged = W.upsert_dimension(_latest_snapshot(spark, path), catalogue.unionByName(seen), "prod_type",
-                                "product_key", PRODUCT_ATTRIBUTES)
-    import uuid
-
-    # snapshot names sort by load time; the suffix keeps two loads in one second apart
-    snapshot = f"{run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    merged.withColumn("snapshot", F.lit(snapshot)).write.mode("append").partitionBy(
-        "snapshot").parquet(path)
-    return _latest_snapshot(spark, path)
-
-
-def run_incremental_load(spark: SparkSession, folder: str, root: str,
-                         run_time: dt.datetime | None = None) -> DataFrame:
-    """Load cleaned drink files that the ledger lacks into ``root/gold``; returns rows inserted per file."""
+    newest = stored.select(F.max("snapshot")).first()[0]
+    return stored.where(F.col("snapshot") == newest)
+
+
+def _save_dimension(spark: SparkSession, gold: str, name: str, built: DataFrame) -> DataFrame:
+    """Merge newly built members into a dimension and store the result as its next snapshot.
+
+    Stored keys never change; new members are numbered after the largest key.
+    """
+    natural, key = DIMENSIONS[name]
+    stored = current_dimension(spark, gold, name)
+    number = 1
+    if stored is not None:
+        number = stored.select("snapshot").first()[0] + 1
+        stored = stored.drop("snapshot")
+        if name == "date":
+            built = stored.unionByName(built.join(stored, natural, "left_anti"))
+        elif name == "status":
+            built = W.extend_status(stored, built)
+        else:
+            built = W.upsert_dimension(stored, built, natural, key, [c for c in built.columns if c not in (natural, key)])
+    built.withColumn("snapshot", F.lit(number)).write.mode("append").partitionBy("snapshot").parquet(
+        os.path.join(gold, f"dim_{name}"))
+    return current_dimension(spark, gold, name).drop("snapshot")
+
+
+def _new_rows(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Fact rows whose event is not stored yet; only the stored months that ``rows`` touch are read."""
+    stored = read_stored(spark, path)
+    if stored is None:
+        return rows
+    months = [r.month for r in rows.select("month").distinct().collect()]  # as many as calendar months
+    known = stored.where(F.col("month").isin(months)).select("month", "source_row_hash")
+    return rows.join(known, ["month", "source_row_hash"], "left_anti")
+
+
+def run_incremental_load(spark: SparkSession, folder: str, root: str, run_time: dt.datetime | None = None,
+                         before: dt.datetime | None = None,
+                         after_step: Callable[[str], None] | None = None) -> DataFrame:
+    """Load the landed files that the ledger lacks into all four facts; returns the rows inserted per fact and file.
+
+    Steps run in this order: dimensions, facts, ledger. A load that stops in between is
+    repaired by the next one: members keep their keys, and events already stored are not
+    added again. ``after_step`` is called with each step's name once it is stored; an
+    error that it raises stops the load there. ``before`` leaves later files (by the time
+    in their name) to another run.
+
+    Cleaning files with texts that cannot be cast are left out, and the run ends with
+    :class:`IncompleteRun` once all others are loaded.
+    """
     start_run(spark, folder)
     run_time = (run_time or dt.datetime.now()).replace(microsecond=0)
+    after_step = after_step or (lambda step: None)
     t = Tables(spark, folder)
     gold = os.path.join(root, "gold")
     ledger_path = os.path.join(gold, "file_ledger")
     ledger = read_stored(spark, ledger_path)
-    raw = t.product_history
+    status = shared_file_status(spark, folder)
+    files = status.where(F.col("reason").isNull())
+    if before is not None:
+        files = files.where(F.col("file_timestamp") < F.lit(before).cast("timestamp_ntz"))
     if ledger is not None:
-        raw = raw.join(ledger.where(F.col("fact") == "production").select(F.col("source_file")),
-                       "source_file", "left_anti")
-    staged = materialize(W.stage_production(
-        SV.clean_feed(PRODUCT, raw, t.bronze_files, run_time, shared_file_status(spark, folder))))
-    loadable = staged.where("keep")
-
-    machines = _extend(spark, os.path.join(gold, "dim_machine"), loadable, "machine_id", "machine_key",
-                       lambda df: W.machine_rows(df, run_time))
-    products = _upsert_products(spark, t, os.path.join(gold, "dim_product"), loadable, run_time)
-    hoppers = _extend(spark, os.path.join(gold, "dim_hopper_codes"),
-                      loadable.where(F.col("hopper_code") != 255), "hopper_code", "hopper_key", lambda df: df)
-    stops = _extend(spark, os.path.join(gold, "dim_stop_codes"), loadable.select(F.col("stopped")), "stopped",
-                    "stop_key", lambda df: df)
-
-    events = W.keep_first_event(loadable, W.PRODUCTION_BUSINESS)
-    fact_path = os.path.join(gold, "fact_production")
-    stored = read_stored(spark, fact_path)
-    if stored is not None:
-        events = events.join(stored.select("source_row_hash"), "source_row_hash", "left_anti")
-    dims = {"machine": machines, "product": products, "hopper": hoppers,
-            "status": stops.select(F.lit("stop_reason").alias("dimension"), F.col("stopped").alias("code"),
-                                   F.col("stop_key").alias("status_key"))}
-    fact = materialize(W.fact_production(events, dims, run_time))
-    fact.write.mode("append").partitionBy("date_key").parquet(fact_path)
-    loaded = staged.select(F.lit("production").alias("fact"), "source_file").distinct().withColumn(
-        "loaded_utc", F.lit(run_time).cast("timestamp_ntz"))
-    loaded.write.mode("append").parquet(ledger_path)
-    return fact.groupBy(F.col("source_file_path").alias("source_file")).agg(F.count(F.lit(1)).alias("inserted"))
+        files = files.join(ledger.select(F.col("source_file").alias("bronze_path")), "bronze_path", "left_anti")
+    files = materialize(files)
+
+    staged, rejected = {}, None
+    for fact, spec in FEED_OF.items():
+        cleaned = materialize(SV.clean_feed(spec, t.read(spec.table), t.bronze_files, run_time, files))
+        if fact == "cleaning":
+            rejected = materialize(W.strict_cast_rejects(cleaned).select("source_file").distinct())
+        staged[fact] = materialize(STAGE[fact](cleaned))
+    loaded = files.join(rejected.withColumnRenamed("source_file", "bronze_path"), "bronze_path", "left_anti")
+
+    report = None
+    if ledger is None or not loaded.isEmpty():
+        dims = _load_dimensions(spark, t, gold, staged, run_time)
+        after_step("dimensions")
+        report = _all_of(_load_fact(spark, gold, fact, rows, dims, run_time) for fact, rows in staged.items())
+        after_step("facts")
+        fact_of = F.create_map(*(F.lit(x) for fact, spec in FEED_OF.items() for x in (spec.category, fact)))
+        loaded.select(fact_of[F.col("category")].alias("fact"), F.col("bronze_path").alias("source_file"),
+                      F.lit(run_time).cast("timestamp_ntz").alias("loaded_utc")).write.mode("append").parquet(ledger_path)
+        after_step("ledger")
+    else:
+        report = spark.createDataFrame([], "fact string, source_file string, inserted long")
+    if not rejected.isEmpty():
+        raise IncompleteRun("some cleaning files hold texts that cannot be cast; they were left out", report)
+    return report
+
+
+def _load_dimensions(spark: SparkSession, t: Tables, gold: str, staged: dict[str, DataFrame],
+                     run_time: dt.datetime) -> dict[str, DataFrame]:
+    """Store every dimension with the members that the staged rows add."""
+    kept = {fact: rows.where("keep") for fact, rows in staged.items()}
+    built = {
+        "date": W.build_dim_date(_all_of(rows.select("date_key") for rows in kept.values())),
+        "machine": W.build_dim_machine(_all_of(rows.select("machine_id") for rows in kept.values()), run_time),
+        "product": W.build_dim_product(t.product_catalogue, kept["production"].select("prod_type")),
+        "hopper": W.build_dim_hopper(kept["production"].select("hopper_code")),
+        "status": W.build_dim_status(t.status_catalogue, W.seen_status_codes(
+            staged["production"], staged["cleaning"], staged["rinse"])),
+        "alert": W.build_dim_alert(t.alert_catalogue, staged["alerts"]),
+    }
+    return {name: _save_dimension(spark, gold, name, rows) for name, rows in built.items()}
+
+
+def _load_fact(spark: SparkSession, gold: str, fact: str, staged: DataFrame, dims: dict[str, DataFrame],
+               run_time: dt.datetime) -> DataFrame:
+    """Append the events that a fact lacks; returns how many each file gave."""
+    path = os.path.join(gold, f"fact_{fact}")
+    keyed = FACT[fact](W.load_events(staged, BUSINESS[fact]), dims, run_time)
+    new = materialize(_new_rows(spark, keyed.withColumn("month", F.expr("date_key div 100").cast("int")), path))
+    new.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(path)
+    return new.groupBy(F.lit(fact).alias("fact"), F.col("source_file_path").alias("source_file")).agg(
+        F.count(F.lit(1)).alias("inserted"))
+
+
+def run_backfill(spark: SparkSession, folder: str, root: str, only: str | None = None, dry_run: bool = False,
+                 run_time: dt.datetime | None = None) -> DataFrame:
+    """Clean every landed feed file without cleaned output into ``root/silver``; returns one row per such file.
+
+    A file has output if a finished manifest lists it, or if an earlier backfill recorded
+    it in ``root/cleaned_files``. ``only`` names a single file to clean; a dry run stores
+    nothing. Rejected files are recorded with their reason in ``root/rejected_files``, keep no
+    other file from being cleaned, and end the run with :class:`IncompleteRun`.
+    """
+    start_run(spark, folder)
+    run_time = (run_time or dt.datetime.now()).replace(microsecond=0)
+    t = Tables(spark, folder)
+    done = manifest_entries(t.batch_manifests.where(F.col("completed_utc").isNotNull())).select("bronze_path")
+    recorded = read_stored(spark, os.path.join(root, "cleaned_files"))
+    if recorded is not None:
+        done = done.union(recorded.select("bronze_path"))
+    status = shared_file_status(spark, folder).where(F.col("category").isin(list(FEEDS)))
+    if only is not None:
+        status = status.where(F.col("bronze_path") == only)
+    todo = materialize(status.join(done, "bronze_path", "left_anti"))
+
+    names = todo.select(F.col("bronze_path").alias("source_file"))
+    lines, rows = [], []
+    for spec in FEEDS.values():
+        raw = t.read(spec.table)
+        lines.append(raw.select("source_file", "line_no").join(names, "source_file", "left_semi").withColumn(
+            "category", F.lit(spec.category)))
+        cleaned = materialize(SV.published(spec, SV.clean_feed(spec, raw, t.bronze_files, run_time, todo)))
+        rows.append(cleaned.select("source_file"))
+        if not dry_run:
+            path = os.path.join(root, "silver", spec.table)
+            stored = read_stored(spark, path)
+            if stored is not None:  # a run that broke off may have stored files without recording them
+                cleaned = cleaned.join(stored.select("source_file").distinct(), "source_file", "left_anti")
+            write_silver(cleaned, path)
+
+    counted = _all_of(lines).groupBy(F.col("source_file").alias("bronze_path"), "category").agg(
+        F.count_distinct("line_no").alias("lines"))
+    cleaned_rows = _all_of(rows).groupBy(F.col("source_file").alias("bronze_path")).agg(F.count(F.lit(1)).alias("cleaned_rows"))
+    accepted = F.col("reason").isNull()
+    report = materialize(todo.join(counted, ["bronze_path", "category"], "left").join(cleaned_rows, "bronze_path", "left").select(
+        "bronze_path", "category", F.when(accepted, "cleaned").otherwise("rejected").alias("status"),
+        F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce("cleaned_rows", F.lit(0)).alias("cleaned_rows"),
+        F.when(accepted, F.to_date("file_timestamp")).alias("partition_date")))
+    if dry_run:
+        return report
+    when = F.lit(run_time).cast("timestamp_ntz").alias("cleaned_utc")
+    todo.where(~accepted).select("bronze_path", "category", "reason", "missing", when).write.mode("append").parquet(
+        os.path.join(root, "rejected_files"))
+    todo.where(accepted).select("bronze_path", when).write.mode("append").parquet(os.path.join(root, "cleaned_files"))
+    if not todo.where(~accepted).isEmpty():
+        raise IncompleteRun("some landed files were rejected; the others are cleaned", report)
+    return report
+
+
+# --------------------------------------------------------------------------- queries over a folder
+
+
+def _report_of(job: Callable[..., DataFrame], *args, **options) -> DataFrame:
+    """A job's report, whether or not all inputs were good."""
+    try:
+        return job(*args, **options)
+    except IncompleteRun as run:
+        return run.report
+
+
+def _fresh_root(spark: SparkSession, name: str) -> str:
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def backfill_silver(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the backfill and report what every file gave."""
+    return _report_of(run_backfill, spark, folder, root or _fresh_root(spark, "backfill"))
+
+
+def _key_uses(spark: SparkSession, gold: str) -> DataFrame:
+    """How often the key columns of the four facts hold each dimension's keys."""
+    uses = []
+    for fact, codes in CODE_KEYS.items():
+        keys = [("date_key", "date"), ("machine_key", "machine"), *((column, dimension) for column, dimension, _ in codes)]
+        pairs = F.array(*(F.struct(F.lit(name).alias("dimension"), F.col(column).alias("surrogate_key")) for column, name in keys))
+        uses.append(spark.read.parquet(os.path.join(gold, f"fact_{fact}")).select(F.explode(pairs).alias("k")).select("k.*"))
+    return _all_of(uses).groupBy("dimension", "surrogate_key").agg(F.count(F.lit(1)).alias("fact_refs"))
+
+
+def refresh_warehouse_incremental(spark: SparkSession, folder: str, root: str | None = None,
+                                  split_time: dt.datetime = dt.datetime(2021, 1, 1)) -> DataFrame:
+    """Load the warehouse in two runs, split by file time, and list every dimension member.
+
+    ``added_by`` is the run that added the member, and ``fact_refs`` how often the facts refer to it.
+    """
+    root = root or _fresh_root(spark, "warehouse")
+    _report_of(run_incremental_load, spark, folder, root, before=split_time)
+    _report_of(run_incremental_load, spark, folder, root)
+    gold = os.path.join(root, "gold")
+    members = []
+    for name, (natural, key) in DIMENSIONS.items():
+        stored = spark.read.parquet(os.path.join(gold, f"dim_{name}"))
+        dimension = F.col("dimension") if name == "status" else F.lit(name)
+        members.append(stored.groupBy(dimension.alias("dimension"), F.col(natural).cast("string").alias("code"),
+                                      F.col(key).alias("surrogate_key")).agg(F.min("snapshot").alias("added_by")))
+    return _all_of(members).join(_key_uses(spark, gold), ["dimension", "surrogate_key"], "left").select(
+        "dimension", "code", "surrogate_key", "added_by", F.coalesce("fact_refs", F.lit(0)).alias("fact_refs"))
+
+
+class _Stopped(Exception):
+    """Stops a load after one of its steps."""
+
+
+def warehouse_recovery_replay(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stop a load after its dimensions, and another after its facts; run each again and count every file's rows."""
+    root = root or _fresh_root(spark, "recovery")
+    trials = []
+    for crash_point, last_step in (("before_facts", "dimensions"), ("before_ledger", "facts")):
+        place = os.path.join(root, crash_point)
+
+        def stop(step: str, last_step: str = last_step) -> None:
+            if step == last_step:
+                raise _Stopped(step)
+
+        with contextlib.suppress(_Stopped):
+            run_incremental_load(spark, folder, place, after_step=stop)
+        at_crash = materialize(_stored_rows(spark, place, "rows_at_crash"))
+        _report_of(run_incremental_load, spark, folder, place)
+        ledger = spark.read.parquet(os.path.join(place, "gold", "file_ledger")).groupBy("fact", "source_file").agg(
+            F.count(F.lit(1)).alias("ledger_entries"))
+        keys = ["fact", "source_file"]
+        trials.append(ledger.join(at_crash, keys, "left").join(_stored_rows(spark, place, "rows_final"), keys, "left").select(
+            F.lit(crash_point).alias("crash_point"), *keys, F.coalesce("rows_at_crash", F.lit(0)).alias("rows_at_crash"),
+            F.coalesce("rows_final", F.lit(0)).alias("rows_final"), "ledger_entries"))
+    return _all_of(trials)
+
+
+def _stored_rows(spark: SparkSession, root: str, count: str) -> DataFrame:
+    """Stored fact rows by fact and file."""
+    found = [spark.createDataFrame([], f"fact string, source_file string, {count} long")]
+    for fact in FEED_OF:
+        rows = read_stored(spark, os.path.join(root, "gold", f"fact_{fact}"))
+        if rows is not None:
+            found.append(rows.groupBy(F.lit(fact).alias("fact"), F.col("source_file_path").alias("source_file")).agg(
+                F.count(F.lit(1)).alias(count)))
+    return _all_of(found)

@@ -71,14 +71,16 @@ def with_partition_columns(df: DataFrame) -> DataFrame:
     return df.withColumns({"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts)})
 
 
-def write_silver(df: DataFrame, path: str, mode: str = "append") -> None:
+def write_silver(df: DataFrame, path: str, mode: str = "append", files_per_day: int = 1) -> None:
     """Write cleaned rows under year/month/day of the file-name timestamp.
 
     Rows are clustered by partition folder first so that each task writes few,
-    large files instead of one small file per input file.
+    large files instead of one small file per input file. Where a day holds more than
+    one task should write, ``files_per_day`` spreads it over several.
     """
     out = with_partition_columns(df)
-    (out.repartition("year", "month", "day")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (out.repartition(tasks, "year", "month", "day", F.pmod(F.hash("source_file"), F.lit(files_per_day)))
         .write.mode(mode).partitionBy("year", "month", "day").parquet(path))
 
 

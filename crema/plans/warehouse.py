@@ -286,7 +286,8 @@ def _dup_rows(df: DataFrame, keys: list[str]) -> DataFrame:
             .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n")))
 
 
-_CODE_KEYS = {
+#: Code key columns of each fact, with their dimension and its key column.
+CODE_KEYS = {
     "production": [("product_key", "product", "product_key"), ("hopper_key", "hopper", "hopper_key"),
                    ("stop_key", "stop_reason", "status_key")],
     "cleaning": [("powder_status_key", "powder_status", "status_key"),
@@ -318,7 +319,7 @@ def _fact_checks(fact: str, f: DataFrame, dims: dict[str, DataFrame]) -> DataFra
     dimension key sets, then one aggregate of the violation flags."""
     refs = [("date_key", dims["date"], "date_key"), ("time_key", dims["time"], "time_key"),
             ("machine_key", dims["machine"], "machine_key")]
-    for key_col, dim_name, dim_key in _CODE_KEYS[fact]:
+    for key_col, dim_name, dim_key in CODE_KEYS[fact]:
         dim = dims["status"].where(F.col("dimension") == dim_name) if dim_name not in dims else dims[dim_name]
         refs.append((key_col, dim, dim_key))
     cols = sorted({r[0] for r in refs})

@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from crema.operators.warehouse import FACTS
 from crema.plans import incremental, warehouse
 from crema.sources.tables import read_stored
 
@@ -14,20 +15,44 @@ def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def test_incremental_load_is_idempotent(spark, small):
+def stored_events(spark, root, fact):
+    rows = spark.read.parquet(os.path.join(root, "gold", f"fact_{fact}"))
+    return sorted(map(tuple, rows.select("source_row_hash", "source_file_path", "source_row_number").collect()))
+
+
+def test_two_refreshes_equal_one_and_a_third_adds_nothing(spark, small):
     root = tempfile.mkdtemp(prefix="crema-incr-")
-    first = incremental.run_incremental_load(spark, small, root)
-    inserted = sum(r.inserted for r in first.collect())
-    gold = os.path.join(root, "gold")
-    keys_before = sorted(map(tuple, spark.read.parquet(os.path.join(gold, "dim_machine"))
-                             .select("machine_id", "machine_key").collect()))
-    again = incremental.run_incremental_load(spark, small, root)
-    assert again.count() == 0
-    fact = spark.read.parquet(os.path.join(gold, "fact_production"))
-    assert fact.count() == inserted == warehouse.Warehouse.of(spark, small).events_production.count()
-    keys_after = sorted(map(tuple, spark.read.parquet(os.path.join(gold, "dim_machine"))
-                            .select("machine_id", "machine_key").collect()))
-    assert keys_before == keys_after
+    members = incremental.refresh_warehouse_incremental(spark, small, root).collect()
+    whole = warehouse.Warehouse.of(spark, small)
+    for fact in FACTS:
+        events = whole.events(fact).select("source_row_hash", "source_file", "source_row_number")
+        assert stored_events(spark, root, fact) == sorted(map(tuple, events.collect()))
+    codes = sorted(m.code for m in members if m.dimension == "machine")
+    assert codes == sorted(str(r.machine_id) for r in whole.dim_machine.collect())
+    for dimension in {m.dimension for m in members}:
+        keys = [(m.added_by, m.surrogate_key) for m in members if m.dimension == dimension]
+        assert len({key for _, key in keys}) == len(keys)
+        if dimension != "date":  # members of the second run are numbered after those of the first
+            assert [key for _, key in sorted(keys)] == list(range(1, len(keys) + 1))
+    assert {m.added_by for m in members} == {1, 2}
+
+    before = {fact: len(stored_events(spark, root, fact)) for fact in FACTS}
+    try:
+        assert incremental.run_incremental_load(spark, small, root).isEmpty()
+    except incremental.IncompleteRun as run:
+        assert run.report.isEmpty()
+    assert before == {fact: len(stored_events(spark, root, fact)) for fact in FACTS}
+
+
+def test_a_stopped_load_is_finished_by_the_next(spark, small):
+    found = incremental.warehouse_recovery_replay(spark, small, tempfile.mkdtemp(prefix="crema-stop-")).collect()
+    whole = warehouse.Warehouse.of(spark, small)
+    for crash_point in ("before_facts", "before_ledger"):
+        rows = [r for r in found if r.crash_point == crash_point]
+        assert all(r.ledger_entries == 1 for r in rows)
+        assert all(r.rows_at_crash == (0 if crash_point == "before_facts" else r.rows_final) for r in rows)
+        for fact in FACTS:
+            assert sum(r.rows_final for r in rows if r.fact == fact) == whole.events(fact).count()
 
 
 def test_incremental_clean_marks_manifests(spark, small):
