@@ -90,3 +90,15 @@ def test_rerun_after_a_crash_before_the_ledger_adds_no_rows(spark, small):
     os.rename(os.path.join(root, "completed_manifests"), os.path.join(root, "lost_ledger"))
     incremental.run_incremental_clean(spark, small, root)
     assert stored_rows() == before and sum(before) > 0
+
+
+def test_backfill_cleans_one_file_and_never_twice(spark, small):
+    root = tempfile.mkdtemp(prefix="crema-backfill-")
+    listed = incremental.run_backfill(spark, small, root, dry_run=True).where("status = 'cleaned' AND cleaned_rows > 0")
+    assert os.listdir(root) == []
+    file = listed.orderBy("bronze_path").first()
+    (row,) = incremental.run_backfill(spark, small, root, only=file.bronze_path).collect()
+    assert row == file
+    assert incremental.run_backfill(spark, small, root, only=file.bronze_path).isEmpty()
+    tables = [read_stored(spark, os.path.join(root, "silver", name)) for name in os.listdir(os.path.join(root, "silver"))]
+    assert sum(t.count() for t in tables if t is not None) == file.cleaned_rows
