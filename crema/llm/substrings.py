@@ -13,6 +13,9 @@ elsewhere goes. Windows are compared with compressed FM-indexes, one for each sh
    of a window's length or more are reported.
 4. Reported spans go back to every text that holds the passage.
 
+Where so many different passages share a gram that they would overfill a shard, they are cut
+into single windows, each named by a hash of all its words; these spread over the shards.
+
 Each window lies in exactly one passage, so an index counts every place once. A document
 is known by its id and a hash of its text; rows equal in both are copies of each other. A
 null text has no words.
@@ -117,6 +120,31 @@ def _cut(window: int):
     return cut
 
 
+def _single_windows(window: int):
+    """Task: every window of the wanted passages as a passage of its own, with its own hash as gram."""
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for chunk in text_chunks(batch.column(2)):
+                wanted = batch.column(3).slice(at, len(chunk))
+                text = np.repeat(np.arange(len(chunk)), np.diff(wanted.offsets.to_numpy()))
+                first, n = (wanted.flatten().field(i).to_numpy() for i in range(2))
+                which = np.repeat(np.arange(len(n)), n)
+                start = first[which] + np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
+                words = chunk.words()
+                begin = np.searchsorted(words.row, text)[which] + start
+                hasher = SpanHasher(chunk.hasher()(words.start, words.end) | np.uint64(1))
+                name = pa.array(hasher(begin, begin + window).view(np.int64))
+                rows = pa.array(text[which] + at)
+                at += len(chunk)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), batch.column(1).take(rows), name, name, pa.array(start.astype(np.int32)),
+                     pa.array(np.ones(len(start), np.int32))], ["doc", "version", "gram", "words", "start", "n"])
+
+    return single
+
+
 def _search(window: int):
     """Group task: index a shard's passages, then stream them through it."""
 
@@ -177,6 +205,12 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_words", "n_removed", "kept_text"])
 
 
+def _distinct(passages: DataFrame) -> DataFrame:
+    """Different passages, with their number of copies and the first place that holds one."""
+    return passages.groupBy("gram", "words").agg(F.count(F.lit(1)).alias("copies"), F.min(
+        F.struct("doc", "version", "start", "n")).alias("at"))
+
+
 def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept_text`` of every document.
 
@@ -189,8 +223,16 @@ def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
     shared = passages.groupBy("gram").agg(F.count(F.lit(1)).alias("places"), F.max("inside").alias("again"))
     hits = store(passages.drop("inside").join(shared.where("places > 1 OR again").select("gram"), "gram"), "hits")
 
-    distinct = store(hits.groupBy("gram", "words").agg(F.count(F.lit(1)).alias("copies"), F.min(
-        F.struct("doc", "version", "start", "n")).alias("at")), "distinct")
+    distinct = store(_distinct(hits), "distinct")
+    crowded = store(distinct.groupBy("gram").agg(F.sum(F.col("at.n") + window).alias("size"))
+                    .where(F.col("size") > SHARD_WORDS).select("gram"), "crowded")
+    if not crowded.isEmpty():
+        spans = hits.join(crowded, "gram", "left_semi").groupBy(*key).agg(F.collect_set(F.struct("start", "n")).alias("wanted"))
+        single = store(keyed.join(spans, key).select("doc", "version", "text", "wanted").mapInArrow(
+            _single_windows(window), "doc long, version long, gram long, words long, start int, n int"), "windows")
+        repeated = store(_distinct(single).where("copies > 1"), "repeated")
+        hits = hits.join(crowded, "gram", "left_anti").unionByName(single.join(repeated.select("gram"), "gram", "left_semi"))
+        distinct = distinct.join(crowded, "gram", "left_anti").unionByName(repeated)
     size = distinct.agg(F.sum(F.col("at.n") + window)).first()[0] or 0
     wanted = distinct.groupBy("at.doc", "at.version").agg(F.collect_list(F.struct(
         "gram", "words", "copies", "at.start", "at.n")).alias("wanted"))

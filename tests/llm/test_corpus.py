@@ -14,8 +14,9 @@ from crema.llm import bytebpe, components, maintext, mixing, quality, secrets, s
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-@pytest.mark.parametrize("size", [35, 12])
-def test_repeated_passages(docs, texts, size):
+@pytest.mark.parametrize("size, shard_words", [(35, 1_000_000), (12, 1_000_000), (12, 60)])
+def test_repeated_passages(docs, texts, monkeypatch, size, shard_words):
+    monkeypatch.setattr(substrings, "SHARD_WORDS", shard_words)  # a small one makes grams overfill their shard
     words = [WORD.findall(t) for _, t in texts]
     seen = Counter(tuple(w[i: i + size]) for w in words for i in range(len(w) - size + 1))
     expected = []
