@@ -139,6 +139,25 @@ def demand_latest(features: DataFrame, daily: DataFrame, max_idle_days: int = 30
     })
 
 
+def weekly_scoring_rows(features: DataFrame, first: str, last: str, max_idle_days: int = 30) -> DataFrame:
+    """For each Sunday from ``first`` to ``last``: the rows that :func:`demand_latest` would find on the day before.
+
+    A row is its series' latest until the next one, so each goes to the Sundays after it up to the
+    day of the next. The newest day that a run knows comes from one row a week.
+    """
+    begin, end = F.lit(first).cast("date"), F.lit(last).cast("date")
+    following = F.lead("date").over(Window.partitionBy("machine_id", "prod_type").orderBy("date"))
+    spans = (features.withColumn("tier", tier_of(F.col("prod_type"))).where(F.col("tier").isNotNull())
+             .withColumns({"from": F.greatest(F.next_day("date", "Sun"), begin), "to": F.least(F.coalesce(following, end), end)}))
+    rows = spans.where(F.col("from") <= F.col("to")).select(
+        *features.columns, "tier", F.explode(F.sequence("from", "to", F.expr("INTERVAL 7 DAYS"))).alias("run_date"))
+    weeks = features.groupBy(F.next_day("date", "Sun").alias("run_date")).agg(F.max("date").alias("newest"))
+    every = features.sparkSession.range(1).select(F.explode(F.sequence(begin, end, F.expr("INTERVAL 7 DAYS"))).alias("run_date"))
+    known = weeks.unionByName(every.withColumn("newest", F.lit(None).cast("date"))).groupBy("run_date").agg(F.max("newest").alias("newest"))
+    known = known.withColumn("newest", F.max("newest").over(Window.orderBy("run_date")))
+    return rows.join(known, "run_date").where(F.datediff("newest", "date") <= max_idle_days).drop("newest")
+
+
 SCORING_SHOWN = ("lag_1", "lag_7", "lag_14", "rolling_7d", "rolling_30d", "last_7d_total", "trend",
                  "same_day_last_year")
 

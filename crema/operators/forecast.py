@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crema.operators.features import CLEANING_FEATURES, DEMAND_FEATURES, TIERS
@@ -172,4 +172,9 @@ class Bundle:
         return Bundle(info["name"], model, info["features"], meta), errors
 
 
+def whole_drinks(prediction: Column) -> Column:
+    """A predicted number of drinks as a whole number, halves to even."""
+    return F.rint(prediction).cast("long")
+
+
 TIER_CODES = {tier: list(codes) for tier, codes in TIERS.items()}

@@ -20,12 +20,15 @@ from crema.functions.times import round_half_even
 from crema.operators import features as FT
 from crema.operators import forecast as M
 from crema.operators.feeds import CLEANING, PRODUCT
+from crema.operators.publish import write_run
 from crema.plans.common import shared_by_run, shared_cleaned, start_run
 from crema.session import checkpoint_dir, configure, materialize
-from crema.sources.tables import Tables, read_stored
+from crema.sources.tables import Tables, has_stored, read_stored
 
 TEST_START = "2022-01-01"
 DEFAULT_RUN = dt.datetime(2023, 1, 1, 4, 0, 0)
+_SERIES_ERRORS = "combo_mae double, combo_rmse double, combo_test_weeks long"
+_MACHINE_ERRORS = "machine_mae double, machine_rmse double, machine_test_rows long"
 
 _BUILDS: dict[tuple, "Forecasts"] = shared_by_run()
 
@@ -37,10 +40,24 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _period(rows: DataFrame, column: str) -> dict[str, str]:
+    """First and last time of the training rows, for a model's bundle."""
+    first, last = rows.agg(F.min(column), F.max(column)).first()
+    return {"train_from": str(first), "train_to": str(last)}
+
+
 class Forecasts:
+    """Histories, features and models of one folder.
+
+    Forecasts are always made by models read from storage: those under ``models`` if
+    bundles lie there, else newly trained ones, which are saved there first (by default in a
+    fresh folder under the session's checkpoint folder).
+    """
+
     def __init__(self, spark: SparkSession, folder: str, demand_params: M.DemandParams | None = None,
-                 cleaning_params: M.CleaningParams | None = None):
+                 cleaning_params: M.CleaningParams | None = None, models: str | None = None):
         configure(spark)
+        self.models = models or os.path.join(checkpoint_dir(spark), f"bundles-{uuid.uuid4().hex[:12]}")
         self.spark = spark
         self.folder = folder
         self.tables = Tables(spark, folder)
@@ -75,7 +92,7 @@ class Forecasts:
 
     @cached_property
     def demand_models(self) -> dict[str, M.Bundle]:
-        """One model per tier that has training rows; a tier without any gets no forecast."""
+        """One model per tier that has training rows; series of a tier without any get a NULL forecast."""
         out = {}
         for tier, codes in FT.TIERS.items():
             train = self.demand_split.where((F.col("split") == "train") & F.col("prod_type").isin(*codes))
@@ -83,9 +100,37 @@ class Forecasts:
                 continue
             model = M.fit_demand(train, self.demand_params)
             out[tier] = M.Bundle(f"demand_{tier}", model, list(FT.DEMAND_FEATURES),
-                                 {"tier": tier, "codes": list(codes), "test_start": TEST_START})
+                                 {"tier": tier, "codes": list(codes), "test_start": TEST_START, **_period(train, "date")})
         return out
 
+    def save_demand_models(self, root: str) -> None:
+        """Store each tier's model with its periods, overall errors and errors per series."""
+        errors = FT.regression_errors(self.demand_test_predictions, "target_7d", "prediction", (), "", ["tier"])
+        overall = {r.tier: r.asDict() for r in errors.collect()}  # one row a tier
+        for tier, bundle in self.demand_models.items():
+            bundle.meta["errors"] = overall.get(tier)
+            bundle.save(root, self.demand_series_errors.where(F.col("tier") == tier))
+
+    @cached_property
+    def saved_demand_models(self) -> dict[str, tuple[M.Bundle, DataFrame]]:
+        """Each tier's bundle and series errors, as read from storage."""
+        def stored() -> dict:
+            return {tier: M.Bundle.load(self.models, f"demand_{tier}") for tier in FT.TIERS
+                    if has_stored(self.spark, os.path.join(self.models, f"demand_{tier}"))}
+
+        found = stored()
+        if not found:
+            self.save_demand_models(self.models)
+            found = stored()
+        return found
+
+    def predict_demand(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``prediction`` by the stored model of their tier; NULL for a tier without one."""
+        frames = [M.predict(bundle.model, rows.where(F.col("tier") == tier), M.demand_matrix)
+                  for tier, (bundle, _) in self.saved_demand_models.items()]
+        others = rows.where(~F.col("tier").isin(list(self.saved_demand_models)))
+        return _union([*frames, others.withColumn("prediction", F.lit(None).cast("double"))])
+
     @cached_property
     def demand_test_predictions(self) -> DataFrame:
         frames = []
@@ -107,19 +152,14 @@ class Forecasts:
         return materialize(FT.demand_latest(self.demand_features, self.daily))
 
     def forecast_demand(self, run_time: dt.datetime = DEFAULT_RUN) -> DataFrame:
-        frames = []
-        for tier, bundle in self.demand_models.items():
-            rows = self.demand_latest.where(F.col("tier") == tier)
-            frames.append(M.predict(bundle.model, rows, M.demand_matrix))
-        if not frames:
-            frames = [self.demand_latest.limit(0).withColumn("prediction", F.lit(None).cast("double"))]
-        scored = _union(frames)
+        scored = self.predict_demand(self.demand_latest)
         names = self.tables.product_catalogue.select("prod_type", F.col("name").alias("prod_type_name"))
-        errors = self.demand_series_errors.drop("tier")
+        none = self.spark.createDataFrame([], f"machine_id int, prod_type int, tier string, {_SERIES_ERRORS}")
+        errors = _union([none, *(e for _, e in self.saved_demand_models.values() if e is not None)]).drop("tier")
         out = scored.join(names, "prod_type", "left").join(errors, ["machine_id", "prod_type"], "left")
         return out.select(
             "machine_id", "prod_type", "prod_type_name", "tier", "week_start", "week_end",
-            F.rint(F.col("prediction")).cast("long").alias("predicted_count"), "last_7d_actual",
+            M.whole_drinks(F.col("prediction")).alias("predicted_count"), "last_7d_actual",
             "days_since_active", "combo_mae", "combo_rmse",
             F.coalesce(F.col("combo_test_weeks"), F.lit(0)).cast("long").alias("combo_test_weeks"),
             F.lit(run_time.replace(microsecond=0)).cast("timestamp_ntz").alias("prediction_run_date"),
@@ -146,8 +186,23 @@ class Forecasts:
 
     @cached_property
     def cleaning_model(self) -> M.Bundle:
-        model = M.fit_cleaning(self._cleaning_split("train"), self.cleaning_params)
-        return M.Bundle("cleaning", model, list(FT.CLEANING_FEATURES), {"test_start": TEST_START})
+        train = self._cleaning_split("train")
+        model = M.fit_cleaning(train, self.cleaning_params)
+        return M.Bundle("cleaning", model, list(FT.CLEANING_FEATURES),
+                        {"test_start": TEST_START, **_period(train, "timestamp_start")})
+
+    def save_cleaning_model(self, root: str) -> None:
+        """Store the model with its periods, overall errors and errors per machine."""
+        self.cleaning_model.meta["errors"] = FT.regression_errors(
+            self.cleaning_test_predictions, "hours_until_next_cleaning", "prediction", (6, 12, 24, 48), "h").first().asDict()
+        self.cleaning_model.save(root, self.cleaning_machine_errors)
+
+    @cached_property
+    def saved_cleaning_model(self) -> tuple[M.Bundle, DataFrame]:
+        """The bundle and machine errors, as read from storage."""
+        if not has_stored(self.spark, os.path.join(self.models, "cleaning")):
+            self.save_cleaning_model(self.models)
+        return M.Bundle.load(self.models, "cleaning")
 
     @cached_property
     def cleaning_test_predictions(self) -> DataFrame:
@@ -164,9 +219,12 @@ class Forecasts:
 
     def forecast_cleaning(self, run_time: dt.datetime = DEFAULT_RUN) -> DataFrame:
         rows = self.cleaning_scoring
-        scored = M.predict(self.cleaning_model.model, rows, M.cleaning_matrix, out="h")
+        bundle, errors = self.saved_cleaning_model
+        scored = M.predict(bundle.model, rows, M.cleaning_matrix, out="h")
         h = F.col("h")
-        out = scored.join(self.cleaning_machine_errors, "machine_id", "left")
+        if errors is None:
+            errors = self.spark.createDataFrame([], f"machine_id int, {_MACHINE_ERRORS}")
+        out = scored.join(errors, "machine_id", "left")
         return out.select(
             "machine_id", F.col("last_cleaning").alias("last_cleaning_date"), "days_since_last_cleaning",
             round_half_even(h, 1).alias("predicted_hours"), round_half_even(h / 24, 2).alias("predicted_days"),
@@ -305,23 +363,19 @@ def top_feature_importance(spark: SparkSession, folder: str, top: int = 8) -> Da
 def save_model_bundle(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Save each model with features, tier codes, periods and errors; reload and list them."""
     f = Forecasts.of(spark, folder)
-    import uuid
-
     root = root or os.path.join(checkpoint_dir(spark), f"bundles-{uuid.uuid4().hex[:12]}")
-    saved = []
-    for tier, bundle in f.demand_models.items():
-        errors = f.demand_series_errors.where(F.col("tier") == tier)
-        saved.append(bundle.save(root, errors))
-    saved.append(f.cleaning_model.save(root, f.cleaning_machine_errors))
+    f.save_demand_models(root)
+    f.save_cleaning_model(root)
     rows = []
-    for path in saved:
-        bundle, errors = M.Bundle.load(root, os.path.basename(path))
-        rows.append((bundle.name, path, len(bundle.features), ",".join(bundle.features),
-                     ",".join(str(c) for c in bundle.meta.get("codes", [])), bundle.meta.get("test_start"),
-                     errors.count() if errors is not None else 0))
+    for name in [b.name for b in f.demand_models.values()] + ["cleaning"]:
+        bundle, errors = M.Bundle.load(root, name)
+        meta = bundle.meta
+        rows.append((bundle.name, os.path.join(root, name), len(bundle.features), ",".join(bundle.features),
+                     ",".join(str(c) for c in meta.get("codes", [])), meta["train_from"], meta["train_to"], meta["test_start"],
+                     (meta["errors"] or {}).get("mae"), errors.count() if errors is not None else 0))
     return spark.createDataFrame(
-        rows, "model string, path string, n_features int, features string, tier_codes string, "
-              "test_start string, error_rows long")
+        rows, "model string, path string, n_features int, features string, tier_codes string, train_from string, "
+              "train_to string, test_start string, test_mae double, error_rows long")
 
 
 # --------------------------------------------------------------------------- forecasts
@@ -337,6 +391,28 @@ def forecast_cleaning(spark: SparkSession, folder: str, run_time: dt.datetime =
     return Forecasts.of(spark, folder).forecast_cleaning(run_time)
 
 
+def demand_forecast_tracking(spark: SparkSession, folder: str, root: str | None = None, first: str = "2022-01-02",
+                             last: str = "2022-12-25") -> DataFrame:
+    """Repeat the weekly forecast for every Sunday from ``first`` to ``last`` and compare it with what followed.
+
+    A run knows only the drinks before its day: features look back, so the rows that were
+    the latest then are scored as they stand. The runs are stored side by side under ``root``; running
+    again replaces the same runs only.
+    """
+    f = Forecasts.of(spark, folder)
+    path = os.path.join(root or os.path.join(checkpoint_dir(spark), f"tracking-{uuid.uuid4().hex[:12]}"), "demand_runs")
+    runs = f.predict_demand(FT.weekly_scoring_rows(f.demand_features, first, last))
+    write_run(runs.select("run_date", "machine_id", "prod_type", "tier", M.whole_drinks(F.col("prediction")).alias("forecast"),
+                          F.coalesce("last_7d_total", F.lit(0)).alias("naive"), "target_7d"), path, "run_date")
+    known = F.col("target_7d").isNotNull()
+    return (spark.read.parquet(path).where(F.col("run_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+            .groupBy("run_date", "tier").agg(
+        F.count(F.lit(1)).alias("series"), F.count("target_7d").alias("scored"), F.sum("target_7d").cast("long").alias("actual_total"),
+        F.avg(F.abs(F.col("target_7d") - F.col("naive"))).alias("naive_mae"),
+        F.sum(F.when(known, F.col("forecast"))).alias("forecast_total"),
+        F.avg(F.abs(F.col("target_7d") - F.col("forecast"))).alias("mae")))
+
+
 def demand_forecast_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per product and tier: machines, total and mean forecast, mean series error."""
     fc = forecast_demand(spark, folder)
@@ -432,12 +508,13 @@ def _append_history(spark: SparkSession, candidates: DataFrame, path: str, keys:
     return n
 
 
-def _refresh(spark: SparkSession, folder: str, root: str | None, kind: str, run_time: dt.datetime) -> DataFrame:
-    from crema.operators.publish import ensure_no_orphans, key_cleaning, key_demand, orphans, write_run
+def _refresh(spark: SparkSession, folder: str, root: str | None, kind: str, run_time: dt.datetime,
+             models: str | None) -> DataFrame:
+    from crema.operators.publish import ensure_no_orphans, key_cleaning, key_demand, orphans
 
     root = root or os.path.join(checkpoint_dir(spark), f"forecast-{uuid.uuid4().hex[:12]}")
     start_run(spark, folder)
-    f = Forecasts.of(spark, folder)
+    f = Forecasts(spark, folder, models=models)
     wh = _warehouse(spark, folder)
     if kind == "demand":
         appended = _append_history(spark, f.demand_history, os.path.join(root, "demand_history"),
@@ -460,12 +537,18 @@ def _refresh(spark: SparkSession, folder: str, root: str | None, kind: str, run_
 
 
 def refresh_demand_forecast(spark: SparkSession, folder: str, root: str | None = None,
-                            run_time: dt.datetime = DEFAULT_RUN) -> DataFrame:
-    """Weekly job: merge new drink history, forecast, export, check orphans and publish the run."""
-    return _refresh(spark, folder, root, "demand", run_time)
+                            run_time: dt.datetime = DEFAULT_RUN, models: str | None = None) -> DataFrame:
+    """Weekly job: merge new drink history, forecast, export, check orphans and publish the run.
+
+    ``models`` names the folder of saved models; without it, or where it holds none yet, they are trained and saved.
+    """
+    return _refresh(spark, folder, root, "demand", run_time, models)
 
 
 def refresh_cleaning_forecast(spark: SparkSession, folder: str, root: str | None = None,
-                            run_time: dt.datetime = DEFAULT_RUN) -> DataFrame:
-    """Daily job: merge new cleaning history, forecast, export, check orphans and publish the run."""
-    return _refresh(spark, folder, root, "cleaning", run_time)
+                              run_time: dt.datetime = DEFAULT_RUN, models: str | None = None) -> DataFrame:
+    """Daily job: merge new cleaning history, forecast, export, check orphans and publish the run.
+
+    ``models`` names the folder of saved models; without it, or where it holds none yet, they are trained and saved.
+    """
+    return _refresh(spark, folder, root, "cleaning", run_time, models)

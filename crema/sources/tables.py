@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 FEED_TABLES = ("product_history", "cleaning_history", "rinse_history", "message_history")
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """A stored table, or None if no rows were written there yet; other errors are raised."""
+def has_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds anything but markers and unfinished output."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(where) or all(f.getPath().getName()[0] in "_." for f in files.listStatus(where)):
-        return None
-    return spark.read.parquet(path)
+    return files.exists(where) and not all(f.getPath().getName()[0] in "_." for f in files.listStatus(where))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None if no rows were written there yet; other errors are raised."""
+    return spark.read.parquet(path) if has_stored(spark, path) else None
 
 
 class Tables:
