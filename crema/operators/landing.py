@@ -9,6 +9,8 @@ row per file.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,6 +92,54 @@ def files_to_land(file_listing: DataFrame, bronze_files: DataFrame) -> DataFrame
     )
 
 
+def landed_files(bronze_files: DataFrame, manifests: DataFrame | None) -> DataFrame:
+    """Size and modification time of every landed path, as the newest copy left them."""
+    files = bronze_files.select("bronze_path", "size_bytes", F.col("source_modified_utc").alias("modified_utc"),
+                                F.lit("1970-01-01").cast("timestamp_ntz").alias("copied_utc"))
+    if manifests is not None:
+        files = files.unionByName(manifest_entries(manifests).select(
+            "bronze_path", "size_bytes", F.col("source_lastwrite_utc").alias("modified_utc"), "copied_utc"))
+    return files.groupBy("bronze_path").agg(F.max_by(F.struct("size_bytes", "modified_utc"), "copied_utc").alias("landed"))
+
+
+def landing_plan(file_listing: DataFrame, landed: DataFrame) -> DataFrame:
+    """Timed feed files of the share with ``action``: new, changed (stored as a version) or unchanged.
+
+    A file is unchanged if its own path or its versioned path holds it with equal size and time.
+    """
+    share = share_files(file_listing).where(F.col("file_timestamp").isNotNull())
+    for path in ("base_path", "version_path"):
+        share = share.join(landed.select(F.col("bronze_path").alias(path), F.col("landed").alias(f"at_{path}")), path, "left")
+
+    def holds(column: str) -> Column:
+        return F.coalesce(F.col(column) == F.struct("size_bytes", "modified_utc"), F.lit(False))
+
+    action = (F.when(holds("at_base_path") | holds("at_version_path"), "unchanged")
+              .when(F.col("at_base_path").isNull(), "new").otherwise("changed"))
+    target = F.when(F.col("action") == "changed", F.col("version_path")).otherwise(F.col("base_path"))
+    return share.withColumn("action", action).select(
+        "site", "category", "file_timestamp", "action", "source_path", "source_name",
+        F.col("modified_utc").alias("source_lastwrite_utc"), "size_bytes", target.alias("bronze_path"),
+        F.substring_index(target, "/", -1).alias("bronze_name"))
+
+
+MANIFEST_FILES = 10_000
+ENTRY = ("category", "source_path", "source_name", "source_lastwrite_utc", "size_bytes", "bronze_path", "bronze_name", "copied_utc")
+
+
+def run_manifests(copied: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """Manifests of one landing run: one for each site, or several where it copied over ``MANIFEST_FILES`` files."""
+    parts = copied.groupBy("site").agg(F.ceil(F.count(F.lit(1)) / MANIFEST_FILES).alias("parts"))
+    numbered = copied.join(parts, "site").withColumn("part", F.pmod(F.xxhash64("source_path"), F.col("parts")))
+    folder = F.concat(F.lit("bronze/"), F.col("site"))
+    return numbered.groupBy("site", "part").agg(
+        F.min(F.regexp_replace("source_path", "/[^/]*$", "")).alias("source"), F.count(F.lit(1)).cast("int").alias("file_count"),
+        F.collect_list(F.struct(*ENTRY)).alias("files")).select(
+        F.concat(folder, F.lit(f"/_batches/batch_{run_time:%Y%m%d_%H%M%S}_"), F.col("part"), F.lit(".json")).alias("manifest_path"),
+        F.lit(run_time).cast("timestamp_ntz").alias("created_utc"), "source", folder.alias("destination"), "file_count", "files",
+        F.lit(None).cast("timestamp_ntz").alias("completed_utc"))
+
+
 def _timed_feed_files(bronze_files: DataFrame) -> DataFrame:
     return (file_inventory(bronze_files)
             .where(F.col("known_feed") & F.col("file_timestamp").isNotNull()))

@@ -49,22 +49,26 @@ class IncompleteRun(RuntimeError):
         self.report = report
 
 
-def run_incremental_clean(spark: SparkSession, folder: str, root: str,
-                          run_time: dt.datetime | None = None) -> DataFrame:
-    """Clean every pending manifest's feed files into ``root/silver``; returns the per-manifest outcome."""
+def run_incremental_clean(spark: SparkSession, folder: str, root: str, run_time: dt.datetime | None = None,
+                          manifests: DataFrame | None = None) -> DataFrame:
+    """Clean every pending manifest's feed files into ``root/silver``; returns the per-manifest outcome.
+
+    ``manifests`` stands in for the folder's own, for example those that a landing run wrote.
+    """
     from crema.plans.silver import incremental_clean
 
     start_run(spark, folder)
     run_time = (run_time or dt.datetime.now()).replace(microsecond=0)
     t = Tables(spark, folder)
     ledger_path = os.path.join(root, "completed_manifests")
-    outcome = incremental_clean(spark, folder)
+    manifests = t.batch_manifests if manifests is None else manifests
+    outcome = incremental_clean(spark, folder, manifests)
     done_before = read_stored(spark, ledger_path)
     if done_before is not None:
         outcome = outcome.join(done_before.select("manifest_path"), "manifest_path", "left_anti")
     outcome = materialize(outcome)
     todo = outcome.select("manifest_path")
-    entries = (manifest_entries(t.batch_manifests.join(todo, "manifest_path", "left_semi"))
+    entries = (manifest_entries(manifests.join(todo, "manifest_path", "left_semi"))
                .select(F.col("bronze_path").alias("source_file")).distinct())
     status = shared_file_status(spark, folder)
     for spec in FEEDS.values():

@@ -6,11 +6,18 @@ which the tests compare with the Spark result.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crema.operators import landing as L
-from crema.session import configure
-from crema.sources.tables import Tables
+from crema.session import checkpoint_dir, configure, materialize
+from crema.sources.tables import Tables, read_stored
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -172,7 +179,6 @@ FROM g
 
 def _copy_partition(batches, share_root: str, bronze_root: str):
     """Copy each planned file unchanged, keep its modification time, stamp the copy time."""
-    import datetime as dt
     import os
 
     import pandas as pd
@@ -203,29 +209,76 @@ def _copy_partition(batches, share_root: str, bronze_root: str):
         yield pdf.assign(copied_utc=pd.to_datetime(copied) if copied else pd.Series([], dtype="datetime64[ns]"))
 
 
-def run_landing(spark: SparkSession, folder: str, share_root: str, bronze_root: str,
-                run_time=None) -> DataFrame:
-    """Copy the planned new and changed files from the share into the bronze zone.
-
-    Copies are spread over tasks (one file is one unit of work). The run's
-    manifest is a ledger of rows, one per copied entry with its copy time,
-    appended to ``<bronze_root>/manifests`` under the run's creation time after
-    all copies succeeded; a failed run is simply planned again, and files already
-    copied unchanged are skipped by the comparison.
+def _land(spark: SparkSession, folder: str, root: str, run_time: dt.datetime, until: dt.datetime | None = None,
+          copy: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+    """One landing run; returns the copied files and, per site and feed, what the run did.
+
+    What to copy follows from the landed files and the manifests of earlier runs under
+    ``root``, never from a position, so no late file is passed over. Steps: copy, write
+    manifests, save positions. A run that stops in between is completed by the next one.
+    ``copy`` copies the planned files and adds ``copied_utc``; without it they are only recorded.
     """
-    import datetime as dt
+    t = _t(spark, folder)
+    listing = t.file_listing
+    series = L.share_files(listing).where("file_timestamp IS NOT NULL").select("site", "category").distinct()
+    if until is not None:
+        listing = listing.where(F.col("modified_utc") < F.lit(until).cast("timestamp_ntz"))
+    manifests, positions = f"{root}/manifests", f"{root}/positions"
+    plan = materialize(L.landing_plan(listing, L.landed_files(t.bronze_files, read_stored(spark, manifests))))
+    # One file is one unit of work, however short the list of files is.
+    todo = plan.where("action != 'unchanged'").drop("action", "file_timestamp").repartition(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), "source_path")
+    copied = materialize(copy(todo) if copy else todo.withColumn("copied_utc", F.lit(run_time).cast("timestamp_ntz")))
+    if not copied.isEmpty():
+        L.run_manifests(copied, run_time).write.mode("append").parquet(manifests)
+
+    keys = ["site", "category"]
+    known = [plan.groupBy(*keys).agg(F.max("file_timestamp").alias("position"), F.lit(0).cast("long").alias("total"))]
+    for stored in (read_stored(spark, f"{t.folder}/batch_manifests.parquet"), read_stored(spark, manifests)):
+        if stored is not None:
+            known.append(L.landing_watermarks(stored).select(*keys, F.col("watermark").alias("position"),
+                                                             F.col("copied_count").alias("total")))
+    saved = read_stored(spark, positions)
+    if saved is not None:
+        known.append(saved.select(*keys, "position", F.lit(0).cast("long").alias("total")))
+    reached = reduce(DataFrame.unionByName, known).groupBy(*keys).agg(
+        F.max("position").alias("position"), F.sum("total").alias("copied_total"))
+    done = plan.groupBy(*keys).agg(F.count_if(F.col("action") != "unchanged").alias("copied"),
+                                   F.count_if(F.col("action") == "changed").alias("versioned"),
+                                   F.count_if(F.col("action") == "unchanged").alias("unchanged"))
+    report = materialize(series.join(done, keys, "left").join(reached, keys, "left").na.fill(
+        0, ["copied", "versioned", "unchanged", "copied_total"]))
+    report.select(*keys, "position", "copied_total", F.lit(run_time).cast("timestamp_ntz").alias("saved_utc")).write.mode(
+        "append").parquet(positions)
+    return copied, report
+
 
-    from pyspark.sql import functions as F
+def run_landing(spark: SparkSession, folder: str, share_root: str, bronze_root: str,
+                run_time: dt.datetime | None = None) -> DataFrame:
+    """Copy new and changed feed files from the share into the bronze zone; returns what was copied.
+
+    The run's manifests are appended to ``<bronze_root>/manifests`` in the form that the
+    cleaning jobs read; the next run copies nothing that they list.
+    """
+    def copy(plan: DataFrame) -> DataFrame:
+        schema = T.StructType([*plan.schema.fields, T.StructField("copied_utc", T.TimestampNTZType())])
+        return plan.mapInPandas(lambda batches: _copy_partition(batches, share_root, bronze_root), schema)
 
     run_time = (run_time or dt.datetime.now()).replace(microsecond=0)
-    plan = land_feed_files(spark, folder)
-    from pyspark.sql import types as T
+    return _land(spark, folder, bronze_root.rstrip("/"), run_time, copy=copy)[0]
 
-    schema = T.StructType(list(plan.schema.fields) + [T.StructField("copied_utc", T.TimestampNTZType())])
-    copied = plan.mapInPandas(lambda it: _copy_partition(it, share_root, bronze_root), schema)
-    from crema.session import materialize
 
-    copied = materialize(copied)
-    (copied.withColumn("created_utc", F.lit(run_time).cast("timestamp_ntz"))
-     .write.mode("append").partitionBy("created_utc").parquet(f"{bronze_root.rstrip('/')}/manifests"))
-    return copied
+def land_repeated_runs(spark: SparkSession, folder: str, root: str | None = None,
+                       cut: dt.datetime = dt.datetime(2023, 1, 1)) -> DataFrame:
+    """Three landing runs in a row, the first before files changed at ``cut`` or later appeared on the share.
+
+    Lists what each run copied and found unchanged, and how far it got. The tables hold
+    no file contents, so copies are recorded without moving bytes.
+    """
+    root = root or f"{checkpoint_dir(spark)}/landing-{uuid.uuid4().hex[:12]}"
+    runs = []
+    for run in (1, 2, 3):
+        _, report = _land(spark, folder, root, cut + dt.timedelta(minutes=5 * run), until=cut if run == 1 else None)
+        runs.append(report.select(F.lit(run).alias("run"), "site", "category", "copied", "versioned", "unchanged",
+                                  "position", "copied_total"))
+    return reduce(DataFrame.unionByName, runs)

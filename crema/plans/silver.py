@@ -171,13 +171,16 @@ def null_token_profile(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- incremental work lists
 
 
-def incremental_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Per pending manifest: entries, cleaned, skipped, errors and whether it is done."""
+def incremental_clean(spark: SparkSession, folder: str, manifests: DataFrame | None = None) -> DataFrame:
+    """Per pending manifest: entries, cleaned, skipped, errors and whether it is done.
+
+    ``manifests`` stands in for the folder's own, for example those that a landing run wrote.
+    """
     from crema.operators.landing import manifest_entries
 
     configure(spark)
     t = Tables(spark, folder)
-    pending = t.batch_manifests.where(F.col("completed_utc").isNull())
+    pending = (t.batch_manifests if manifests is None else manifests).where(F.col("completed_utc").isNull())
     status = shared_file_status(spark, folder).select("bronze_path", "reason")
     landed = t.bronze_files.select("bronze_path", F.lit(True).alias("landed"))
     e = manifest_entries(pending).join(status, "bronze_path", "left").join(landed, "bronze_path", "left")

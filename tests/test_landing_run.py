@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from crema.plans import landing
+from crema.plans import landing, silver
 
 
 def test_copies_keep_bytes_and_time(spark, tmp_path):
@@ -29,3 +29,29 @@ def test_copies_keep_bytes_and_time(spark, tmp_path):
     assert target.read_bytes() == body
     assert abs(os.path.getmtime(target) - when.replace(tzinfo=dt.timezone.utc).timestamp()) < 1
     assert (bronze / "manifests").exists()
+    assert landing.run_landing(spark, str(tables), str(share), str(bronze)).count() == 0   # nothing twice
+
+
+def test_runs_remember_and_feed_the_cleaner(spark, tmp_path):
+    """Made-up share: one landed file, one changed since, one late, one that appears after the cut."""
+    old, new = dt.datetime(2022, 12, 1), dt.datetime(2023, 1, 2)
+    files = {"2022-12-01_10_05_00": (10, old), "2022-12-01_10_10_00": (20, old), "2022-01-01_10_05_00": (30, old),
+             "2023-01-02_00_05_00": (40, new)}
+    share = "//share.invalid/site_001/outbox/"
+    listing = [(f"{share}{name}-Rinse_History.dat", size, when) for name, (size, when) in files.items()]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame([*listing, (f"{share}notes.txt", 5, old)], "source_path string, size_bytes long, modified_utc timestamp_ntz"
+                          ).write.parquet(f"{folder}/file_listing.parquet")
+    zone = "bronze/site_001/Rinse_History/"
+    spark.createDataFrame([(f"{zone}2022-12-01_10_05_00-Rinse_History.dat", 10, old, "machine_id;timestamp;rinse_type"),
+                           (f"{zone}2022-12-01_10_10_00-Rinse_History.dat", 19, old, "machine_id;timestamp;rinse_type")],
+                          "bronze_path string, size_bytes long, source_modified_utc timestamp_ntz, header string"
+                          ).write.parquet(f"{folder}/bronze_files.parquet")
+    root = str(tmp_path / "landing")
+    found = {r.run: r[3:] for r in landing.land_repeated_runs(spark, folder, root).collect()}
+    newest = dt.datetime(2022, 12, 1, 10, 10), dt.datetime(2023, 1, 2, 0, 5)
+    assert found == {1: (2, 1, 1, newest[0], 2), 2: (1, 0, 3, newest[1], 3), 3: (0, 0, 4, newest[1], 3)}
+
+    manifests = spark.read.parquet(f"{root}/manifests")
+    pending = silver.incremental_clean(spark, folder, manifests).collect()
+    assert sorted(r.entries for r in pending) == [1, 2] and len({r.manifest_path for r in pending}) == 2
