@@ -76,12 +76,16 @@ def to_int(col: Column) -> Column:
 
 
 def with_numbers(df: DataFrame, doubles: list[str] | tuple[str, ...] = (),
-                 ints: list[str] | tuple[str, ...] = ()) -> DataFrame:
+                 ints: list[str] | tuple[str, ...] = (), longs: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Replace text columns by numbers (:func:`to_double` / :func:`to_int` rules).
 
-    Two projections: the guarded cast, then the range checks on its result, so
+    ``longs`` are truncated like ``ints`` but keep every digit of a 64-bit number. Two projections: the guarded cast, then the range checks on its result, so
     that the text is cast once per value.
     """
+    if longs:
+        df = df.withColumns({c: F.when(F.translate(F.col(c), _NUMBER_CHARS, "") == F.lit(""), F.col(c)).try_cast("decimal(38,18)")
+                             for c in longs})
+        df = df.withColumns({c: F.when(F.col(c).between(-(1 << 63), (1 << 63) - 1), F.col(c).cast("long")) for c in longs})
     cols = [*doubles, *ints]
     if not cols:
         return df

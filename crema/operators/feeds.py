@@ -3,7 +3,7 @@
 A feed spec names the category (the folder and file-name suffix), the raw table,
 the header columns a file must have, and how each column is typed. The cleaners
 in :mod:`crema.operators.silver` are driven entirely by these specs, and
-``register_cleaner`` lets a deployment add a cleaner for a further category.
+:func:`register_feed` adds a feed of a further category, which every cleaning job then includes.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ class FeedSpec:
     table: str
     required: tuple[str, ...]
     ints: tuple[str, ...] = ()
+    longs: tuple[str, ...] = ()
     doubles: tuple[str, ...] = ()
     texts: tuple[str, ...] = ()
     times: tuple[str, ...] = ()
@@ -126,5 +127,24 @@ def cleaner_for(category: str) -> Callable[[DataFrame], DataFrame] | None:
     return _CLEANERS.get(category)
 
 
+def register_feed(spec: FeedSpec, finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Make the cleaning jobs accept files of a new category.
+
+    Its lines are read from the table ``spec.table``. ``finish`` may change the typed, de-duplicated rows. Files
+    of a category that is not registered are counted as skipped.
+    """
+    if spec.category in FEEDS:
+        raise ValueError(f"feed {spec.category} is already registered")
+    FEEDS[spec.category] = spec
+    if finish is not None:
+        _CLEANERS[spec.category] = finish
+
+
+def unregister_feed(category: str) -> None:
+    """Undo :func:`register_feed`."""
+    del FEEDS[category]
+    _CLEANERS.pop(category, None)
+
+
 def known_categories() -> list[str]:
     return list(FEEDS)

@@ -52,7 +52,7 @@ def typed_rows(spec: FeedSpec, raw: DataFrame) -> DataFrame:
     stages still fuse into one generated code block per task.
     """
     texts = raw.withColumns({name: silver_text(F.col(name), quoted=spec.quoted) for name in spec.columns})
-    numbers = with_numbers(texts, doubles=spec.doubles, ints=spec.ints)
+    numbers = with_numbers(texts, doubles=spec.doubles, ints=spec.ints, longs=spec.longs)
     return with_event_times(numbers, spec.times)
 
 
@@ -140,7 +140,9 @@ OUTPUT_COLUMNS = {
 
 def published(spec: FeedSpec, cleaned: DataFrame) -> DataFrame:
     """The cleaned table as written to Silver (no internal columns)."""
-    return cleaned.select(*OUTPUT_COLUMNS[spec.category])
+    if spec.category in OUTPUT_COLUMNS:
+        return cleaned.select(*OUTPUT_COLUMNS[spec.category])
+    return cleaned.drop("line_no")  # a registered feed keeps what its cleaner adds
 
 
 def clean_product(raw, bronze_files, run_time=None):

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 
 from crema.operators import silver as SV
 from crema.operators import warehouse as W
+from crema.functions.times import date_key
 from crema.operators.feeds import PRODUCT
-from crema.session import checkpoint_dir, configure
+from crema.operators.files import file_status
+from crema.session import checkpoint_dir, configure, materialize
 from crema.sources.tables import Tables
 
 DIGEST_COLUMN = "row_digest"
@@ -68,6 +71,12 @@ def clean_product_batch(batch: DataFrame, bronze_files: DataFrame, silver_path:
     cleaned = cleaned.withColumn(DIGEST_COLUMN, digest)
     stored = _read_or_none(spark, silver_path)
     if stored is not None:
+        # Only the stored days that the batch's files belong to are read.
+        day = F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
+        names = batch.select(F.col("source_file").alias("bronze_path")).distinct()
+        days = (file_status(bronze_files.join(names, "bronze_path", "left_semi")).where("file_timestamp IS NOT NULL")
+                .select(date_key(F.col("file_timestamp")).alias("day")).distinct().collect())  # as many as calendar days
+        stored = stored.where(day.isin([r.day for r in days]))
         cleaned = cleaned.join(stored.select("source_file", DIGEST_COLUMN), ["source_file", DIGEST_COLUMN],
                                "left_anti")
     return cleaned
@@ -136,10 +145,14 @@ def load_production_batch(staged: DataFrame, root: str, run_time: dt.datetime |
         extend_dimension(stored, source, natural, key).write.mode("append").parquet(path)
         dims[name] = spark.read.parquet(path)
     fact_path = os.path.join(root, "fact_production")
-    events = W.keep_first_event(loadable, W.PRODUCTION_BUSINESS)
+    events = W.keep_first_event(loadable, W.PRODUCTION_BUSINESS).withColumn(
+        "month", F.expr("year(source_timestamp) * 100 + month(source_timestamp)"))
     stored_fact = _read_or_none(spark, fact_path)
     if stored_fact is not None:
-        events = events.join(stored_fact.select("source_row_hash"), "source_row_hash", "left_anti")
+        # Equal events have equal months, so only those months of the fact are read.
+        months = [r.month for r in events.select("month").distinct().collect()]
+        known = stored_fact.where(F.col("month").isin(months)).select("month", "source_row_hash")
+        events = events.join(known, ["month", "source_row_hash"], "left_anti")
     keyed = (events.join(dims["machine"], "machine_id", "left").join(dims["product"], "prod_type", "left")
              .join(dims["hopper"], "hopper_code", "left").join(dims["stop"], "stopped", "left"))
     keyed.select(
@@ -149,23 +162,61 @@ def load_production_batch(staged: DataFrame, root: str, run_time: dt.datetime |
         "grind_time_sec", "extraction_time_sec", "milk_time_sec", "water_qnty_ticks", "water_temp_c",
         "milk_temp_c", "boiler_temp_c", "steam_pressure_bar", "grind_adjust_right", "grind_adjust_left",
         "is_coffee_extraction", "is_milk_event", F.col("source_file").alias("source_file_path"),
-        "source_row_number", "source_row_hash", SV.run_timestamp(run_time).alias("gold_loaded_utc"),
-    ).write.mode("append").parquet(fact_path)
+        "source_row_number", "source_row_hash", SV.run_timestamp(run_time).alias("gold_loaded_utc"), "month",
+    ).write.mode("append").partitionBy("month").parquet(fact_path)
 
 
-def run_fact_load_stream(spark: SparkSession, folder: str, root: str, run_time: dt.datetime | None = None) -> None:
-    """Clean and load every available raw product line into the production fact, then stop."""
+def run_fact_load_stream(spark: SparkSession, folder: str, root: str, run_time: dt.datetime | None = None,
+                         files_per_batch: int | None = None, stop_after: int | None = None) -> None:
+    """Clean and load every available raw product line into the production fact, then stop.
+
+    ``stop_after`` stops the stream once so many micro-batches are stored, whatever input is left; the next
+    call goes on from the checkpoint.
+    """
     configure(spark)
     bronze_files = Tables(spark, folder).bronze_files
+    stored: list[int] = []
+    enough = threading.Event()
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = SV.clean_feed(PRODUCT, batch, bronze_files, run_time)
-        load_production_batch(W.stage_production(cleaned), root, run_time)
-
-    query = (raw_product_stream(spark, folder).writeStream.foreachBatch(per_batch)
+        staged = W.stage_production(SV.clean_feed(PRODUCT, batch, bronze_files, run_time)).persist()
+        load_production_batch(staged, root, run_time)
+        staged.unpersist()
+        stored.append(batch_id)
+        if stop_after is not None and len(stored) >= stop_after:
+            enough.set()
+
+    query = (raw_product_stream(spark, folder, files_per_batch).writeStream.foreachBatch(per_batch)
              .option("checkpointLocation", os.path.join(root, "checkpoint"))
              .trigger(availableNow=True).start())
-    query.awaitTermination()
+    while query.isActive and not enough.wait(0.2):
+        pass
+    if enough.is_set():
+        query.stop()
+    else:
+        query.awaitTermination()
+
+
+def fact_load_with_restart(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stop the streaming fact load after its first stored micro-batch, restart it, and show every event.
+
+    ``before_stop`` tells which events the first run had stored. The raw drinks must lie in several files, since
+    a micro-batch takes one file here.
+    """
+    root = root or _scratch(spark, "stream-restart")
+    path = os.path.join(root, "fact_production")
+    run_fact_load_stream(spark, folder, root, files_per_batch=1, stop_after=1)
+    early = materialize(spark.read.parquet(path).select("source_row_hash", F.lit(True).alias("early")))
+    run_fact_load_stream(spark, folder, root)
+    dim = {n: spark.read.parquet(os.path.join(root, "dim", n)) for n in ("machine", "product", "hopper", "stop")}
+    return (spark.read.parquet(path).join(early, "source_row_hash", "left")
+            .join(dim["machine"], "machine_key", "left").join(dim["product"], "product_key", "left")
+            .join(dim["hopper"], "hopper_key", "left").join(dim["stop"], "stop_key", "left")
+            .select("machine_id", "source_timestamp", "prod_type", "hopper_code", F.col("stopped").alias("stop_code"),
+                    "outlet_side", "is_double", "press_before", "press_after", "press_final", "grind_time_sec",
+                    "extraction_time_sec", "milk_time_sec", "water_qnty_ticks", "water_temp_c", "milk_temp_c", "boiler_temp_c",
+                    "steam_pressure_bar", "grind_adjust_right", "grind_adjust_left", "is_coffee_extraction", "is_milk_event",
+                    F.coalesce("early", F.lit(False)).alias("before_stop")))
 
 
 def stream_fact_load(spark: SparkSession, folder: str) -> DataFrame:
