@@ -5,8 +5,10 @@ Article text sits in few paths with long texts and much punctuation; menus and n
 sit in paths with short, bare texts. For each path the average text length and the
 average punctuation of its blocks are taken, both are smoothed along the page, so that a
 heading profits from the text around it, and multiplied. Blocks over a threshold from
-the page's own values select the content; the smallest element that holds nearly all of it is
-the article, and every block in it belongs to the text, short ones too.
+the page's own values select the content, and every selected block belongs to the text. So
+do all short blocks of the article, which is found from the smallest element that holds
+nearly all of the content: it is the ``article`` or ``main`` element around it, or else the
+one with its title.
 
 Elements that never hold main text by their meaning (navigation, forms, adverts, comments)
 are left out from the start. A page is handled on its own, whole.
@@ -43,6 +45,11 @@ _BOILERPLATE = frozenset(("ad ads advert adverts advertisement advertising banne
 _CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),
            "option": ({"option"}, {"select"})}
+#: Elements by which a page marks its article.
+_MARKED = frozenset(("article", "main"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that are a part of an article, however long; what stands beside them belongs to it too.
+_PARTS = _HEADINGS | frozenset("p li td th tr dt dd ul ol dl table thead tbody tfoot caption pre blockquote figure figcaption details".split())
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，！？।،؟]")
 
 
@@ -168,6 +175,33 @@ def content_flags(paths: list[str], texts: list[str]) -> np.ndarray:
     return fused >= min(fused.std(), fused.max())
 
 
+def _article(element: Element, blocks: list[Block]) -> Element:
+    """The article that an element belongs to.
+
+    This is the marked one around it. On a page without marks it is the element that the
+    highest heading stands in, of those around the given one and below ``body``.
+    """
+    while element.name in _PARTS and element.parent is not None:
+        element = element.parent
+    titles: dict[int, str] = {}
+    for block in blocks:
+        if block.element.name in _HEADINGS:
+            parent = id(block.element.parent)
+            titles[parent] = min(block.element.name, titles.get(parent, "h9"))
+    titled, around = element, element
+    while around is not None and around.name not in _MARKED:
+        if around.name not in ("", "html", "body") and titles.get(id(around), "h9") < titles.get(id(titled), "h9"):
+            titled = around
+        around = around.parent
+    return around or titled
+
+
+def _within(element: Element | None, outer: Element) -> bool:
+    while element is not None and element is not outer:
+        element = element.parent
+    return element is outer
+
+
 def main_text(page: str | None, share: float = 0.9) -> str:
     """The article of a page: its blocks in order, one a line; empty if there is none."""
     blocks = text_blocks(page or "")
@@ -183,17 +217,15 @@ def main_text(page: str | None, share: float = 0.9) -> str:
             while element is not None:
                 held[id(element)] = (element, held.get(id(element), (element, 0))[1] + len(block.text))
                 element = element.parent
-    article = max((e for e, n in held.values() if n >= share * total), key=lambda e: e.depth)
-    if article.name in ("p", "h1", "h2", "h3", "li", "td") and article.parent is not None:
-        article = article.parent  # a single paragraph: its heading stands beside it
-    inside = []
-    for block in blocks:
-        element = block.element
-        while element is not None and element is not article:
-            element = element.parent
-        if element is article:
-            inside.append(block.text)
-    return "\n".join(inside)
+    article = _article(max((e for e, n in held.values() if n >= share * total), key=lambda e: e.depth), blocks)
+    kept: list[str] = []
+    below = False  # whether the next block is kept
+    for block, ok in zip(reversed(blocks), reversed(chosen)):
+        heads = below and article.name not in _MARKED and block.element.name in _HEADINGS
+        below = ok or heads or _within(block.element, article)
+        if below:
+            kept.append(block.text)
+    return "\n".join(reversed(kept))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
