@@ -102,6 +102,14 @@ class Measures:
     def _n_letters(self) -> np.ndarray:
         return self.chunk.per_text(_LETTER[self.chunk.data])
 
+    def _in_capitals(self) -> np.ndarray:
+        """Texts with more capitals than small letters from A to Z, if the capitals are over half of the letters of all scripts."""
+        found, bounds = self.upper > self.lower, self.chunk.bounds
+        for i in np.flatnonzero(found):
+            text = self.chunk.data[bounds[i]: bounds[i + 1]].tobytes().decode()
+            found[i] = 2 * self.upper[i] > sum(map(str.isalpha, text))
+        return found
+
     def _n_word_bytes(self) -> np.ndarray:
         return np.bincount(self.words.row, weights=self.words.end - self.words.start, minlength=len(self.chunk))
 
@@ -123,7 +131,7 @@ RULES = (
     *BASE_RULES,
     Rule("many_symbols", lambda m: 10 * m.n_symbols > m.n_words),
     Rule("repeated_lines", lambda m: 2 * m.n_dup_lines > m.n_lines),
-    Rule("all_capitals", lambda m: m.upper > m.lower),
+    Rule("all_capitals", lambda m: m.in_capitals),
     Rule("few_letters", lambda m: 2 * m.n_letters < m.n_word_bytes),
 )
 
