@@ -70,17 +70,18 @@ def chunk_fingerprints(chunk: TextChunk, size: int) -> np.ndarray:
     return prints
 
 
-def fingerprints(docs: DataFrame, shingle_words: int, key: str = "doc_id") -> DataFrame:
-    """Key and fingerprint (a signed long) of every document; a null text has fingerprint 0."""
+def fingerprints(docs: DataFrame, shingle_words: int, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Keys (longs) and fingerprint (a signed long) of every document; a null text has fingerprint 0."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [chunk_fingerprints(chunk, shingle_words) for chunk in text_chunks(batch.column(1))]
+            prints = [chunk_fingerprints(chunk, shingle_words) for chunk in text_chunks(batch.column(len(keys)))]
             if prints:
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(prints).view(np.int64))],
-                                                 [key, "fingerprint"])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(np.concatenate(prints).view(np.int64))],
+                                                 [*keys, "fingerprint"])
 
-    return docs.select(F.col(key).cast("long").alias(key), "text").mapInArrow(read, f"{key} long, fingerprint long")
+    return docs.select(*(F.col(k).cast("long").alias(k) for k in keys), "text").mapInArrow(
+        read, ", ".join(f"{k} long" for k in (*keys, "fingerprint")))
 
 
 def _signed(bits: int) -> int:
@@ -149,10 +150,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> D
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Keep one document of each group, the one with the smallest ``doc_id``, with all its columns.
 
-    Of rows that repeat this ``doc_id`` one stays. Rows without ``doc_id`` belong to no group and stay.
+    A document is known by its id and a hash of its text, so different texts under one id
+    are told apart, and those without an id are compared too; they come last in a group.
+    Of rows equal in both one stays.
     """
-    found = near_duplicates(docs, shingle_words, max_distance)
-    first = found.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("__rows"))
-    marked = docs.join(first, "doc_id", "left")
-    single = marked.where("doc_id IS NULL OR __rows = 1")
-    return single.union(marked.where("__rows > 1").dropDuplicates(["doc_id"])).select(*docs.columns)
+    version = F.xxhash64("text")
+    prints = fingerprints(docs.select("doc_id", version.alias("version"), "text"), shingle_words, ("doc_id", "version"))
+    place = F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id").alias("__id"), F.col("version").alias("__version"), "__rows")
+    nodes = store(prints.groupBy("fingerprint", "doc_id", "version").agg(F.count(F.lit(1)).alias("__rows"))
+                  .groupBy("fingerprint").agg(F.min(place).alias("first")).withColumn("node", F.col("fingerprint")), "nodes")
+    found = connected_components(links(nodes, max_distance))
+    first = store(nodes.join(found, "node", "left").groupBy(F.coalesce("component", "node").alias("group"))
+                  .agg(F.min("first").alias("first")).select("first.__id", "first.__version", "first.__rows"), "first")
+    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("__id")) & (version == F.col("__version")))
+    return kept.where("__rows = 1").union(kept.where("__rows > 1").dropDuplicates(["__id", "__version"])).select(*docs.columns)

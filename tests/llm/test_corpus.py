@@ -43,6 +43,15 @@ def test_fingerprints(docs, texts):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(groups)
 
 
+def test_duplicates_are_told_by_id_and_text(spark):
+    # Made-up texts of different words; some share an id, some have none.
+    text = {k: " ".join(f"{k}{i}" for i in range(60)) for k in "abcd"}
+    rows = [(1, text["a"]), (1, text["b"]), (2, text["b"]), (None, text["c"]), (None, text["c"]), (None, text["a"]),
+            (3, text["d"]), (3, text["d"]), (None, text["d"])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 2).collect()
+    assert in_order(kept) == in_order([(1, text["a"]), (1, text["b"]), (None, text["c"]), (3, text["d"])])
+
+
 @pytest.mark.parametrize("crowd", [64, 2])
 @pytest.mark.parametrize("distance", [1, 2])
 def test_links_connect_all_near_fingerprints(spark, monkeypatch, crowd, distance):
