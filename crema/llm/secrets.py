@@ -25,7 +25,9 @@ KNOWN = (
     ("hex", r"[0-9a-f]+", 0, 16, r"[0-9a-f]{16}"),
 )
 RANDOM = "random"
-_LONG_STRING = r"[A-Za-z0-9+/_=-]{20,}"
+#: Characters of a string that the models judge, at least.
+LEAST = 12
+_LONG_STRING = rf"[A-Za-z0-9+/_=-]{{{LEAST},}}"
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
 #: Documents whose words stand for ordinary identifiers, at most; those with the smallest hash of their id.
@@ -134,7 +136,7 @@ def find_secrets(docs: DataFrame, model: list[float], margin: float = MARGIN) ->
     """
     text = F.coalesce("text", F.lit(""))
     searched = docs.withColumn("known", known_secrets(text))
-    strings = F.when(text.rlike(_LONG_STRING), _matches(text, _LONG_STRING, len(KNOWN), 0, 20)).otherwise(F.array().cast(_SPANS))
+    strings = F.when(text.rlike(_LONG_STRING), _matches(text, _LONG_STRING, len(KNOWN), 0, LEAST)).otherwise(F.array().cast(_SPANS))
 
     def reported(s: Column) -> Column:
         known = F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
