@@ -12,12 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crema.llm import bytebpe, maintext, mixing, quality, secrets, simhash, substrings, tokencounts, topk, toxicity
+from crema.llm import alignment, bytebpe, decontamination, maintext, mixing, quality, secrets, simhash, substrings, tokencounts, topk, toxicity
+from crema.llm.storage import store
 from crema.session import configure
 
 #: Words of a repeated passage; words of a shingle and differing bits of linked fingerprints.
 REPEAT_WORDS = 35
 SHINGLE_WORDS, MAX_DISTANCE = 3, 2
+#: Words of a passage that training documents must not share with test items.
+LEAKED_WORDS = 10
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +99,26 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document, and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), SHINGLE_WORDS, MAX_DISTANCE)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat a passage of a test item, and a digest of these items' ids."""
+    index = decontamination.build_index(_table(spark, folder, "documents"))
+    found = decontamination.find_passages(index, _table(spark, folder, "benchmark"), LEAKED_WORDS)
+    items = F.array_sort(F.array_distinct(F.transform("passages", lambda p: p["item_id"].cast("string"))))
+    hit = decontamination.words_covered(F.col("passages"))
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document, and how common its links are in all of them."""
+    with open(_tokenizer_file(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    with open(_tokenizer_file(tokenizers, "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    aligned = alignment.align_tokens(_table(spark, folder, "documents"), definition, model)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = store(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignment")
+    return aligned.drop("links").join(alignment.score_links(aligned), ["block", "row"], "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
