@@ -34,8 +34,8 @@ from crema.llm.pretokens import Pretokens
 from crema.llm.textarrays import chunk_rows, string_buffers
 from crema.llm.tokencounts import letter_classes
 
-BLOCK_BYTES = 4 << 20
-REMEMBERED_WORDS = 500_000
+BLOCK_BYTES = 2 << 20
+REMEMBERED_WORDS = 100_000
 LINKS_AT_ONCE = 4_000_000
 #: Ids of either tokenizer take this many bits of a link's number.
 ID_BITS = 20
