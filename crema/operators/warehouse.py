@@ -38,8 +38,10 @@ def number_in_file(df: DataFrame, file_col: str = "source_file", order_col: str
     A plain ``row_number()`` over the file would put a whole file in one task.
     Instead rows are numbered inside (file, line bucket) groups and offset by the
     row counts of the file's earlier buckets, so a very large file spreads over
-    as many tasks as it has buckets.
+    as many tasks as it has buckets. Rows that are numbered already stay as they are.
     """
+    if out_col in df.columns:
+        return df
     with_bucket = df.withColumn("__bucket", F.floor(F.col(order_col) / bucket))
     counts = with_bucket.groupBy(file_col, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(file_col).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -69,11 +71,11 @@ def fingerprint(columns: list[str]) -> Column:
 _DOUBLE_HASH_COLUMNS: set[str] = set()
 
 
-def keep_first_event(staged: DataFrame, business: list[str]) -> DataFrame:
-    """One row per distinct event, keeping the earliest lineage (file time, path, row)."""
+def keep_first_event(staged: DataFrame, business: list[str], per_file: bool = False) -> DataFrame:
+    """One row per distinct event (of each file, if asked for), keeping the earliest lineage (file time, path, row)."""
     hashed = staged.withColumn("source_row_hash", fingerprint(business))
     lineage = ["file_timestamp", "source_file", "source_row_number"]
-    first = (hashed.groupBy("source_row_hash")
+    first = (hashed.groupBy("source_row_hash", *(["source_file"] if per_file else []))
              .agg(F.min(F.struct(*lineage, *business)).alias("__first")))
     return first.select("source_row_hash", *[F.col(f"__first.{c}").alias(c) for c in lineage + business])
 

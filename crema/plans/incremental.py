@@ -7,11 +7,14 @@ after a failure (or a lost executor) repeats no finished work:
   the cleaned rows to Silver, records every manifest without errors as done,
   and raises :class:`IncompleteRun` when some manifest erred (those stay
   pending for the next run).
-* :func:`run_incremental_load` loads files not yet in the ledger into all four
-  facts: it extends the dimensions (existing keys never change, new members
-  are numbered after the current maximum), appends only events whose digest the
-  fact lacks, and records the files in the ledger last, so a crash before the
-  ledger write is repaired by the next run's anti-join.
+* :func:`clean_new_files` cleans landed files once and stores their rows by the
+  date in the file's name.
+* :func:`run_incremental_load` does that and loads files not yet in the ledger into all
+  four facts, reading only the stored days that hold such files: it extends the
+  dimensions (existing keys never change, new members are numbered after the current
+  maximum), appends only events whose digest the fact lacks, and records the files
+  in the ledger last, so a crash before the ledger write is repaired by the next run's
+  anti-join.
 * :func:`run_backfill` cleans every landed file that has no cleaned output yet.
 """
 
@@ -24,12 +27,12 @@ import uuid
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crema.operators import silver as SV
 from crema.operators import warehouse as W
-from crema.operators.feeds import CLEANING, FEEDS, MESSAGES, PRODUCT, RINSE
+from crema.operators.feeds import CLEANING, FEEDS, MESSAGES, PRODUCT, RINSE, FeedSpec
 from crema.operators.landing import manifest_entries
 from crema.plans.common import shared_file_status, start_run
 from crema.plans.silver import write_silver
@@ -138,26 +141,86 @@ def _save_dimension(spark: SparkSession, gold: str, name: str, built: DataFrame)
     return current_dimension(spark, gold, name).drop("snapshot")
 
 
-def _new_rows(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def new_rows(spark: SparkSession, rows: DataFrame, path: str, keys: tuple[str, ...] = ("source_row_hash",)) -> DataFrame:
     """Fact rows whose event is not stored yet; only the stored months that ``rows`` touch are read."""
     stored = read_stored(spark, path)
     if stored is None:
         return rows
     months = [r.month for r in rows.select("month").distinct().collect()]  # as many as calendar months
-    known = stored.where(F.col("month").isin(months)).select("month", "source_row_hash")
-    return rows.join(known, ["month", "source_row_hash"], "left_anti")
+    known = stored.where(F.col("month").isin(months)).select("month", *keys)
+    return rows.join(known, ["month", *keys], "left_anti")
+
+
+#: So many file names are passed to the scan of raw lines, which can then skip parts of the table.
+FILES_IN_FILTER = 5_000
+
+
+def _lines_of(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Raw lines for cleaning; with few new files, only parts of the table that may hold them are read."""
+    names = [r.bronze_path for r in files.select("bronze_path").limit(FILES_IN_FILTER + 1).collect()]
+    return raw.where(F.col("source_file").isin(names)) if len(names) <= FILES_IN_FILTER else raw
+
+
+def _days(files: DataFrame, category: str) -> list[dt.date]:
+    """Dates in the names of a feed's files; as many as calendar days."""
+    return [r.file_date for r in files.where(F.col("category") == category).select("file_date").distinct().collect()]
+
+
+def clean_new_files(spark: SparkSession, folder: str, root: str, run_time: dt.datetime, before: dt.datetime | None = None,
+                    modified_before: dt.datetime | None = None) -> None:
+    """Clean the accepted files that no earlier run cleaned, and store their rows in ``root/cleaned`` by feed and day.
+
+    ``cleaned_files`` there lists the files with their ``file_date``, the date in their name. ``before`` leaves later files (by
+    the time in their name), ``modified_before`` files changed later on the share, to another run.
+    """
+    t = Tables(spark, folder)
+    place = os.path.join(root, "cleaned")
+    files = shared_file_status(spark, folder).where("reason IS NULL")
+    if before is not None:
+        files = files.where(F.col("file_timestamp") < F.lit(before).cast("timestamp_ntz"))
+    if modified_before is not None:
+        early = t.bronze_files.where(F.col("source_modified_utc") < F.lit(modified_before).cast("timestamp_ntz"))
+        files = files.join(early.select("bronze_path"), "bronze_path", "left_semi")
+    done = read_stored(spark, os.path.join(place, "cleaned_files"))
+    if done is not None:
+        files = files.join(done.select("bronze_path"), "bronze_path", "left_anti")
+    files = materialize(files.withColumn("file_date", F.to_date("file_timestamp")))
+    if files.isEmpty():
+        return
+    for spec in FEED_OF.values():
+        own = files.where(F.col("category") == spec.category)
+        rows = SV.clean_feed(spec, _lines_of(t.read(spec.table), own), t.bronze_files, run_time, own)
+        path = os.path.join(place, spec.table)
+        stored = read_stored(spark, path)
+        if stored is not None:  # a run that broke off may have stored files without listing them
+            known = stored.where(F.col("file_date").isin(_days(files, spec.category))).select("source_file").distinct()
+            rows = rows.join(known, "source_file", "left_anti")
+        (rows.withColumn("file_date", F.to_date("file_timestamp")).hint("rebalance", "file_date")
+         .write.mode("append").partitionBy("file_date").parquet(path))
+    (files.select("bronze_path", "category", "file_timestamp", "file_date").write.mode("append")
+     .parquet(os.path.join(place, "cleaned_files")))
+
+
+def stored_rows(spark: SparkSession, root: str, spec: FeedSpec, files: DataFrame) -> DataFrame | None:
+    """Stored cleaned rows of some of a feed's files; only the days in these files' names are read."""
+    stored = read_stored(spark, os.path.join(root, "cleaned", spec.table))
+    if stored is None:
+        return None
+    names = files.select(F.col("bronze_path").alias("source_file"))
+    return (stored.where(F.col("file_date").isin(_days(files, spec.category))).drop("file_date")
+            .join(names, "source_file", "left_semi"))
 
 
 def run_incremental_load(spark: SparkSession, folder: str, root: str, run_time: dt.datetime | None = None,
-                         before: dt.datetime | None = None,
-                         after_step: Callable[[str], None] | None = None) -> DataFrame:
-    """Load the landed files that the ledger lacks into all four facts; returns the rows inserted per fact and file.
+                         before: dt.datetime | None = None, after_step: Callable[[str], None] | None = None,
+                         modified_before: dt.datetime | None = None) -> DataFrame:
+    """Clean new files, then load those that the ledger lacks into all four facts; returns the rows inserted per fact and file.
 
-    Steps run in this order: dimensions, facts, ledger. A load that stops in between is
+    Steps run in this order: cleaned rows, dimensions, facts, ledger. A load that stops in between is
     repaired by the next one: members keep their keys, and events already stored are not
     added again. ``after_step`` is called with each step's name once it is stored; an
-    error that it raises stops the load there. ``before`` leaves later files (by the time
-    in their name) to another run.
+    error that it raises stops the load there. ``before`` and ``modified_before`` leave files to
+    another run, as for :func:`clean_new_files`.
 
     Cleaning files with texts that cannot be cast are left out, and the run ends with
     :class:`IncompleteRun` once all others are loaded.
@@ -166,44 +229,50 @@ def run_incremental_load(spark: SparkSession, folder: str, root: str, run_time:
     run_time = (run_time or dt.datetime.now()).replace(microsecond=0)
     after_step = after_step or (lambda step: None)
     t = Tables(spark, folder)
+    clean_new_files(spark, folder, root, run_time, before, modified_before)
+    after_step("cleaned")
     gold = os.path.join(root, "gold")
     ledger_path = os.path.join(gold, "file_ledger")
     ledger = read_stored(spark, ledger_path)
-    status = shared_file_status(spark, folder)
-    files = status.where(F.col("reason").isNull())
-    if before is not None:
-        files = files.where(F.col("file_timestamp") < F.lit(before).cast("timestamp_ntz"))
+    files = read_stored(spark, os.path.join(root, "cleaned", "cleaned_files"))
+    nothing = spark.createDataFrame([], "fact string, source_file string, inserted long")
+    if files is None:
+        return nothing
     if ledger is not None:
         files = files.join(ledger.select(F.col("source_file").alias("bronze_path")), "bronze_path", "left_anti")
     files = materialize(files)
 
     staged, rejected = {}, None
     for fact, spec in FEED_OF.items():
-        cleaned = materialize(SV.clean_feed(spec, t.read(spec.table), t.bronze_files, run_time, files))
+        cleaned = stored_rows(spark, root, spec, files)
+        if cleaned is None:  # no file of this feed has rows yet
+            cleaned = SV.clean_feed(spec, t.read(spec.table).where("false"), t.bronze_files, run_time)
         if fact == "cleaning":
             rejected = materialize(W.strict_cast_rejects(cleaned).select("source_file").distinct())
         staged[fact] = materialize(STAGE[fact](cleaned))
     loaded = files.join(rejected.withColumnRenamed("source_file", "bronze_path"), "bronze_path", "left_anti")
 
-    report = None
+    report = nothing
     if ledger is None or not loaded.isEmpty():
-        dims = _load_dimensions(spark, t, gold, staged, run_time)
+        dims = load_dimensions(spark, t, gold, staged, run_time)
         after_step("dimensions")
-        report = _all_of(_load_fact(spark, gold, fact, rows, dims, run_time) for fact, rows in staged.items())
+        report = _all_of(load_fact(spark, gold, fact, rows, dims, run_time) for fact, rows in staged.items())
         after_step("facts")
-        fact_of = F.create_map(*(F.lit(x) for fact, spec in FEED_OF.items() for x in (spec.category, fact)))
-        loaded.select(fact_of[F.col("category")].alias("fact"), F.col("bronze_path").alias("source_file"),
+        loaded.select(fact_of_category(F.col("category")).alias("fact"), F.col("bronze_path").alias("source_file"),
                       F.lit(run_time).cast("timestamp_ntz").alias("loaded_utc")).write.mode("append").parquet(ledger_path)
         after_step("ledger")
-    else:
-        report = spark.createDataFrame([], "fact string, source_file string, inserted long")
     if not rejected.isEmpty():
         raise IncompleteRun("some cleaning files hold texts that cannot be cast; they were left out", report)
     return report
 
 
-def _load_dimensions(spark: SparkSession, t: Tables, gold: str, staged: dict[str, DataFrame],
-                     run_time: dt.datetime) -> dict[str, DataFrame]:
+def fact_of_category(category: Column) -> Column:
+    """The fact that a feed's files are loaded into."""
+    return F.create_map(*(F.lit(x) for fact, spec in FEED_OF.items() for x in (spec.category, fact)))[category]
+
+
+def load_dimensions(spark: SparkSession, t: Tables, gold: str, staged: dict[str, DataFrame],
+                    run_time: dt.datetime) -> dict[str, DataFrame]:
     """Store every dimension with the members that the staged rows add."""
     kept = {fact: rows.where("keep") for fact, rows in staged.items()}
     built = {
@@ -218,12 +287,16 @@ def _load_dimensions(spark: SparkSession, t: Tables, gold: str, staged: dict[str
     return {name: _save_dimension(spark, gold, name, rows) for name, rows in built.items()}
 
 
-def _load_fact(spark: SparkSession, gold: str, fact: str, staged: DataFrame, dims: dict[str, DataFrame],
-               run_time: dt.datetime) -> DataFrame:
-    """Append the events that a fact lacks; returns how many each file gave."""
+def load_fact(spark: SparkSession, gold: str, fact: str, staged: DataFrame, dims: dict[str, DataFrame],
+              run_time: dt.datetime, per_file: bool = False) -> DataFrame:
+    """Append the events that a fact lacks; returns how many each file gave.
+
+    With ``per_file``, an event is stored once for every file that has it, so that files can be taken out again.
+    """
     path = os.path.join(gold, f"fact_{fact}")
-    keyed = FACT[fact](W.load_events(staged, BUSINESS[fact]), dims, run_time)
-    new = materialize(_new_rows(spark, keyed.withColumn("month", F.expr("date_key div 100").cast("int")), path))
+    keyed = FACT[fact](W.keep_first_event(staged.where("keep"), BUSINESS[fact], per_file), dims, run_time)
+    keys = ("source_row_hash", "source_file_path") if per_file else ("source_row_hash",)
+    new = materialize(new_rows(spark, keyed.withColumn("month", F.expr("date_key div 100").cast("int")), path, keys))
     new.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(path)
     return new.groupBy(F.lit(fact).alias("fact"), F.col("source_file_path").alias("source_file")).agg(
         F.count(F.lit(1)).alias("inserted"))
@@ -334,6 +407,33 @@ def refresh_warehouse_incremental(spark: SparkSession, folder: str, root: str |
         "dimension", "code", "surrogate_key", "added_by", F.coalesce("fact_refs", F.lit(0)).alias("fact_refs"))
 
 
+def load_changed_days(spark: SparkSession, folder: str, root: str | None = None,
+                      cut: dt.datetime = dt.datetime(2022, 7, 1)) -> DataFrame:
+    """Load the files that the share had before ``cut``, then the rest, and report every day that the second run changed.
+
+    ``new_files`` were added to the feed's day, which now holds ``stored_rows`` cleaned rows; ``new_events`` came
+    from these files.
+    """
+    root = root or _fresh_root(spark, "changed-days")
+    _report_of(run_incremental_load, spark, folder, root, modified_before=cut)
+    listed = os.path.join(root, "cleaned", "cleaned_files")
+    before = read_stored(spark, listed)
+    before = None if before is None else materialize(before.select("bronze_path"))
+    inserted = materialize(_report_of(run_incremental_load, spark, folder, root))
+    files = spark.read.parquet(listed)
+    if before is not None:
+        files = files.join(before, "bronze_path", "left_anti")
+    files = files.withColumn("fact", fact_of_category(F.col("category")))
+    events = inserted.withColumnRenamed("source_file", "bronze_path")
+    days = files.join(events, ["fact", "bronze_path"], "left").groupBy("fact", "file_date").agg(
+        F.count(F.lit(1)).alias("new_files"), F.coalesce(F.sum("inserted"), F.lit(0)).alias("new_events"))
+    rows = [stored.groupBy(F.lit(fact).alias("fact"), "file_date").agg(F.count(F.lit(1)).alias("stored_rows"))
+            for fact, spec in FEED_OF.items()
+            if (stored := read_stored(spark, os.path.join(root, "cleaned", spec.table))) is not None]
+    return days.join(_all_of(rows), ["fact", "file_date"], "left").select(
+        "fact", "file_date", "new_files", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"), "new_events")
+
+
 class _Stopped(Exception):
     """Stops a load after one of its steps."""
 

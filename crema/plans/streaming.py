@@ -16,6 +16,7 @@ import datetime as dt
 import os
 import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,18 +49,48 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if _exists(spark, path) else None
 
 
-def raw_product_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Raw product lines as a file stream, with the table's own schema."""
+def raw_feed_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
+    """Raw lines of a feed as a file stream, with the table's own schema."""
     t = Tables(spark, folder)
-    reader = spark.readStream.schema(t.product_history.schema)
+    reader = spark.readStream.schema(t.read(table).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    path = f"{t.folder}/product_history.parquet"
+    path = f"{t.folder}/{table}.parquet"
     if _is_dir(spark, path):
         # a table folder: every new part file landing in it is new input
         return reader.parquet(path)
-    # a single-file table: watch its folder, picking product files by name
-    return reader.option("pathGlobFilter", "product_history*.parquet").parquet(t.folder)
+    # a single-file table: watch its folder, picking the table's files by name
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(t.folder)
+
+
+def raw_product_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Raw product lines as a file stream."""
+    return raw_feed_stream(spark, folder, PRODUCT.table, max_files)
+
+
+def process_available(stream: DataFrame, per_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                      stop_after: int | None = None) -> None:
+    """Pass everything that a stream holds now to ``per_batch``, then stop; the next call goes on from the checkpoint.
+
+    ``stop_after`` stops the stream once so many micro-batches are done, whatever input is left.
+    """
+    done: list[int] = []
+    enough = threading.Event()
+
+    def counted(batch: DataFrame, batch_id: int) -> None:
+        per_batch(batch, batch_id)
+        done.append(batch_id)
+        if stop_after is not None and len(done) >= stop_after:
+            enough.set()
+
+    query = (stream.writeStream.foreachBatch(counted).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    while query.isActive and not enough.wait(0.2):
+        pass
+    if enough.is_set():
+        query.stop()
+    else:
+        query.awaitTermination()
 
 
 def clean_product_batch(batch: DataFrame, bronze_files: DataFrame, silver_path: str,
@@ -175,26 +206,13 @@ def run_fact_load_stream(spark: SparkSession, folder: str, root: str, run_time:
     """
     configure(spark)
     bronze_files = Tables(spark, folder).bronze_files
-    stored: list[int] = []
-    enough = threading.Event()
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         staged = W.stage_production(SV.clean_feed(PRODUCT, batch, bronze_files, run_time)).persist()
         load_production_batch(staged, root, run_time)
         staged.unpersist()
-        stored.append(batch_id)
-        if stop_after is not None and len(stored) >= stop_after:
-            enough.set()
 
-    query = (raw_product_stream(spark, folder, files_per_batch).writeStream.foreachBatch(per_batch)
-             .option("checkpointLocation", os.path.join(root, "checkpoint"))
-             .trigger(availableNow=True).start())
-    while query.isActive and not enough.wait(0.2):
-        pass
-    if enough.is_set():
-        query.stop()
-    else:
-        query.awaitTermination()
+    process_available(raw_product_stream(spark, folder, files_per_batch), per_batch, os.path.join(root, "checkpoint"), stop_after)
 
 
 def fact_load_with_restart(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
