@@ -101,13 +101,14 @@ def _blocks(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[
         _, bounds = string_buffers(batch.column(1))
         for i, j in chunk_rows(bounds, BLOCK_BYTES):
             tokens = Pretokens([t or "" for t in batch.column(1).slice(i, j - i).to_pylist()], classes)
-            _, where, number, times = np.unique(tokens.hashes(), return_index=True, return_inverse=True, return_counts=True)
-            order = np.argsort(-times, kind="stable")  # frequent words get small numbers
+            number, distinct = tokens.coded()
+            order = np.argsort(-np.bincount(number, minlength=len(distinct)), kind="stable")  # frequent words get small numbers
             rank = np.empty_like(order)
             rank[order] = np.arange(len(order))
-            numbers, words = pack(rank[number]), tokens.strings(where[order])
-            name = xxhash.xxh3_128_hexdigest(numbers + "\0".join(words).encode())
-            yield name, batch.column(0).slice(i, j - i), np.bincount(tokens.text_of(), minlength=j - i), numbers, words
+            numbers, words = pack(rank[number]), [distinct[k] for k in order.tolist()]
+            keys = batch.column(0).slice(i, j - i)
+            name = xxhash.xxh3_128_hexdigest(numbers + "\0".join([*words, str(keys.to_pylist())]).encode())
+            yield name, keys, np.bincount(tokens.text_of(), minlength=j - i), numbers, words
 
 
 def _number(classes):

@@ -14,13 +14,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-
-from crema.llm.textarrays import SpanHasher, mix
+import pyarrow as pa
+import xxhash
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
-TOKENS_AT_ONCE = 100_000
 
 
 def character_classes(matched: Callable[[str, str], str]) -> np.ndarray:
@@ -69,15 +68,21 @@ class Pretokens:
         start[rest[rest < n]] = True
         return np.flatnonzero(start)
 
+    def coded(self) -> tuple[np.ndarray, list[str]]:
+        """The number of each token's word, and the distinct words; words are compared as strings."""
+        width = np.ones(len(self.points), np.int64)
+        for limit in (0x80, 0x800, 0x10000):
+            width += self.points >= limit
+        at = np.concatenate([[0], np.cumsum(width)])
+        data = self.text.encode()
+        words = pa.Array.from_buffers(pa.large_string(), len(self.start), [
+            None, pa.py_buffer(at[np.append(self.start, len(self.points))]), pa.py_buffer(data)]).dictionary_encode()
+        return words.indices.to_numpy().astype(np.int64), words.dictionary.to_pylist()
+
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each token, worked out for some tokens at a time to bound memory."""
-        parts = [np.zeros(0, dtype=np.uint64)]
-        for i in range(0, len(self.start), TOKENS_AT_ONCE):
-            start, end = self.start[i: i + TOKENS_AT_ONCE], self.end[i: i + TOKENS_AT_ONCE]
-            points = self.points[start[0]: end[-1]]
-            values = mix(points + np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
-            parts.append(SpanHasher(values)(start - start[0], end - start[0]))
-        return np.concatenate(parts)
+        """A 64-bit hash of each token."""
+        number, words = self.coded()
+        return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))[number]
 
     def strings(self, tokens: np.ndarray) -> list[str]:
         """The text of some tokens."""

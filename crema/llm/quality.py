@@ -159,7 +159,10 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample: int =
                     cost[k] += time.perf_counter() - began
         yield pa.RecordBatch.from_pydict({"rule": np.arange(len(rules)), "cost": cost, "gain": gain})
 
-    seen = (docs.select(F.col("text")).limit(sample).mapInArrow(measure, "rule long, cost double, gain double")
+    # Rows are drawn where they lie, so that hardly more than the sample is moved, however many tasks there are.
+    share = 1.5 * sample / max(docs.count(), 1)
+    drawn = docs.select("text").where(F.rand(7) < share).limit(sample)
+    seen = (drawn.mapInArrow(measure, "rule long, cost double, gain double")
             .groupBy("rule").agg(F.sum("cost").alias("cost"), F.sum("gain").alias("gain")).collect())
     found = {r.rule: (r.gain / max(r.cost, 1e-9), -r.cost) for r in seen}
     return tuple(rules[k] for k in sorted(range(len(rules)), key=lambda k: found.get(k, (0.0, 0.0)), reverse=True))

@@ -2,10 +2,13 @@
 
 Known forms are found by patterns. Beyond them, every long string is judged by two
 character Markov models, one of random strings and one of ordinary identifiers: the
-models give each pair of neighbouring characters a log-likelihood ratio, and a string is
-reported if its sum is over a margin. Both are learnt from labelled strings
+models give each pair of neighbouring letters or digits a log-likelihood ratio, and a string
+is reported if its sum is over a margin, which grows with the string. Signs such as ``/``,
+``-`` and ``_`` part a string into words, and pairs with them don't count, so paths, addresses, compounds
+and ruled lines are judged by their words alone. Both models are learnt from labelled strings
 (:func:`train`), for which :func:`samples` takes random strings of common alphabets and the
-words of some documents.
+words of some documents. As other texts use other words, a pair that is rare in the samples
+gets its chance largely from how small letters, capitals and digits follow each other.
 
 Everything is made of SQL functions. Positions count code points; a null text is empty.
 """
@@ -29,15 +32,17 @@ RANDOM = "random"
 LEAST = 12
 _LONG_STRING = rf"[A-Za-z0-9+/_=-]{{{LEAST},}}"
 
-ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
+#: Capitals, small letters and digits.
+CLASSES = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789")
+ALPHABET = "".join(CLASSES)
 #: Documents whose words stand for ordinary identifiers, at most; those with the smallest hash of their id.
 SAMPLE_DOCUMENTS = 5_000
 #: Random strings made for each alphabet.
 RANDOM_STRINGS = 5_000
-#: Weight, in pairs, of a character's own frequency in its chance to follow another.
-BACKING = 8.0
-#: A string is reported if random is e to this power times as likely as ordinary.
-MARGIN = 7.0
+#: Share of a pair's chance that comes from the classes of its characters alone.
+BACKING = 0.6
+#: A string is reported if random is e to this power times as likely as ordinary, and again by each further character.
+MARGIN, MARGIN_PER_CHARACTER = 5.0, 0.1
 
 _SPANS = "array<struct<start:int,kind:int,end:int,text:string>>"
 
@@ -81,9 +86,11 @@ def samples(docs: DataFrame, most: int = SAMPLE_DOCUMENTS, strings: int = RANDOM
     text = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
     word = F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=.-]{4,}"), F.lit(0))).alias("text")
     words = text.select(word).where(~(F.col("text").rlike("[0-9]") & (F.length("text") >= 12))).distinct()
-    # Identifiers join words: camelCase, snake_case, CONSTANT_CASE.
-    styles = F.array("text", F.concat("text", F.initcap("text"), F.initcap("text")), F.concat_ws("_", "text", "text"),
-                     F.upper(F.concat_ws("_", "text", "text")))
+    # Identifiers join words, some with a number: camelCase, CamelCase, CONSTANT_CASE, name2; times have a T between numbers.
+    number = F.pmod(F.hash("text"), F.lit(100)).cast("string")
+    styles = F.array("text", F.concat("text", F.initcap("text"), F.initcap("text")), F.upper("text"),
+                     F.concat(F.upper(F.substring("text", 1, 3)), F.initcap("text")),
+                     F.concat("text", number), F.concat(number, F.lit("T"), number))
     words = words.select(F.explode(styles).alias("text"))
     digest = F.sha2(F.col("id").cast("string"), 512)
     alphabets = F.array(digest, F.upper(digest), F.base64(F.unhex(digest)),
@@ -106,31 +113,37 @@ def train(labelled: DataFrame) -> list[float]:
     places = range(1, size + 1)
     found = pairs.groupBy("a", "b").agg(F.count_if("random").alias("yes"), F.count_if(~F.col("random")).alias("no")).collect()
 
+    kind = [k for k, letters in enumerate(CLASSES) for _ in letters]
+
     def chances(counts: dict[tuple[int, int], int]) -> list[float]:
         after = {a: sum(counts.get((a, b), 0) for b in places) for a in places}
-        total = sum(after.values())
-        single = {b: (sum(counts.get((a, b), 0) for a in places) + 0.5) / (total + size / 2) for b in places}
-        return [(counts.get((a, b), 0) + BACKING * single[b]) / (after[a] + BACKING) for a in places for b in places]
+        follows = [[1.0] * len(CLASSES) for _ in CLASSES]
+        for (a, b), n in counts.items():
+            follows[kind[a - 1]][kind[b - 1]] += n
+        # All characters of a class are taken as equally frequent, whatever the samples prefer.
+        backing = {(x, y): follows[x][y] / sum(follows[x]) / len(CLASSES[y]) for x in range(3) for y in range(3)}
+        return [BACKING * backing[kind[a - 1], kind[b - 1]] + (1 - BACKING) * (
+            counts.get((a, b), 0) / after[a] if after[a] else backing[kind[a - 1], kind[b - 1]]) for a in places for b in places]
 
     random, ordinary = (chances({(r.a, r.b): r[kind] for r in found}) for kind in ("yes", "no"))
     return [log(x) - log(y) for x, y in zip(random, ordinary)]
 
 
 def log_ratio(text: Column, model: list[float]) -> Column:
-    """How much likelier a string of the alphabet is random than ordinary (natural logarithm)."""
+    """How much likelier a string is random than ordinary (natural logarithm); one pass over its characters."""
     table = F.split(F.lit(" ".join(f"{x:.4f}" for x in model)), " ").cast("array<double>")
 
-    def code(i: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), F.substring(text, i, F.lit(1)))
-
-    def add(total: Column, i: Column) -> Column:
-        return total + F.element_at(table, (code(i) - 1) * len(ALPHABET) + code(i + 1))
+    def add(state: Column, character: Column) -> Column:
+        code = F.instr(F.lit(ALPHABET), character)
+        pair = F.element_at(table, F.greatest((state["last"] - 1) * len(ALPHABET) + code, F.lit(1)))
+        return F.struct((state["sum"] + F.when((state["last"] > 0) & (code > 0), pair).otherwise(0.0)).alias("sum"), code.alias("last"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(text) - 1), F.lit(0.0), add)
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("last"))
+    return F.aggregate(F.split(text, ""), start, add)["sum"]
 
 
 def find_secrets(docs: DataFrame, model: list[float], margin: float = MARGIN) -> DataFrame:
-    """``docs`` with ``known`` and ``found``: spans of known forms, and all spans, by start.
+    """``docs`` with ``known`` and ``found`` (in place of columns of these names): spans of known forms, and all spans, by start.
 
     A string that looks random is added where no known form lies in it.
     """
@@ -140,7 +153,7 @@ def find_secrets(docs: DataFrame, model: list[float], margin: float = MARGIN) ->
 
     def reported(s: Column) -> Column:
         known = F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        return ~known & (log_ratio(s["text"], model) > margin)
+        return ~known & (log_ratio(s["text"], model) > margin + MARGIN_PER_CHARACTER * F.length(s["text"]))
 
     more = F.filter(strings, reported)
     return searched.withColumn("found", F.array_sort(F.concat("known", more)))
@@ -163,5 +176,5 @@ def redact(docs: DataFrame, model: list[float], placeholder: str = "[secret]") -
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     whole = F.aggregate("found", begin, step, lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
     cleaned = F.when(F.size("found") > 0, whole).otherwise(F.col("text"))
-    searched = find_secrets(docs.select("*"), model)
-    return searched.withColumn("text", cleaned).select(*docs.columns)
+    searched = find_secrets(docs.select(F.struct("*").alias("doc"), "text"), model)
+    return searched.select(*(cleaned.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
