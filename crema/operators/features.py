@@ -61,6 +61,18 @@ def daily_counts(history: DataFrame, excluded: tuple[int, ...] = EXCLUDED_PRODUC
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def every_day(daily: DataFrame) -> DataFrame:
+    """Daily counts with a row of 0 for every idle day between a series' first and last.
+
+    Each row brings the idle days up to the series' next one, so no series is spread out at once.
+    """
+    after = F.lead("date").over(Window.partitionBy("machine_id", "prod_type").orderBy("date"))
+    days = F.sequence("date", F.greatest(F.date_sub(F.coalesce("after", F.date_add("date", 1)), 1), F.col("date")))
+    return (daily.select("machine_id", "prod_type", "date", "count").withColumn("after", after)
+            .select("machine_id", "prod_type", "count", F.posexplode(days).alias("idle", "date"))
+            .select("machine_id", "prod_type", "date", F.when(F.col("idle") == 0, F.col("count")).otherwise(0).alias("count")))
+
+
 def demand_features(daily: DataFrame) -> DataFrame:
     """Lags, rolling means, trend and calendar features plus the next-seven-rows label."""
     w = Window.partitionBy("machine_id", "prod_type").orderBy("date")

@@ -8,9 +8,14 @@ in the batch: stored rows of other runs are kept, so republishing is idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crema.sources.versions import current_folders, replace_folders
+
 RUN_COLUMN = "prediction_run_date"
 
 
@@ -66,11 +71,25 @@ def key_cleaning(forecast: DataFrame, dim_machine: DataFrame) -> DataFrame:
         "next_cleaning_approx", "urgency", "machine_mae", "machine_rmse", "machine_test_rows", RUN_COLUMN)
 
 
-def write_run(batch: DataFrame, path: str, run_col: str = RUN_COLUMN) -> None:
-    """Replace the batch's runs in a Parquet fact partitioned by run.
+def save_rows(rows: DataFrame, folder: str) -> None:
+    """Write forecast rows, each run in a folder of its own."""
+    rows.write.partitionBy("run").parquet(folder)
+
 
-    Dynamic partition overwrite rewrites only the partitions of runs present in
-    the batch, atomically per partition, and leaves every other run in place.
+def write_run(batch: DataFrame, path: str, run_col: str = RUN_COLUMN, save: Callable[[DataFrame, str], None] = save_rows) -> None:
+    """Replace the batch's runs in a stored prediction fact and keep all others.
+
+    Readers (:func:`read_runs`) see the new rows only once all are written, and then all of them. A publication
+    that stops earlier changes nothing, and what it left is never read. ``save`` writes the rows.
     """
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(run_col).parquet(path))
+    spark, folder = batch.sparkSession, f"rows/{uuid.uuid4().hex}"
+    rows = batch.withColumn("run", F.date_format(run_col, "yyyyMMddHHmmss"))
+    runs = [r.run for r in rows.select("run").distinct().collect()]  # one value a run
+    save(rows, f"{path}/{folder}")
+    replace_folders(spark, path, {run: f"{folder}/run={run}" for run in runs})
+
+
+def read_runs(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of all published runs, or None before the first."""
+    folders = current_folders(spark, path)
+    return spark.read.parquet(*folders.values()) if folders else None

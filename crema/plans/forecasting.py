@@ -20,10 +20,11 @@ from crema.functions.times import round_half_even
 from crema.operators import features as FT
 from crema.operators import forecast as M
 from crema.operators.feeds import CLEANING, PRODUCT
-from crema.operators.publish import write_run
+from crema.operators.publish import read_runs, write_run
 from crema.plans.common import shared_by_run, shared_cleaned, start_run
 from crema.session import checkpoint_dir, configure, materialize
 from crema.sources.tables import Tables, has_stored, read_stored
+from crema.sources.versions import replace_csv
 
 TEST_START = "2022-01-01"
 DEFAULT_RUN = dt.datetime(2023, 1, 1, 4, 0, 0)
@@ -51,12 +52,15 @@ class Forecasts:
 
     Forecasts are always made by models read from storage: those under ``models`` if
     bundles lie there, else newly trained ones, which are saved there first (by default in a
-    fresh folder under the session's checkpoint folder).
+    fresh folder under the session's checkpoint folder). With ``calendar_days``, demand is learnt and
+    forecast over calendar days, idle ones included, instead of days with drinks.
     """
 
     def __init__(self, spark: SparkSession, folder: str, demand_params: M.DemandParams | None = None,
-                 cleaning_params: M.CleaningParams | None = None, models: str | None = None):
+                 cleaning_params: M.CleaningParams | None = None, models: str | None = None,
+                 calendar_days: bool = False):
         configure(spark)
+        self.calendar_days = calendar_days
         self.models = models or os.path.join(checkpoint_dir(spark), f"bundles-{uuid.uuid4().hex[:12]}")
         self.spark = spark
         self.folder = folder
@@ -84,7 +88,7 @@ class Forecasts:
 
     @cached_property
     def demand_features(self) -> DataFrame:
-        return materialize(FT.demand_features(self.daily))
+        return materialize(FT.demand_features(FT.every_day(self.daily) if self.calendar_days else self.daily))
 
     @cached_property
     def demand_split(self) -> DataFrame:
@@ -259,6 +263,11 @@ def demand_features(spark: SparkSession, folder: str) -> DataFrame:
     return Forecasts.of(spark, folder).demand_features.drop("label_end")
 
 
+def demand_features_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand features over calendar days: a day without drinks counts as 0."""
+    return FT.demand_features(FT.every_day(Forecasts.of(spark, folder).daily)).drop("label_end")
+
+
 def cleaning_interval_features(spark: SparkSession, folder: str, training: bool = True) -> DataFrame:
     """Per cleaning start: hours to the next cleaning and features of earlier gaps."""
     f = Forecasts.of(spark, folder)
@@ -405,7 +414,7 @@ def demand_forecast_tracking(spark: SparkSession, folder: str, root: str | None
     write_run(runs.select("run_date", "machine_id", "prod_type", "tier", M.whole_drinks(F.col("prediction")).alias("forecast"),
                           F.coalesce("last_7d_total", F.lit(0)).alias("naive"), "target_7d"), path, "run_date")
     known = F.col("target_7d").isNotNull()
-    return (spark.read.parquet(path).where(F.col("run_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return (read_runs(spark, path).where(F.col("run_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
             .groupBy("run_date", "tier").agg(
         F.count(F.lit(1)).alias("series"), F.count("target_7d").alias("scored"), F.sum("target_7d").cast("long").alias("actual_total"),
         F.avg(F.abs(F.col("target_7d") - F.col("naive"))).alias("naive_mae"),
@@ -489,17 +498,6 @@ def replace_prediction_run(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- scheduled refresh
 
 
-def export_csv(df: DataFrame, path: str, run_time: dt.datetime = DEFAULT_RUN) -> str:
-    """Write the export as one CSV file with a header (a forecast has one row per series).
-
-    Each run writes its own folder ``<path>/run=<run time>-<id>``; the newest folder is
-    the current export, and earlier exports are left in place.
-    """
-    out = os.path.join(path, f"run={run_time:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
-    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(out)
-    return out
-
-
 def _append_history(spark: SparkSession, candidates: DataFrame, path: str, keys: list[str]) -> int:
     stored = read_stored(spark, path)
     new = materialize(candidates if stored is None else FT.append_new_keys(stored, candidates, keys))
@@ -520,18 +518,18 @@ def _refresh(spark: SparkSession, folder: str, root: str | None, kind: str, run_
         appended = _append_history(spark, f.demand_history, os.path.join(root, "demand_history"),
                                    ["machine_id", "timestamp", "prod_type"])
         fc = materialize(f.forecast_demand(run_time))
-        export_csv(fc, os.path.join(root, "export", "demand_forecast"), run_time)
+        replace_csv(fc, os.path.join(root, "export", "demand_forecast.csv"))
         ensure_no_orphans(orphans({"demand": fc}, wh.dim_machine, wh.dim_product))
         write_run(key_demand(fc, wh.dim_machine, wh.dim_product), os.path.join(root, "fact_demand_prediction"))
-        fact = spark.read.parquet(os.path.join(root, "fact_demand_prediction"))
+        fact = read_runs(spark, os.path.join(root, "fact_demand_prediction"))
     else:
         appended = _append_history(spark, f.cleaning_history, os.path.join(root, "cleaning_history"),
                                    ["machine_id", "timestamp_start"])
         fc = materialize(f.forecast_cleaning(run_time))
-        export_csv(fc, os.path.join(root, "export", "cleaning_forecast"), run_time)
+        replace_csv(fc, os.path.join(root, "export", "cleaning_forecast.csv"))
         ensure_no_orphans(orphans({"cleaning": fc}, wh.dim_machine, wh.dim_product))
         write_run(key_cleaning(fc, wh.dim_machine), os.path.join(root, "fact_cleaning_prediction"))
-        fact = spark.read.parquet(os.path.join(root, "fact_cleaning_prediction"))
+        fact = read_runs(spark, os.path.join(root, "fact_cleaning_prediction"))
     report = [("history_appended", appended), ("forecast_rows", fc.count()), ("published_rows", fact.count())]
     return spark.createDataFrame(report, "step string, rows long")
 

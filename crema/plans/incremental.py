@@ -7,8 +7,8 @@ after a failure (or a lost executor) repeats no finished work:
   the cleaned rows to Silver, records every manifest without errors as done,
   and raises :class:`IncompleteRun` when some manifest erred (those stay
   pending for the next run).
-* :func:`clean_new_files` cleans landed files once and stores their rows by the
-  date in the file's name.
+* :func:`clean_new_files` cleans landed files once and stores their rows in order of
+  the dates in the files' names.
 * :func:`run_incremental_load` does that and loads files not yet in the ledger into all
   four facts, reading only the stored days that hold such files: it extends the
   dimensions (existing keys never change, new members are numbered after the current
@@ -138,7 +138,8 @@ def _save_dimension(spark: SparkSession, gold: str, name: str, built: DataFrame)
             built = W.upsert_dimension(stored, built, natural, key, [c for c in built.columns if c not in (natural, key)])
     built.withColumn("snapshot", F.lit(number)).write.mode("append").partitionBy("snapshot").parquet(
         os.path.join(gold, f"dim_{name}"))
-    return current_dimension(spark, gold, name).drop("snapshot")
+    saved = current_dimension(spark, gold, name)
+    return built if saved is None else saved.drop("snapshot")  # nothing is stored while a dimension has no members
 
 
 def new_rows(spark: SparkSession, rows: DataFrame, path: str, keys: tuple[str, ...] = ("source_row_hash",)) -> DataFrame:
@@ -152,7 +153,7 @@ def new_rows(spark: SparkSession, rows: DataFrame, path: str, keys: tuple[str, .
 
 
 #: So many file names are passed to the scan of raw lines, which can then skip parts of the table.
-FILES_IN_FILTER = 5_000
+FILES_IN_FILTER = 200
 
 
 def _lines_of(raw: DataFrame, files: DataFrame) -> DataFrame:
@@ -161,14 +162,18 @@ def _lines_of(raw: DataFrame, files: DataFrame) -> DataFrame:
     return raw.where(F.col("source_file").isin(names)) if len(names) <= FILES_IN_FILTER else raw
 
 
-def _days(files: DataFrame, category: str) -> list[dt.date]:
-    """Dates in the names of a feed's files; as many as calendar days."""
-    return [r.file_date for r in files.where(F.col("category") == category).select("file_date").distinct().collect()]
+def _of_days(stored: DataFrame, files: DataFrame, category: str) -> DataFrame:
+    """Stored rows of the days in the names of some of a feed's files; the scan leaves out other months, and parts without these days."""
+    days = [r.file_date for r in files.where(F.col("category") == category).select("file_date").distinct().collect()]
+    if not days:
+        return stored.where("false")
+    months, listed = sorted({d.year * 100 + d.month for d in days}), ", ".join(f"date'{d}'" for d in sorted(days))
+    return stored.where(F.col("file_month").isin(months) & F.expr(f"file_date IN ({listed})"))
 
 
 def clean_new_files(spark: SparkSession, folder: str, root: str, run_time: dt.datetime, before: dt.datetime | None = None,
                     modified_before: dt.datetime | None = None) -> None:
-    """Clean the accepted files that no earlier run cleaned, and store their rows in ``root/cleaned`` by feed and day.
+    """Clean the accepted files that no earlier run cleaned, and store their rows in ``root/cleaned`` by feed and month, in order of days.
 
     ``cleaned_files`` there lists the files with their ``file_date``, the date in their name. ``before`` leaves later files (by
     the time in their name), ``modified_before`` files changed later on the share, to another run.
@@ -193,10 +198,11 @@ def clean_new_files(spark: SparkSession, folder: str, root: str, run_time: dt.da
         path = os.path.join(place, spec.table)
         stored = read_stored(spark, path)
         if stored is not None:  # a run that broke off may have stored files without listing them
-            known = stored.where(F.col("file_date").isin(_days(files, spec.category))).select("source_file").distinct()
+            known = _of_days(stored, files, spec.category).select("source_file").distinct()
             rows = rows.join(known, "source_file", "left_anti")
-        (rows.withColumn("file_date", F.to_date("file_timestamp")).hint("rebalance", "file_date")
-         .write.mode("append").partitionBy("file_date").parquet(path))
+        day = F.to_date("file_timestamp")
+        (rows.withColumns({"file_date": day, "file_month": F.year(day) * 100 + F.month(day)}).hint("rebalance", "file_month")
+         .sortWithinPartitions("file_month", "file_date").write.mode("append").partitionBy("file_month").parquet(path))
     (files.select("bronze_path", "category", "file_timestamp", "file_date").write.mode("append")
      .parquet(os.path.join(place, "cleaned_files")))
 
@@ -207,8 +213,7 @@ def stored_rows(spark: SparkSession, root: str, spec: FeedSpec, files: DataFrame
     if stored is None:
         return None
     names = files.select(F.col("bronze_path").alias("source_file"))
-    return (stored.where(F.col("file_date").isin(_days(files, spec.category))).drop("file_date")
-            .join(names, "source_file", "left_semi"))
+    return _of_days(stored, files, spec.category).drop("file_date", "file_month").join(names, "source_file", "left_semi")
 
 
 def run_incremental_load(spark: SparkSession, folder: str, root: str, run_time: dt.datetime | None = None,

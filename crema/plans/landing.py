@@ -7,8 +7,12 @@ which the tests compare with the Spark result.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import itertools
+import os
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crema.operators import landing as L
+from crema.plans.incremental import IncompleteRun
 from crema.session import checkpoint_dir, configure, materialize
+from crema.sources.raw_files import read_files, record_lines, unreadable
 from crema.sources.tables import Tables, read_stored
 
 
@@ -177,36 +183,73 @@ FROM g
 # --------------------------------------------------------------------------- landing run
 
 
-def _copy_partition(batches, share_root: str, bronze_root: str):
-    """Copy each planned file unchanged, keep its modification time, stamp the copy time."""
-    import os
+class BrokenCopy(RuntimeError):
+    """A copy whose bytes differ from its source."""
 
-    import pandas as pd
+
+def _file_at(root: str, path: str):
+    """Filesystem and path of a file below a folder or URI."""
     from pyarrow import fs
 
+    return fs.FileSystem.from_uri(os.path.join(root if "://" in root else os.path.abspath(root), path))
+
+
+def _digest(stream, out=None) -> str:
+    """SHA-256 of a stream, which is also written to ``out``."""
+    digest = hashlib.sha256()
+    while chunk := stream.read(1 << 20):
+        digest.update(chunk)
+        if out is not None:
+            out.write(chunk)
+    return digest.hexdigest()
+
+
+def _copy_partition(batches, share_root: str, bronze_root: str):
+    """Copy each planned file under a hidden name, and read the copy again to compare it with what was sent."""
+    import pandas as pd
+
     for pdf in batches:
-        copied = []
-        for src, dst, mtime in zip(pdf["source_path"], pdf["bronze_path"], pdf["source_lastwrite_utc"]):
+        parts, copied = [], []
+        for src, dst in zip(pdf["source_path"], pdf["bronze_path"]):
             # '//host/site/outbox/name' on the share is 'site/outbox/name' under share_root
-            relative = src.split("/", 3)[3] if src.startswith("//") else src.lstrip("/")
-            source, src_path = fs.FileSystem.from_uri(os.path.join(os.path.abspath(share_root)
-                                                                   if "://" not in share_root else share_root,
-                                                                   relative))
-            target, dst_path = fs.FileSystem.from_uri(os.path.join(os.path.abspath(bronze_root)
-                                                                   if "://" not in bronze_root else bronze_root,
-                                                                   dst))
-            target.create_dir(os.path.dirname(dst_path), recursive=True)
-            with source.open_input_stream(src_path) as inp, target.open_output_stream(dst_path) as out:
-                while True:
-                    chunk = inp.read(1 << 20)
-                    if not chunk:
-                        break
-                    out.write(chunk)
-            if isinstance(target, fs.LocalFileSystem) and mtime is not None and not pd.isna(mtime):
-                stamp = pd.Timestamp(mtime).tz_localize("UTC").timestamp()
-                os.utime(dst_path, (stamp, stamp))
-            copied.append(dt.datetime.utcnow().replace(microsecond=0))
-        yield pdf.assign(copied_utc=pd.to_datetime(copied) if copied else pd.Series([], dtype="datetime64[ns]"))
+            source, src_path = _file_at(share_root, src.split("/", 3)[3] if src.startswith("//") else src.lstrip("/"))
+            part = os.path.join(os.path.dirname(dst), f".{os.path.basename(dst)}.{uuid.uuid4().hex}.part")
+            target, part_path = _file_at(bronze_root, part)
+            target.create_dir(os.path.dirname(part_path), recursive=True)
+            with source.open_input_stream(src_path) as sent, target.open_output_stream(part_path) as out:
+                expected = _digest(sent, out)
+            with target.open_input_stream(part_path) as stored:
+                if _digest(stored) != expected:
+                    raise BrokenCopy(f"{part_path} differs from {src_path}")
+            parts.append(part)
+            copied.append(dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None))
+        yield pdf.assign(part=parts, copied_utc=pd.Series(copied, dtype="datetime64[us]"))
+
+
+#: Copies whose names and times are set at once; the storage only changes its listing for them.
+RENAMES_AT_ONCE = 32
+
+
+def _publish(spark: SparkSession, copied: DataFrame, bronze_root: str) -> None:
+    """Give complete copies the modification time of their source, then their final name, which makes them visible."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    root = hadoop.Path(bronze_root if "://" in bronze_root else f"file://{os.path.abspath(bronze_root)}")
+    files, context = root.getFileSystem(conf), hadoop.FileContext.getFileContext(root.toUri(), conf)
+
+    def publish(row) -> None:
+        part, final = hadoop.Path(root, row.part), hadoop.Path(root, row.bronze_path)
+        if row.source_lastwrite_utc is not None:
+            files.setTimes(part, int(row.source_lastwrite_utc.replace(tzinfo=dt.timezone.utc).timestamp() * 1000), -1)
+        if not files.rename(part, final):  # a stopped run left a file there
+            context.rename(part, final, replace)
+
+    rows = copied.select("part", "bronze_path", "source_lastwrite_utc").toLocalIterator()
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        while batch := list(itertools.islice(rows, 100 * RENAMES_AT_ONCE)):
+            list(pool.map(publish, batch))
 
 
 def _land(spark: SparkSession, folder: str, root: str, run_time: dt.datetime, until: dt.datetime | None = None,
@@ -257,17 +300,49 @@ def run_landing(spark: SparkSession, folder: str, share_root: str, bronze_root:
                 run_time: dt.datetime | None = None) -> DataFrame:
     """Copy new and changed feed files from the share into the bronze zone; returns what was copied.
 
+    A copy is written under a hidden name, compared with its source, given the source's modification time and only then
+    renamed, so a file that is visible is complete.
+
     The run's manifests are appended to ``<bronze_root>/manifests`` in the form that the
     cleaning jobs read; the next run copies nothing that they list.
     """
     def copy(plan: DataFrame) -> DataFrame:
-        schema = T.StructType([*plan.schema.fields, T.StructField("copied_utc", T.TimestampNTZType())])
-        return plan.mapInPandas(lambda batches: _copy_partition(batches, share_root, bronze_root), schema)
+        schema = T.StructType([*plan.schema.fields, T.StructField("part", T.StringType()), T.StructField("copied_utc", T.TimestampNTZType())])
+        copied = materialize(plan.mapInPandas(lambda batches: _copy_partition(batches, share_root, bronze_root), schema))
+        _publish(spark, copied, bronze_root)
+        return copied.drop("part")
 
     run_time = (run_time or dt.datetime.now()).replace(microsecond=0)
     return _land(spark, folder, bronze_root.rstrip("/"), run_time, copy=copy)[0]
 
 
+#: A failed run names so many of its failures.
+FAILURES_SHOWN = 15
+
+
+def land_and_check(spark: SparkSession, folder: str, share_root: str, bronze_root: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Land the share's new files, then read each copy and tell whether cleaning can use it.
+
+    One row per copied file with the size, time and SHA-256 of the copy; ``status`` is ``read``, or why the file can't be
+    read. Unreadable files keep no other file from landing, but end the run with :class:`IncompleteRun`.
+    """
+    copied = run_landing(spark, folder, share_root, bronze_root, run_time)
+    if copied.isEmpty():
+        return spark.createDataFrame([], "source_path string, bronze_path string, size_bytes long, modified_utc timestamp_ntz, "
+                                         "sha256 string, status string, records long")
+    files = read_files(spark, bronze_root, "*.dat").join(copied.select("source_path", "bronze_path"), "bronze_path")
+    report = materialize(files.select(
+        "source_path", "bronze_path", F.col("size_bytes"), "modified_utc", F.sha2("content", 256).alias("sha256"),
+        F.coalesce(unreadable(F.col("content")), F.lit("read")).alias("status"),
+        F.size(record_lines(F.col("content"))).cast("long").alias("records")))
+    failed = report.where("status != 'read'")
+    first = failed.orderBy("bronze_path").limit(FAILURES_SHOWN).collect()
+    if first:
+        shown = ", ".join(f"{r.bronze_path} ({r.status})" for r in first)
+        raise IncompleteRun(f"{failed.count()} landed files can't be read: {shown}", report)
+    return report
+
+
 def land_repeated_runs(spark: SparkSession, folder: str, root: str | None = None,
                        cut: dt.datetime = dt.datetime(2023, 1, 1)) -> DataFrame:
     """Three landing runs in a row, the first before files changed at ``cut`` or later appeared on the share.

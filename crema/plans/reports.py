@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crema.functions.times import seconds_between
+from crema.functions.times import date_of_key, seconds_between
 from crema.operators import landing as L
 from crema.operators.files import site_of
 from crema.plans.warehouse import Warehouse
@@ -115,3 +117,71 @@ def late_arrivals_backlog(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     t = Tables(spark, folder)
     return late_backlog(t.file_listing, t.bronze_files, t.batch_manifests)
+
+
+# --------------------------------------------------------------------------- across the facts
+
+
+def machine_day_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """What every machine did on each day, from all four facts."""
+    wh = Warehouse.of(spark, folder)
+    faults = wh.dim_status.where("dimension = 'stop_reason' AND is_error").select(F.col("status_key").alias("stop_key"), F.lit(True).alias("fault"))
+    severe = wh.dim_alert.where("severity IN ('High', 'Critical')").select("alert_type_key", F.lit(True).alias("severe"))
+    rows = F.count(F.lit(1))
+    counts = {
+        "production": (wh.fact_production.join(faults, "stop_key", "left"),
+                       {"drinks": rows, "milk_drinks": F.count_if("is_milk_event"), "faulted_drinks": F.count("fault")}),
+        "cleaning": (wh.fact_cleaning, {"cleanings": rows, "cleaning_sec": F.sum("duration_sec")}),
+        "rinse": (wh.fact_rinse, {"rinses": rows}),
+        "alerts": (wh.fact_alerts.join(severe, "alert_type_key", "left"), {"alerts": rows, "severe_alerts": F.count("severe")}),
+    }
+    names = [name for _, sums in counts.values() for name in sums]
+    # Each fact is reduced to its machines and days before they meet.
+    parts = [fact.groupBy("machine_key", "date_key").agg(*(v.alias(k) for k, v in sums.items())) for fact, sums in counts.values()]
+    days = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("machine_key", "date_key").agg(
+        *(F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names))
+    return days.join(wh.dim_machine.select("machine_key", "machine_id"), "machine_key").select(
+        "machine_id", date_of_key(F.col("date_key")).alias("event_date"), *names)
+
+
+def time_of_day_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The time dimension with the events of each fact on every minute of the day."""
+    wh = Warehouse.of(spark, folder)
+    out = wh.dim_time
+    for fact, name in (("production", "drinks"), ("cleaning", "cleanings"), ("rinse", "rinses"), ("alerts", "alerts")):
+        out = out.join(wh.fact(fact).groupBy("time_key").agg(F.count(F.lit(1)).alias(name)), "time_key", "left").na.fill(0, [name])
+    return out
+
+
+SEVERITIES = ("Critical", "High", "Medium", "Low", "Unknown")
+
+
+def fault_stop_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The last message a machine had sent before each drink that a fault stopped.
+
+    The last message is sought within the day first and then among the days before, so a busy machine's history is
+    spread over many tasks.
+    """
+    wh = Warehouse.of(spark, folder)
+    machines = wh.dim_machine.select("machine_key", "machine_id")
+    faults = wh.dim_status.where("dimension = 'stop_reason' AND is_error").select(F.col("status_key").alias("stop_key"))
+    stops = (wh.fact_production.join(faults, "stop_key", "left_semi").groupBy("machine_key", F.col("source_timestamp").alias("time"))
+             .agg(F.count(F.lit(1)).alias("drinks")))
+    place = F.array_position(F.array(*map(F.lit, SEVERITIES)), F.col("severity"))
+    messages = (wh.fact_alerts.join(wh.dim_alert.select("alert_type_key", "alert_code", "severity"), "alert_type_key")
+                .groupBy("machine_key", F.col("source_timestamp").alias("time"))
+                .agg(F.array_sort(F.collect_set("alert_code")).alias("codes"), F.min_by("severity", place).alias("severity")))
+
+    day = F.to_date("time").alias("day")
+    events = messages.select("machine_key", day, "time", F.col("time").alias("sent"), F.lit(None).cast("long").alias("drinks")).unionByName(
+        stops.select("machine_key", day, "time", F.lit(None).cast("timestamp_ntz").alias("sent"), "drinks"))
+    # A message of the same second comes before the stop.
+    within = Window.partitionBy("machine_key", "day").orderBy("time", F.col("drinks").asc_nulls_first())
+    before = Window.partitionBy("machine_key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = events.groupBy("machine_key", "day").agg(F.max("sent").alias("sent")).select(
+        "machine_key", "day", F.max("sent").over(before).alias("earlier"))
+    found = (events.withColumn("today", F.last("sent", ignorenulls=True).over(within)).where("drinks IS NOT NULL")
+             .join(earlier, ["machine_key", "day"]).withColumn("message_at", F.coalesce("today", "earlier")))
+    return (found.join(messages.withColumnRenamed("time", "message_at"), ["machine_key", "message_at"], "left").join(machines, "machine_key")
+            .select("machine_id", F.col("time").alias("stopped_at"), "drinks", "message_at",
+                    seconds_between(F.col("message_at"), F.col("time")).alias("seconds_before"), "codes", "severity"))

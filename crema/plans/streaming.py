@@ -27,6 +27,7 @@ from crema.functions.times import date_key
 from crema.operators.feeds import PRODUCT
 from crema.operators.files import file_status
 from crema.session import checkpoint_dir, configure, materialize
+from crema.sources.raw_files import ANY_AGE, file_records, stream_files
 from crema.sources.tables import Tables
 
 DIGEST_COLUMN = "row_digest"
@@ -52,7 +53,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def raw_feed_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """Raw lines of a feed as a file stream, with the table's own schema."""
     t = Tables(spark, folder)
-    reader = spark.readStream.schema(t.read(table).schema)
+    reader = spark.readStream.schema(t.read(table).schema).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = f"{t.folder}/{table}.parquet"
@@ -93,6 +94,20 @@ def process_available(stream: DataFrame, per_batch: Callable[[DataFrame, int], N
         query.awaitTermination()
 
 
+def read_new_files(spark: SparkSession, folder: str, root: str, columns: list[str], glob: str = "*.dat") -> DataFrame:
+    """Read the raw files that arrived in a folder since the last call; returns the records of all files read so far.
+
+    Records are kept in ``root/records`` as :func:`crema.sources.raw_files.file_records` gives them, with a row and a reason for
+    each unreadable file. Each file is read once, also when a run was stopped: the sink lists what belongs to a finished micro-batch.
+    """
+    configure(spark)
+    path = os.path.join(root, "records")
+    query = (file_records(stream_files(spark, folder, glob), columns).writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", os.path.join(root, "checkpoint")).option("path", path).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(path)
+
+
 def clean_product_batch(batch: DataFrame, bronze_files: DataFrame, silver_path: str,
                         run_time: dt.datetime | None = None) -> DataFrame:
     """Clean one micro-batch and keep only lines not yet in the Silver table."""

@@ -12,7 +12,7 @@ always do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,6 +80,60 @@ def read_feed_files(spark: SparkSession, spec: FeedSpec, paths: str | list[str],
         F.get(values, F.array_position("names", c) - 1).alias(c) for c in raw_columns(spec)])
 
 
+def read_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """Files under ``root`` with their bytes: ``bronze_path`` (below the root), size, modification time and ``content``."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(root)
+    return found.select(_relative(F.col("path"), root).alias("bronze_path"), F.col("length").alias("size_bytes"),
+                        F.col("modificationTime").cast("timestamp_ntz").alias("modified_utc"), "content")
+
+
+def unreadable(content: Column) -> Column:
+    """Why a file's bytes can't be cleaned, or null."""
+    return F.when(~F.is_valid_utf8(content.cast("string")), F.lit("not_utf8"))
+
+
+def record_lines(content: Column) -> Column:
+    """The records after a file's header, in file order; none if the file is unreadable."""
+    lines = F.filter(F.split(content.cast("string"), "\r?\n"), lambda line: line != "")
+    return F.when(unreadable(content).isNull() & (F.size(lines) > 1), F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1)))).otherwise(
+        F.array().cast("array<string>"))
+
+
+def quoted_fields(line: Column) -> Column:
+    """Fields of a line that may be quoted: separators inside quotes belong to the field, doubled quotes are one."""
+    parts = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(';("[^"]*+(?:""[^"]*+)*+"|[^;]*+)'), 1)
+    return F.transform(parts, lambda p: F.when(
+        p.startswith('"'), F.replace(p.substr(F.lit(2), F.length(p) - 2), F.lit('""'), F.lit('"'))).otherwise(p))
+
+
+#: Streams take files however old they are; by default, files over a week older than the newest are passed over.
+ANY_AGE = "36500d"
+
+
+def stream_files(spark: SparkSession, folder: str, glob: str = "*.dat", files_per_batch: int | None = None) -> DataFrame:
+    """Files as they arrive under a folder, each once, with their bytes."""
+    reader = (spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", glob).option("maxFileAge", ANY_AGE))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(folder).select(_relative(F.col("path"), folder).alias("source_file"), "content")
+
+
+def file_records(files: DataFrame, columns: list[str]) -> DataFrame:
+    """The records of whole files (``source_file``, ``content``), bound to each file's header.
+
+    ``record_no`` counts a file's records from 1; a column that the header lacks is null. An unreadable
+    file gives one row without a record, whose ``reason`` tells why.
+    """
+    text, bad = F.col("content").cast("string"), unreadable(F.col("content"))
+    lines = F.when(bad.isNotNull(), F.array(F.lit(None).cast("string"))).otherwise(record_lines(F.col("content")))
+    rows = files.select("source_file", header_names(F.get(F.split(text, "\r?\n", 2), F.lit(0))).alias("names"), bad.alias("reason"),
+                        F.posexplode(lines).alias("pos", "line"))
+    fields = rows.select("source_file", F.when(F.col("reason").isNull(), F.col("pos") + 1).cast("long").alias("record_no"), "names",
+                         "reason", quoted_fields(F.col("line")).alias("fields"))
+    return fields.select("source_file", "record_no", *(F.get("fields", F.array_position("names", c) - 1).alias(c) for c in columns), "reason")
+
+
 def list_files(spark: SparkSession, root: str, glob: str = "*.dat") -> DataFrame:
     """Files under ``root`` with size and modification time; contents are not read."""
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")

@@ -102,3 +102,27 @@ def test_backfill_cleans_one_file_and_never_twice(spark, small):
     assert incremental.run_backfill(spark, small, root, only=file.bronze_path).isEmpty()
     tables = [read_stored(spark, os.path.join(root, "silver", name)) for name in os.listdir(os.path.join(root, "silver"))]
     assert sum(t.count() for t in tables if t is not None) == file.cleaned_rows
+
+
+def test_a_load_reads_only_the_days_of_new_files(spark, small):
+    """Facts come from stored cleaned rows, and days without new files are left out of the scan."""
+    import datetime as dt
+
+    root = tempfile.mkdtemp(prefix="crema-days-")
+    cut = dt.datetime(2022, 7, 1)
+    report = incremental.load_changed_days(spark, small, root, cut).collect()
+    whole = warehouse.Warehouse.of(spark, small)
+    for fact in FACTS:
+        assert len(stored_events(spark, root, fact)) == whole.events(fact).count()
+    listed = spark.read.parquet(f"{root}/cleaned/cleaned_files")
+    new = listed.join(whole.tables.bronze_files.where(f"source_modified_utc >= timestamp_ntz'{cut}'"), "bronze_path", "left_semi")
+    assert sum(r.new_files for r in report) == new.count()
+    spec = incremental.FEED_OF["production"]
+    days = {r.file_date for r in report if r.fact == "production"}
+    files = incremental.stored_rows(spark, root, spec, new.where(f"category = '{spec.category}'"))
+    months = {int(f.split("file_month=")[1][:6]) for f in files.select("machine_id").inputFiles() if "file_month=" in f}
+    assert months == {d.year * 100 + d.month for d in days}
+    everything = spark.read.parquet(f"{root}/cleaned/{spec.table}")
+    assert months < {r.file_month for r in everything.select("file_month").distinct().collect()}
+    assert {r.file_date: r.stored_rows for r in report if r.fact == "production" and r.stored_rows} == {
+        r.file_date: r["count"] for r in everything.groupBy("file_date").count().collect() if r.file_date in days}
