@@ -25,7 +25,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S)
+#: An attribute's value ends at its closing quote or, without quotes, at white space. A tag that nothing closes ends with the page,
+#: so every character is read once.
+_ATTRIBUTES = r"""(?:[^\s>=/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+|[\s/=]++)*+"""
+_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.S)
 _RAW = {name: re.compile(rf"</{name}[\s/>]", re.I) for name in ("script", "style", "textarea", "title", "xmp", "iframe", "noembed")}
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
@@ -40,7 +43,7 @@ _BOILERPLATE = frozenset(("ad ads advert adverts advertisement advertising banne
                           "gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login comment comments "
                           "disqus respond replies discussion sidebar sidebars menu navbar nav navigation breadcrumb breadcrumbs pagination "
                           "pager footer masthead share sharing social related recommended recommendations widget widgets toolbar "
-                          "complementary contentinfo search tags skip").split())
+                          "complementary contentinfo skip").split())
 #: Start tags that end an open element of these names, when no element of the third kind lies between.
 _CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}),

@@ -59,7 +59,7 @@ def _copies(place: Column, expected: Column, source: Column, seed: int) -> Colum
 
 def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
              seed: int = 17) -> DataFrame:
-    """``docs`` with ``mix``, a struct of ``size``, ``source_size``, ``target`` and ``copies``.
+    """``docs`` with ``mix`` (in place of a column of that name), a struct of ``size``, ``source_size``, ``target`` and ``copies``.
 
     A document's size is its number of words; a null text has none. The choice depends
     only on the documents and the seed. A document without words adds nothing to its
@@ -87,12 +87,12 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float
     place = F.col("__at.before") + F.row_number().over(Window.partitionBy(_SOURCE, _SIZE, _SLOT).orderBy("doc_id"))
     expected = F.when(F.col("__at.source_size") > 0, F.col("__at.target") / F.col("__at.source_size")).otherwise(0.0)
     return sized.join(at_slot, [_SOURCE, _SIZE, _SLOT]).withColumn("__copies", _copies(
-        place, expected, F.col(_SOURCE), seed)).select(*(F.col(f"`{c}`") for c in docs.columns), F.struct(
+        place, expected, F.col(_SOURCE), seed)).select(*(F.col(f"`{c}`") for c in docs.columns if c != "mix"), F.struct(
             F.col(_SIZE).alias("size"), "__at.source_size", "__at.target", F.col("__copies").alias("copies")).alias("mix"))
 
 
 def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: every document as many times as :func:`plan_mix` says, with its columns."""
-    plan = plan_mix(docs, **settings).where("mix.copies > 0")
+    plan = plan_mix(docs.withColumnRenamed("mix", "__own_mix"), **settings).where("mix.copies > 0")
     copy = F.explode(F.sequence(F.lit(1), F.col("mix.copies").cast("int")))
-    return plan.select("*", copy.alias("__copy")).drop("mix", "__copy")
+    return plan.select("*", copy.alias("__copy")).drop("mix", "__copy").withColumnRenamed("__own_mix", "mix")

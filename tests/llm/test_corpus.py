@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 from helpers_llm import in_order
+from pyspark.sql import functions as F
 
 from crema.llm import bytebpe, components, maintext, mixing, quality, secrets, simhash, substrings, tokencounts, topk, toxicity
 
@@ -140,3 +141,10 @@ def test_empty_tables(spark, docs):
                    secrets.find_secrets(none, secrets.train(secrets.samples(none, strings=5))), maintext.extract_main_text(pages)):
         assert result.count() == 0
     assert {r.score for r in toxicity.score(docs, None).collect()} == {0.0}
+
+
+def test_mixing_keeps_a_column_of_the_same_name(docs):
+    named = docs.withColumn("mix", F.col("doc_id") * 2)
+    mixed = mixing.mix_documents(named)
+    assert mixed.columns == named.columns and mixed.where("mix <> doc_id * 2").isEmpty()
+    assert mixing.plan_mix(named).where("mix.size IS NULL").isEmpty()
