@@ -60,7 +60,7 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest inner products of every fiftieth embedding with all others, in 1/256 steps."""
     step = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 256).cast("double")))
     vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), step.alias("items"))
-    return topk.top_products(vectors, vectors.where("id % 50 = 0"), 5)
+    return topk.top_products(vectors, "id % 50 = 0", 5)
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -17,19 +17,21 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crema.llm.storage import store
 
-#: Rows of a block, and of the longest vectors that give the first threshold.
-VECTORS, QUERIES, LONGEST = 8192, 2048, 4096
+#: Rows of a block, and of the longest vectors that give the first threshold. A vector is sent once for each block
+#: of queries that may need it, so blocks of queries are as large as those of vectors.
+VECTORS, QUERIES, LONGEST = 8192, 8192, 4096
 #: Length classes for each doubling of the length.
 CLASSES = 4
 #: Local cosine threshold from which coordinates prune better than lengths, and coordinates looked at.
 COORDINATE_FROM, FOCUS = 0.4, 3
 _SAFE = float(1 << 53)
 _LONG = (1 << 63) - 1
+_FOUND = pa.schema([(name, pa.int64()) for name in ("query", "row", "vec_id", "score")])
 
 
 def products(query: np.ndarray, vectors: np.ndarray, length: float, longest: float) -> np.ndarray:
@@ -69,61 +71,67 @@ def _search(k: int):
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         found: tuple[list, list, list] = ([], [], [])
         if len(queries) and len(vectors):
-            ids, lengths = vectors["id"].to_numpy(), vectors["length"].to_numpy()
-            order = np.lexsort((ids, -lengths))
-            ids, lengths, items = ids[order], lengths[order], _matrix(vectors["items"], len(ids))[order]
+            lengths = vectors["length"].to_numpy()
+            order = np.argsort(-lengths, kind="stable")
+            lengths, items = lengths[order], _matrix(vectors["items"], len(order))[order]
+            numbers, unnamed = vectors["row"].to_numpy()[order], vectors["id"].is_null().to_numpy()[order]
+            ids = vectors["id"].fill_null(0).to_numpy()[order]
             for query, length, own, threshold in zip(_matrix(queries["items"], len(queries)), queries["length"].to_pylist(),
-                                                     queries["id"].to_pylist(), queries["threshold"].to_pylist()):
-                rows = candidates(query, length, items, lengths, -np.inf if threshold is None else threshold)
-                rows = rows[ids[rows] != own]
-                score = products(query, items[rows], length, lengths[0])
-                best = np.lexsort((ids[rows], -score))[:k]
+                                                     queries["row"].to_pylist(), queries["threshold"].to_pylist()):
+                near = candidates(query, length, items, lengths, -np.inf if threshold is None else threshold)
+                near = near[numbers[near] != own]
+                score = products(query, items[near], length, lengths[0])
+                best = np.lexsort((numbers[near], ids[near], unnamed[near], -score))[:k]
                 found[0].append(np.full(len(best), own))
-                found[1].append(ids[rows][best])
+                found[1].append(near[best])
                 found[2].append(score[best])
-        columns = [np.concatenate(x).astype(np.int64) if x else np.zeros(0, np.int64) for x in found]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
+        asked, near, score = (np.concatenate(x).astype(np.int64) if x else np.zeros(0, np.int64) for x in found)
+        if not len(near):
+            return _FOUND.empty_table()
+        return pa.table([asked, numbers[near], pa.array(ids[near], mask=unnamed[near]), score], schema=_FOUND)
 
     return search
 
 
 def _blocks(df: DataFrame, by: list[str], size: int) -> DataFrame:
-    """Cut the rows of each group into blocks of about ``size``, by hash of the id."""
+    """Cut the rows of each group into blocks of about ``size``, by hash of the row's number."""
     groups = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.max("length").alias("longest"))
     groups = groups.withColumn("blocks", F.ceil(F.col("n") / size))
-    return df.join(groups.drop("n"), by).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    return df.join(groups.drop("n"), by).withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")))
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"), "row"))
     return found.withColumn("rank", place).where(F.col("rank") <= k)
 
 
-def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The ``k`` vectors with the largest inner product for each query, ties to the smaller id.
+def top_products(vectors: DataFrame, asked: str | Column, k: int) -> DataFrame:
+    """For each vector that meets the condition ``asked``, the ``k`` others with the largest inner product.
 
-    Both inputs have ``id`` and ``items``, an array of whole numbers as doubles. Null
-    arrays, and those that hold a null or a value that isn't finite, take no part; vectors
-    of another dimension than a query aren't compared with it, nor is the query's own id.
-    Returns ``query_id``, ``rank``, ``vec_id`` and ``score``; products beyond the range of a
-    long are held to it.
+    ``vectors`` has ``id`` and ``items``, an array of whole numbers as doubles. Ties go to
+    the smaller id, a missing id comes last. Every row is a vector of its own: rows that
+    share an id, or have none, find each other, and each asks for itself. Null arrays, and
+    those that hold a null or a value that isn't finite, take no part; vectors of another
+    dimension than a query aren't compared with it. Returns ``query_id``, ``rank``,
+    ``vec_id`` and ``score``; products beyond the range of a long are held to it.
     """
-    def usable(df: DataFrame) -> DataFrame:
-        finite = F.forall("items", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-        return df.where("id IS NOT NULL AND items IS NOT NULL").where(finite).select(
-            F.col("id").cast("long").alias("id"), "items", F.size("items").alias("dim"),
-            F.sqrt(F.aggregate("items", F.lit(0.0), lambda a, x: a + x * x)).alias("length"))
-
-    schema = "query_id long, vec_id long, score long"
-    vectors = usable(vectors).withColumn("class", F.floor(F.log2(F.greatest("length", F.lit(1.0))) * CLASSES))
-    vectors = store(_blocks(vectors, ["dim", "class"], VECTORS), "vectors")
-    queries = store(_blocks(usable(queries), ["dim"], QUERIES).select("id", "items", "dim", "length", "block", "blocks"), "queries")
-
-    longest = vectors.orderBy(F.desc("length"), "id").limit(LONGEST)
+    finite = F.forall("items", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    usable = vectors.where(F.col("items").isNotNull() & finite).select(
+        F.monotonically_increasing_id().alias("row"), F.col("id").cast("long").alias("id"), "items",
+        F.coalesce(F.expr(asked) if isinstance(asked, str) else asked, F.lit(False)).alias("asked"), F.size("items").alias("dim"),
+        F.sqrt(F.aggregate("items", F.lit(0.0), lambda a, x: a + x * x)).alias("length"))
+
+    schema = "query long, row long, vec_id long, score long"
+    usable = usable.withColumn("class", F.floor(F.log2(F.greatest("length", F.lit(1.0))) * CLASSES))
+    vectors = store(_blocks(usable, ["dim", "class"], VECTORS), "vectors")
+    queries = vectors.where("asked").select("row", "id", "items", "dim", "length")
+    queries = store(_blocks(queries, ["dim"], QUERIES).drop("longest"), "queries")
+
+    longest = vectors.orderBy(F.desc("length"), "row").limit(LONGEST)
     near = (queries.withColumn("threshold", F.lit(None).cast("double")).groupBy("dim", "block")
             .cogroup(_for_each_block(longest, queries).groupBy("dim", "query_block")).applyInArrow(_search(k), schema))
-    first = near.groupBy("query_id").agg(F.when(F.count("score") >= k, F.min("score")).cast("double").alias("threshold"))
-    queries = store(queries.join(first, F.col("id") == F.col("query_id"), "left").drop("query_id"), "queries")
+    first = near.groupBy("query").agg(F.when(F.count("score") >= k, F.min("score")).cast("double").alias("threshold"))
+    queries = store(queries.join(first, F.col("row") == F.col("query"), "left").drop("query"), "queries")
 
     # Pairs of blocks in which some query may still find something.
     groups = vectors.select("dim", "class", "longest", "blocks").distinct()
@@ -131,18 +139,19 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         F.min(F.coalesce(F.col("threshold"), F.lit(float("-inf"))) / F.greatest("length", F.lit(1e-300))).alias("needed"))
     pairs = (reach.join(groups, "dim").where(F.col("needed") * (1 - 1e-9) <= F.col("longest"))
              .select("dim", "class", "query_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("vector_block")))
-    asked = pairs.join(queries.withColumnRenamed("block", "query_block"), ["dim", "query_block"])
+    asking = pairs.join(queries.withColumnRenamed("block", "query_block"), ["dim", "query_block"])
     searched = pairs.join(vectors.withColumnRenamed("block", "vector_block").select(
-        "dim", "class", "vector_block", "id", "items", "length"), ["dim", "class", "vector_block"])
+        "dim", "class", "vector_block", "row", "id", "items", "length"), ["dim", "class", "vector_block"])
     keys = ["dim", "class", "query_block", "vector_block"]
-    found = (asked.select(*keys, "id", "items", "length", "threshold").groupBy(*keys)
-             .cogroup(searched.select(*(F.col(c).alias(f"{c}_") for c in keys), "id", "items", "length")
+    found = (asking.select(*keys, "row", "items", "length", "threshold").groupBy(*keys)
+             .cogroup(searched.select(*(F.col(c).alias(f"{c}_") for c in keys), "row", "id", "items", "length")
                       .groupBy(*(f"{c}_" for c in keys))).applyInArrow(_search(k), schema))
-    return _best(found, k).select("query_id", "rank", "vec_id", "score")
+    named = queries.select(F.col("row").alias("query"), F.col("id").alias("query_id"))
+    return _best(found, k).join(named, "query").select("query_id", "rank", "vec_id", "score")
 
 
 def _for_each_block(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     """Vectors once for each block of queries of their dimension."""
     blocks = queries.select("dim", F.col("block").alias("query_block")).distinct()
-    return vectors.select("dim", "id", "items", "length").join(blocks, "dim")
+    return vectors.select("dim", "row", "id", "items", "length").join(blocks, "dim")
 

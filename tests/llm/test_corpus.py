@@ -88,7 +88,7 @@ def test_top_products(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(items)]
     odd = [(900, None), (901, [1.0, None] + [0.0] * 6), (902, [float("nan")] * 8), (903, [float("inf")] * 8), (904, [5.0])]
     vectors = spark.createDataFrame(rows + odd, "id long, items array<double>")
-    found = topk.top_products(vectors, vectors.where("id % 20 = 0"), 5).collect()
+    found = topk.top_products(vectors, "id % 20 = 0", 5).collect()
     expected = []
     for q in range(0, 400, 20):
         score = items @ items[q]
@@ -97,6 +97,24 @@ def test_top_products(spark):
     assert in_order(found) == expected
 
 
+def test_vectors_with_repeated_or_missing_ids(spark, monkeypatch):
+    monkeypatch.setattr(topk, "VECTORS", 7)
+    monkeypatch.setattr(topk, "QUERIES", 2)
+    monkeypatch.setattr(topk, "LONGEST", 5)
+    rng = np.random.default_rng(9)
+    items = rng.integers(-40, 40, (60, 4)).astype(float)
+    ids = [int(i) if i < 25 else None for i in rng.integers(0, 30, 60)]
+    ids[:4], items[1], items[3] = [20, 20, None, None], items[0], items[2]  # equal rows
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, items)], "id long, items array<double>")
+    expected = []
+    for row, asked in enumerate(ids):
+        if asked is not None and asked % 5 == 0:
+            score = items @ items[row]
+            others = sorted((-int(score[i]), ids[i] is None, ids[i] or 0) for i in range(60) if i != row)[:3]
+            expected += [(asked, n + 1, None if missing else i, -s) for n, (s, missing, i) in enumerate(others)]
+    assert in_order(topk.top_products(vectors, "id % 5 = 0", 3).collect()) == in_order(expected)
+
+
 def test_mix_reaches_targets(spark):
     rng = np.random.default_rng(2)
     rows = [(i, "w " * int(rng.integers(1, 60)), [None, "a", "b", "c"][min(3, i % 6)]) for i in range(3000)]
@@ -137,7 +155,7 @@ def test_empty_tables(spark, docs):
     assert weights is None
     for result in (quality.quality_report(none), quality.filter_documents(none), bytebpe.encode_documents(none, ranks, decode=True),
                    tokencounts.count_tokens(none, definition), substrings.remove_repeats(none, 35), simhash.near_duplicates(none, 3, 2),
-                   mixing.mix_documents(none), toxicity.score(none, weights), topk.top_products(vectors, vectors, 5),
+                   mixing.mix_documents(none), toxicity.score(none, weights), topk.top_products(vectors, "true", 5),
                    secrets.find_secrets(none, secrets.train(secrets.samples(none, strings=5))), maintext.extract_main_text(pages)):
         assert result.count() == 0
     assert {r.score for r in toxicity.score(docs, None).collect()} == {0.0}
