@@ -9,6 +9,7 @@ rows instead of re-parsing headers where the optimizer pushes them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crema.operators.files import file_status
 from crema.session import configure, materialize
@@ -60,3 +61,25 @@ def shared_cleaned(spark: SparkSession, folder: str, spec) -> DataFrame:
         _CLEANED[key] = materialize(clean_feed(spec, t.read(spec.table), t.bronze_files, None,
                                                shared_file_status(spark, folder)))
     return _CLEANED[key]
+
+
+def of_days(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Events of a stored fact on the days of ``rows``; the scan leaves out other months, and the parts of a month without these days."""
+    days = [r.date_key for r in rows.select("date_key").distinct().collect() if r.date_key is not None]  # as many as calendar days
+    return stored.where(F.col("month").isin(sorted({day // 100 for day in days})) & F.col("date_key").isin(sorted(days)))
+
+
+def new_events(rows: DataFrame, stored: DataFrame | None, keys: tuple[str, ...] = ("source_row_hash",)) -> DataFrame:
+    """Fact rows whose event is not stored yet.
+
+    The digest of an event covers its time, so an equal one can only be stored on the same day.
+    """
+    if stored is None:
+        return rows
+    return rows.join(of_days(stored, rows).select("date_key", *keys), ["date_key", *keys], "left_anti")
+
+
+def append_events(rows: DataFrame, path: str) -> None:
+    """Add rows to a stored fact, by month and in order of days."""
+    (rows.withColumn("month", F.expr("date_key div 100").cast("int")).hint("rebalance", "month")
+     .sortWithinPartitions("month", "date_key").write.mode("append").partitionBy("month").parquet(path))

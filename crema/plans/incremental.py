@@ -34,7 +34,7 @@ from crema.operators import silver as SV
 from crema.operators import warehouse as W
 from crema.operators.feeds import CLEANING, FEEDS, MESSAGES, PRODUCT, RINSE, FeedSpec
 from crema.operators.landing import manifest_entries
-from crema.plans.common import shared_file_status, start_run
+from crema.plans.common import append_events, new_events, shared_file_status, start_run
 from crema.plans.silver import write_silver
 from crema.plans.warehouse import CODE_KEYS
 from crema.session import checkpoint_dir, materialize
@@ -142,16 +142,6 @@ def _save_dimension(spark: SparkSession, gold: str, name: str, built: DataFrame)
     return built if saved is None else saved.drop("snapshot")  # nothing is stored while a dimension has no members
 
 
-def new_rows(spark: SparkSession, rows: DataFrame, path: str, keys: tuple[str, ...] = ("source_row_hash",)) -> DataFrame:
-    """Fact rows whose event is not stored yet; only the stored months that ``rows`` touch are read."""
-    stored = read_stored(spark, path)
-    if stored is None:
-        return rows
-    months = [r.month for r in rows.select("month").distinct().collect()]  # as many as calendar months
-    known = stored.where(F.col("month").isin(months)).select("month", *keys)
-    return rows.join(known, ["month", *keys], "left_anti")
-
-
 #: So many file names are passed to the scan of raw lines, which can then skip parts of the table.
 FILES_IN_FILTER = 200
 
@@ -301,8 +291,8 @@ def load_fact(spark: SparkSession, gold: str, fact: str, staged: DataFrame, dims
     path = os.path.join(gold, f"fact_{fact}")
     keyed = FACT[fact](W.keep_first_event(staged.where("keep"), BUSINESS[fact], per_file), dims, run_time)
     keys = ("source_row_hash", "source_file_path") if per_file else ("source_row_hash",)
-    new = materialize(new_rows(spark, keyed.withColumn("month", F.expr("date_key div 100").cast("int")), path, keys))
-    new.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(path)
+    new = materialize(new_events(keyed, read_stored(spark, path), keys))
+    append_events(new, path)
     return new.groupBy(F.lit(fact).alias("fact"), F.col("source_file_path").alias("source_file")).agg(
         F.count(F.lit(1)).alias("inserted"))
 

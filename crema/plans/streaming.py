@@ -26,6 +26,7 @@ from crema.operators import warehouse as W
 from crema.functions.times import date_key
 from crema.operators.feeds import PRODUCT
 from crema.operators.files import file_status
+from crema.plans.common import append_events, new_events
 from crema.session import checkpoint_dir, configure, materialize
 from crema.sources.raw_files import ANY_AGE, file_records, stream_files
 from crema.sources.tables import Tables
@@ -191,25 +192,19 @@ def load_production_batch(staged: DataFrame, root: str, run_time: dt.datetime |
         extend_dimension(stored, source, natural, key).write.mode("append").parquet(path)
         dims[name] = spark.read.parquet(path)
     fact_path = os.path.join(root, "fact_production")
-    events = W.keep_first_event(loadable, W.PRODUCTION_BUSINESS).withColumn(
-        "month", F.expr("year(source_timestamp) * 100 + month(source_timestamp)"))
-    stored_fact = _read_or_none(spark, fact_path)
-    if stored_fact is not None:
-        # Equal events have equal months, so only those months of the fact are read.
-        months = [r.month for r in events.select("month").distinct().collect()]
-        known = stored_fact.where(F.col("month").isin(months)).select("month", "source_row_hash")
-        events = events.join(known, ["month", "source_row_hash"], "left_anti")
+    events = W.keep_first_event(loadable, W.PRODUCTION_BUSINESS).withColumn("date_key", W.date_key(F.col("source_timestamp")))
+    events = new_events(events, _read_or_none(spark, fact_path))
     keyed = (events.join(dims["machine"], "machine_id", "left").join(dims["product"], "prod_type", "left")
              .join(dims["hopper"], "hopper_code", "left").join(dims["stop"], "stopped", "left"))
-    keyed.select(
-        "machine_key", W.date_key(F.col("source_timestamp")).alias("date_key"),
+    append_events(keyed.select(
+        "machine_key", "date_key",
         W.time_key(F.col("source_timestamp")).alias("time_key"), "product_key", "hopper_key", "stop_key",
         "source_timestamp", "outlet_side", "is_double", "press_before", "press_after", "press_final",
         "grind_time_sec", "extraction_time_sec", "milk_time_sec", "water_qnty_ticks", "water_temp_c",
         "milk_temp_c", "boiler_temp_c", "steam_pressure_bar", "grind_adjust_right", "grind_adjust_left",
         "is_coffee_extraction", "is_milk_event", F.col("source_file").alias("source_file_path"),
-        "source_row_number", "source_row_hash", SV.run_timestamp(run_time).alias("gold_loaded_utc"), "month",
-    ).write.mode("append").partitionBy("month").parquet(fact_path)
+        "source_row_number", "source_row_hash", SV.run_timestamp(run_time).alias("gold_loaded_utc"),
+    ), fact_path)
 
 
 def run_fact_load_stream(spark: SparkSession, folder: str, root: str, run_time: dt.datetime | None = None,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crema.operators import warehouse as W
 from crema.operators.feeds import CLEANING, MESSAGES, PRODUCT, RINSE
 from crema.functions.times import date_of_key
-from crema.plans.common import shared_by_run, shared_cleaned, shared_file_status, start_run
+from crema.plans.common import append_events, new_events, shared_by_run, shared_cleaned, shared_file_status, start_run
 from crema.operators.silver import clean_feed
 from crema.session import bounded_broadcast, configure, materialize
 from crema.sources.tables import Tables, read_stored
@@ -502,7 +502,7 @@ def approx_daily_active_machines(spark: SparkSession, folder: str, rsd: float =
 
 
 def write_warehouse(wh: Warehouse, root: str) -> list[tuple[str, int]]:
-    """Write dimensions first, then facts (partitioned by date), then the file ledger.
+    """Write dimensions first, then facts (by month, in order of days), then the file ledger.
 
     The order makes a crash harmless: a rerun rebuilds the same dimension keys,
     and facts are appended only for event digests not yet stored.
@@ -517,13 +517,9 @@ def write_warehouse(wh: Warehouse, root: str) -> list[tuple[str, int]]:
         report.append((f"dim_{name}", dim.count()))
     for fact in W.FACTS:
         path = os.path.join(root, f"fact_{fact}")
-        rows = wh.fact(fact)
-        stored = read_stored(spark, path)
-        if stored is not None:
-            rows = rows.join(stored.select("source_row_hash"), "source_row_hash", "left_anti")
-        rows = rows.cache()
+        rows = new_events(wh.fact(fact), read_stored(spark, path)).cache()
         n = rows.count()
-        rows.write.mode("append").partitionBy("date_key").parquet(path)
+        append_events(rows, path)
         rows.unpersist()
         report.append((f"fact_{fact}", n))
     ledger = None

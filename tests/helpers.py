@@ -39,3 +39,7 @@ def product_values(**kw):
     base.update({"machine_id": "20001", "timestamp": "2022-05-15 08:30:00", "prod_type": "2"})
     base.update(kw)
     return base
+
+CLEANING_HEADER = ";".join(c for c in RAW_COLUMNS["cleaning_history"] if c != "fw_version")
+RINSE_HEADER = ";".join(c for c in RINSE.columns if c != "fw_version")
+MESSAGE_HEADER = ";".join(MESSAGES.columns)
