@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crema.llm import alignment, bytebpe, decontamination, maintext, mixing, quality, secrets, simhash, substrings, tokencounts, topk, toxicity
@@ -80,8 +80,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: known forms counted and digested, and all spans."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     found = secrets.find_secrets(docs, secrets.train(secrets.samples(docs)))
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name[0]}")
-              for k, name in enumerate(secrets.KNOWN)]
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number(kind).alias(f"n_{name[0]}") for kind, name in enumerate(secrets.KNOWN)]
     return found.select("doc_id", *counts, F.sha2(secrets.span_list(F.col("known")), 256).alias("base_sha256"),
                         secrets.span_list(F.col("found")).alias("spans"))
 

@@ -48,3 +48,12 @@ def test_products_of_embeddings_in_steps(spark, tmp_path):
         scores = sorted((-sum(a * b for a, b in zip(steps[q], v)), i) for i, v in steps.items() if i != q)[:5]
         expected += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores)]
     assert in_order(queries.top_inner_products(spark, str(tmp_path)).collect()) == expected
+
+
+def test_secrets_are_counted_by_kind(spark, tmp_path):
+    key, token = "AKIA" + "QX7Z" * 4, "0123456789abcdef" * 2  # made up for the test
+    texts = {1: token, 2: f"{token} {key} {token}", 3: f'token = "{token}" and {key}, {key}', 4: f"é password: {'Zk81' * 4}", 5: None, 6: "none"}
+    rows = list(texts.items())
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path)).select("doc_id", "n_assign", "n_access", "n_hex").collect()
+    assert in_order(found) == [(1, 0, 0, 1), (2, 0, 1, 2), (3, 1, 2, 1), (4, 1, 0, 0), (5, 0, 0, 0), (6, 0, 0, 0)]
