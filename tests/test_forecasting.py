@@ -46,3 +46,28 @@ def test_stored_models_forecast_as_fresh_ones(spark, data_root, tmp_path):
     # A product tier without a model keeps its rows.
     del again.saved_demand_models["LOW"]
     assert {r.tier: r.predicted_count is None for r in again.forecast_demand().collect()}["LOW"]
+
+
+def test_boosting_grows_no_round_twice_over(spark, monkeypatch):
+    """A model keeps the first rounds of one long fit, and these are the rounds of a fit of just that length."""
+    start = dt.date(2021, 6, 1)
+    # Made-up drinks, for which every further round helps a little.
+    daily = spark.createDataFrame([(m, 1, start + dt.timedelta(d), 5 + m * 3 + (d * m) % 7) for m in range(1, 9) for d in range(200)],
+                                  "machine_id int, prod_type int, date date, count long")
+    train = FT.demand_features(daily).where("target_7d IS NOT NULL").repartition(2, "machine_id").cache()
+    grown, fit = [], M.GBTRegressor.fit
+
+    def counted(self, data, params=None):
+        grown.append(self.getMaxIter())
+        return fit(self, data, params)
+
+    monkeypatch.setattr(M.GBTRegressor, "fit", counted)
+    monkeypatch.setattr(M, "best_rounds", lambda errors, patience: len(errors) - 1)
+    model = M.fit_demand(train, M.DemandParams(max_iter=16, patience=2))
+    assert grown == [12, 16] and model.stages[-1].getNumTrees == 15
+    again = M.fit_demand(train, M.DemandParams(max_iter=15, patience=20))
+    expected = M.first_rounds(again, 14)
+    both = M.predict(expected, M.predict(M.first_rounds(model, 14), train, M.demand_matrix, out="long"), M.demand_matrix, out="short")
+    assert both.where("long <> short").isEmpty() and both.select("short").distinct().count() > 8
+    shares = [r.importance for r in M.importances(spark, "x", M.first_rounds(model, 1), FT.DEMAND_FEATURES).collect()]
+    assert len(shares) == len(FT.DEMAND_FEATURES) and abs(sum(shares) - 1) < 1e-9
