@@ -2,6 +2,7 @@ import datetime as dt
 
 from crema.operators import files, silver
 from crema.operators.feeds import CLEANING, MESSAGES, PRODUCT, RINSE
+from crema.session import configure
 from helpers import PRODUCT_HEADER, bronze, product_values, raw_feed
 
 FILE_A = "bronze/site_001/Product_History/2022-05-15_08_35_00-Product_History.dat"
@@ -93,3 +94,9 @@ def test_message_number_split(spark):
     got = {r.number: (r.message_prefix, r.message_code) for r in silver.clean_messages(raw, bf).collect()}
     assert got == {"W-042": ("W", 42), "E7": ("E", 7), "Q": ("Q", None), "123": (None, None),
                    "S--004": ("S", None), "w-013": ("w", 13), "12AB-7": ("AB", 7)}
+
+
+def test_wide_rows_are_cleaned_by_compiled_code(spark):
+    """The JVM compiles methods of up to 8,000 bytes only, so no larger one may be generated for a whole step."""
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    assert int(configure(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
