@@ -95,20 +95,24 @@ def _binary_rows(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
                                  [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
 
 
+def _block(keys: pa.Array, texts: pa.Array, classes: np.ndarray) -> tuple[str, pa.Array, np.ndarray, bytes, list[str]]:
+    """Name, keys, tokens of each text, packed word numbers and distinct words of one block."""
+    tokens = Pretokens([t or "" for t in texts.to_pylist()], classes)
+    number, distinct = tokens.coded()
+    order = np.argsort(-np.bincount(number, minlength=len(distinct)), kind="stable")  # frequent words get small numbers
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    numbers, words = pack(rank[number]), [distinct[k] for k in order.tolist()]
+    name = xxhash.xxh3_128_hexdigest(numbers + "\0".join([*words, str(keys.to_pylist())]).encode())
+    return name, keys, np.bincount(tokens.text_of(), minlength=len(texts)), numbers, words
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[tuple[str, pa.Array, np.ndarray, bytes, list[str]]]:
-    """Name, keys, tokens of each text, packed word numbers and distinct words of every block."""
+    """The blocks of some texts; what one needed in between is freed before the next."""
     for batch in batches:
         _, bounds = string_buffers(batch.column(1))
         for i, j in chunk_rows(bounds, BLOCK_BYTES):
-            tokens = Pretokens([t or "" for t in batch.column(1).slice(i, j - i).to_pylist()], classes)
-            number, distinct = tokens.coded()
-            order = np.argsort(-np.bincount(number, minlength=len(distinct)), kind="stable")  # frequent words get small numbers
-            rank = np.empty_like(order)
-            rank[order] = np.arange(len(order))
-            numbers, words = pack(rank[number]), [distinct[k] for k in order.tolist()]
-            keys = batch.column(0).slice(i, j - i)
-            name = xxhash.xxh3_128_hexdigest(numbers + "\0".join([*words, str(keys.to_pylist())]).encode())
-            yield name, keys, np.bincount(tokens.text_of(), minlength=j - i), numbers, words
+            yield _block(batch.column(0).slice(i, j - i), batch.column(1).slice(i, j - i), classes)
 
 
 def _number(classes):

@@ -21,6 +21,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 
+#: Characters that are looked up at once.
+PIECE = 1 << 18
+
 
 def character_classes(matched: Callable[[str, str], str]) -> np.ndarray:
     """Class of every code point; ``matched(pattern, text)`` joins the matches of a pattern in a text."""
@@ -45,7 +48,9 @@ class Pretokens:
         points, n = self.points, len(self.points)
         if not n:
             return np.zeros(0, dtype=np.int64)
-        kind = classes[points]
+        kind = np.empty(n, dtype=classes.dtype)
+        for i in range(0, n, PIECE):  # an index array takes eight bytes a character
+            kind[i: i + PIECE] = classes[points[i: i + PIECE]]
         first = np.zeros(n + 1, dtype=bool)  # where a text starts; and the end of the last
         first[self.bounds] = True
         start = first[:n].copy()
@@ -70,13 +75,15 @@ class Pretokens:
 
     def coded(self) -> tuple[np.ndarray, list[str]]:
         """The number of each token's word, and the distinct words; words are compared as strings."""
-        width = np.ones(len(self.points), np.int64)
+        width = np.ones(len(self.points), np.uint8)
         for limit in (0x80, 0x800, 0x10000):
             width += self.points >= limit
-        at = np.concatenate([[0], np.cumsum(width)])
+        at = np.zeros(len(self.start) + 1, np.int64)
+        if len(self.start):
+            np.cumsum(np.add.reduceat(width, self.start, dtype=np.int64), out=at[1:])
         data = self.text.encode()
         words = pa.Array.from_buffers(pa.large_string(), len(self.start), [
-            None, pa.py_buffer(at[np.append(self.start, len(self.points))]), pa.py_buffer(data)]).dictionary_encode()
+            None, pa.py_buffer(at), pa.py_buffer(data)]).dictionary_encode()
         return words.indices.to_numpy().astype(np.int64), words.dictionary.to_pylist()
 
     def hashes(self) -> np.ndarray:
