@@ -143,3 +143,14 @@ def test_new_events_are_compared_with_those_of_their_days(spark, tmp_path):
     expected = [f"{n}" for n in range(280_000, 280_010) if n % 28 == 2]
     digests = {hashlib.sha256(n.encode()).hexdigest() for n in expected}
     assert {r.source_row_hash for r in new_events(rows, spark.read.parquet(path)).collect()} == digests
+
+
+def test_one_fact_needs_only_the_codes_of_the_others(spark, folder):
+    """Loading rinses numbers and stores no drinks or messages, and the dimensions are those of a full load."""
+    part, full = warehouse.Warehouse(spark, folder), warehouse.Warehouse(spark, folder)
+    assert part.fact_rinse.count() == 2
+    assert {"staged_production", "staged_alerts"}.isdisjoint(vars(part))
+    assert all(full.staged(fact).count() for fact in warehouse.W.FACTS)
+    for name in ("machine", "product", "hopper", "status", "date"):
+        rows = [sorted(map(str, wh.dims[name].drop("valid_from").collect())) for wh in (part, full)]
+        assert rows[0] == rows[1] != []
