@@ -20,9 +20,11 @@ import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -35,7 +37,7 @@ from crema.llm.textarrays import chunk_rows, string_buffers
 from crema.llm.tokencounts import letter_classes
 
 BLOCK_BYTES = 2 << 20
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 400_000
 LINKS_AT_ONCE = 4_000_000
 #: Ids of either tokenizer take this many bits of a link's number.
 ID_BITS = 20
@@ -43,31 +45,48 @@ ID_BITS = 20
 
 @dataclass
 class Vocabulary:
-    """A tokenizer applied to one word at a time, with the bytes of all its tokens."""
+    """A tokenizer applied to one word at a time, with the bytes of all its tokens.
+
+    Words seen before are remembered with their ids: ``ids_of[first[i]:first[i + 1]]`` are those of word i.
+    """
 
     encode: Callable[[list[str]], list[list[int]]]
     data: np.ndarray
     bounds: np.ndarray
-    known: dict[str, np.ndarray]
+    words: pa.Array
+    ids_of: np.ndarray
+    first: np.ndarray
 
     @classmethod
     def of(cls, encode: Callable, tokens: list[bytes]) -> Vocabulary:
-        return cls(encode, np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)]), {})
+        return cls(encode, np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)]), *cls._nothing())
+
+    @staticmethod
+    def _nothing() -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        return pa.array([], pa.large_string()), np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _learn(self, words: pa.Array) -> None:
+        found = self.encode(words.to_pylist())
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        ids = np.fromiter(chain.from_iterable(found), np.int32, ends[-1] if len(ends) else 0)
+        self.words = pa.concat_arrays([self.words, words])
+        self.first = np.concatenate([self.first, self.first[-1] + ends])
+        self.ids_of = np.concatenate([self.ids_of, ids])
 
     def ids(self, text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words that follow each other in a text, and where those of each word start."""
         offsets = np.append(starts, len(text)).astype(np.int64)
         coded = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(text)]).dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = words
-        self.known.update(zip(new, (np.array(x, np.int64) for x in self.encode(new))))
-        lists = [self.known[w] for w in words]
-        bounds = np.cumsum([0, *map(len, lists)])
-        ids, ends = gather(np.concatenate(lists or [np.zeros(0, np.int64)]), bounds, coded.indices.to_numpy())
-        return ids, np.concatenate([[0], ends])
+        words = coded.dictionary
+        place = pc.index_in(words, value_set=self.words)
+        if len(self.words) + place.null_count > REMEMBERED_WORDS:
+            self.words, self.ids_of, self.first = self._nothing()
+            place = pa.nulls(len(words), pa.int32())
+        new, place = place.is_null(), np.array(place.fill_null(0))
+        place[np.array(new)] = np.arange(len(self.words), len(self.words) + new.true_count)
+        self._learn(words.filter(new))
+        ids, ends = gather(self.ids_of, self.first, place[coded.indices.to_numpy()])
+        return ids.astype(np.int64), np.concatenate([[0], ends])
 
 
 @lru_cache(maxsize=2)

@@ -73,3 +73,30 @@ def test_many_links_are_made_in_parts(monkeypatch):
 def test_empty_table(spark, files):
     aligned = store(alignment.align_tokens(spark.createDataFrame([], "doc_id long, text string, block string"), *files), "alignment-test")
     assert aligned.count() == 0 and alignment.score_links(aligned).count() == 0
+
+
+def test_words_are_encoded_once_until_too_many_are_remembered(monkeypatch):
+    asked = []
+
+    def encode(words):
+        asked.extend(words)
+        return [[len(w), int(w)] for w in words]
+
+    def ids(vocabulary, words):
+        text = "".join(words).encode()
+        starts = np.cumsum([0, *map(len, words)])[:-1]
+        found, firsts = vocabulary.ids(np.frombuffer(text, np.uint8), starts)
+        assert firsts.tolist() == list(range(0, 2 * len(words) + 1, 2))
+        return found.tolist()
+
+    words = [str(i) for i in range(120_000)]
+    expected = [x for w in words for x in (len(w), int(w))]
+    vocabulary = alignment.Vocabulary.of(encode, [b"x"])
+    assert ids(vocabulary, words) == ids(vocabulary, words) == expected
+    assert len(asked) == len(words)
+    assert ids(vocabulary, ["7", "120000", "7"]) == [1, 7, 6, 120_000, 1, 7]
+    assert asked[len(words):] == ["120000"]
+    monkeypatch.setattr(alignment, "REMEMBERED_WORDS", 3)
+    for some in (["5", "6"], ["6", "7", "5"], ["8", "5"], []):
+        assert ids(vocabulary, some) == [x for w in some for x in (1, int(w))]
+    assert len(vocabulary.words) <= 3
