@@ -71,3 +71,11 @@ def test_boosting_grows_no_round_twice_over(spark, monkeypatch):
     assert both.where("long <> short").isEmpty() and both.select("short").distinct().count() > 8
     shares = [r.importance for r in M.importances(spark, "x", M.first_rounds(model, 1), FT.DEMAND_FEATURES).collect()]
     assert len(shares) == len(FT.DEMAND_FEATURES) and abs(sum(shares) - 1) < 1e-9
+
+
+def test_tasks_hold_few_node_statistics_while_the_forest_grows(spark):
+    rows = spark.range(40).select(
+        *[(F.col("id") % (i + 2)).alias(c) for i, c in enumerate(FT.CLEANING_FEATURES)], F.col("id").alias("hours_until_next_cleaning"))
+    forest = M.fit_cleaning(rows, M.CleaningParams(num_trees=2, max_depth=2)).stages[-1]
+    assert forest.getMaxMemoryInMB() <= 256
+    assert forest.getNumTrees == 2
