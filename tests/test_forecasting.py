@@ -73,6 +73,25 @@ def test_boosting_grows_no_round_twice_over(spark, monkeypatch):
     assert len(shares) == len(FT.DEMAND_FEATURES) and abs(sum(shares) - 1) < 1e-9
 
 
+def test_boosting_that_stops_early_grows_few_rounds(spark, monkeypatch):
+    """A best round that comes within the patience is found without growing all rounds."""
+    start = dt.date(2021, 8, 1)
+    # Made-up drinks on both sides of the first validation day.
+    daily = spark.createDataFrame([(1, 1, start + dt.timedelta(d), 5 + d % 7) for d in range(100)],
+                                  "machine_id int, prod_type int, date date, count long")
+    train = FT.demand_features(daily).where("target_7d IS NOT NULL").coalesce(1).cache()
+    grown, fit = [], M.GBTRegressor.fit
+
+    def counted(self, data, params=None):
+        grown.append(self.getMaxIter())
+        return fit(self, data, params)
+
+    monkeypatch.setattr(M.GBTRegressor, "fit", counted)
+    monkeypatch.setattr(M, "best_rounds", lambda errors, patience: 13)
+    model = M.fit_demand(train, M.DemandParams(max_iter=60, patience=14, max_depth=2))
+    assert grown == [28] and model.stages[-1].getNumTrees == 13
+
+
 def test_tasks_hold_few_node_statistics_while_the_forest_grows(spark):
     rows = spark.range(40).select(
         *[(F.col("id") % (i + 2)).alias(c) for i, c in enumerate(FT.CLEANING_FEATURES)], F.col("id").alias("hours_until_next_cleaning"))
