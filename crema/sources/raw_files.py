@@ -127,8 +127,10 @@ def file_records(files: DataFrame, columns: list[str]) -> DataFrame:
     """
     text, bad = F.col("content").cast("string"), unreadable(F.col("content"))
     lines = F.when(bad.isNotNull(), F.array(F.lit(None).cast("string"))).otherwise(record_lines(F.col("content")))
-    rows = files.select("source_file", header_names(F.get(F.split(text, "\r?\n", 2), F.lit(0))).alias("names"), bad.alias("reason"),
-                        F.posexplode(lines).alias("pos", "line"))
+    # What holds for a whole file is worked out before its lines become rows, not again for each of them.
+    whole = files.select("source_file", header_names(F.get(F.split(text, "\r?\n", 2), F.lit(0))).alias("names"), bad.alias("reason"),
+                         lines.alias("lines"))
+    rows = whole.select("source_file", "names", "reason", F.posexplode("lines").alias("pos", "line"))
     fields = rows.select("source_file", F.when(F.col("reason").isNull(), F.col("pos") + 1).cast("long").alias("record_no"), "names",
                          "reason", quoted_fields(F.col("line")).alias("fields"))
     return fields.select("source_file", "record_no", *(F.get("fields", F.array_position("names", c) - 1).alias(c) for c in columns), "reason")

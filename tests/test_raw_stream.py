@@ -28,6 +28,14 @@ def test_quoted_fields(spark):
     assert [r.f for r in found.collect()] == [["1", "2", "3"], ["a;b", ' c " d ', ""], ["", "", ""], ["x", "y", "long" * 3000], [""]]
 
 
+def test_whole_files_are_parsed_once_not_for_each_line(spark):
+    files = spark.createDataFrame([("a.dat", bytearray(b"x;y\n1;2\n3;4\n"))], "source_file string, content binary").repartition(1)
+    records = raw_files.file_records(files, ["y", "x"])
+    assert [tuple(r) for r in records.orderBy("record_no").collect()] == [("a.dat", 1, "2", "1", None), ("a.dat", 2, "4", "3", None)]
+    for_each_line, for_each_file = records._jdf.queryExecution().optimizedPlan().toString().split("Generate ")
+    assert "content" in for_each_file and "content" not in for_each_line
+
+
 def test_files_are_read_once_and_can_be_cleaned(spark, tmp_path):
     share, root = tmp_path / "share", str(tmp_path / "read")
     put(share, "2022-01-01_10_05_00-Rinse_History.dat", f"{HEADER}\n2;7;2022-01-01 10:01:00\n2;7;2022-01-01 10:01:00\n\n3;8;\"2022-01-01 10:02:00\"\n")
