@@ -3,6 +3,7 @@
 import os
 import re
 import tempfile
+import threading
 
 import pytest
 
@@ -56,6 +57,18 @@ def test_a_stopped_load_is_finished_by_the_next(spark, small):
             assert sum(r.rows_final for r in rows if r.fact == fact) == whole.events(fact).count()
 
 
+def test_recovery_trials_run_side_by_side(spark, monkeypatch, tmp_path):
+    both = threading.Barrier(2, timeout=30)
+
+    def load(*args, **options):
+        both.wait()  # breaks if a trial waits for the other to end
+        raise RuntimeError("both trials have started")
+
+    monkeypatch.setattr(incremental, "run_incremental_load", load)
+    with pytest.raises(RuntimeError, match="both trials have started"):
+        incremental.warehouse_recovery_replay(spark, str(tmp_path), str(tmp_path))
+
+
 def test_incremental_clean_marks_manifests(spark, small):
     root = tempfile.mkdtemp(prefix="crema-clean-")
 
